@@ -1,0 +1,47 @@
+"""Small-file operations on whichever file system a path names (HDFS, an object store, a local disk)."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of ``names`` inside ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or folder."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    filesystem, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
