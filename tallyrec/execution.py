@@ -12,6 +12,7 @@ import math
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ from tallyrec.sources import filesystem
 MAX_TASKS = 200_000
 
 _application_folders: dict[str, str] = {}
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _application_lock = threading.Lock()
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope_folder", default=None)
 
@@ -64,6 +66,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.join(_scope_folder.get() or _application_folder(spark), uuid.uuid4().hex)
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    hadoop, location = filesystem.resolve(spark, folder)
+    hadoop.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, as a long-running job must."""
@@ -73,8 +80,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        hadoop, location = filesystem.resolve(spark, folder)
-        hadoop.delete(location, True)
+        _remove_scratch(spark, folder)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -82,7 +88,16 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove intermediate tables that a loop has outgrown. Frames that ``materialize`` did not return are ignored."""
+    for frame in frames:
+        if folder := _table_folders.pop(frame, None):
+            _remove_scratch(frame.sparkSession, folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

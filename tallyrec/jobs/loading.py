@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import RATING
-from tallyrec.execution import materialize
+from tallyrec.execution import concurrently, materialize, scratch_scope
 from tallyrec.functions.numeric import or_zero
+from tallyrec.operators.relational import lookup
 from tallyrec.sources import lines as text
 from tallyrec.sources.lines import FILE
 from tallyrec.sources.sinks import write_table
@@ -18,6 +19,8 @@ from tallyrec.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_COMMIT = 10_000
+
 LOADED_RATINGS = Table("ratings", f"line_id bigint, file_name string, {RATINGS_SCHEMA}")
 REJECTED_LINES = Table("quarantine", f"{LINES_SCHEMA}, reason string")
 FINISHED_FILES = Table(
@@ -60,26 +63,33 @@ def load_ratings(lines: DataFrame, output: str, strict: bool = False) -> DataFra
     return write_table(text.loaded_rows(parsed), output, "ratings")
 
 
-def load_next_files(lines: DataFrame, store: Store, max_files: int) -> int:
-    """Load up to ``max_files`` of the files that ``store`` has not finished, and return how many there were.
+def _unfinished(files: DataFrame, store: Store) -> DataFrame:
+    return files.join(store.read(FINISHED_FILES), FILE, "left_anti").orderBy(FILE)
 
-    Their ratings, their rejected lines and the record that they are finished are one commit.
-    """
-    pending = lines.select(FILE).distinct().join(store.read(FINISHED_FILES), FILE, "left_anti")
-    chosen = materialize(pending.orderBy(FILE).limit(max_files))
-    count = chosen.count()
-    if count == 0:
-        return 0
-    batch = lines.join(chosen, FILE, "left_semi")
-    parsed = materialize(text.parse_rating_lines(batch, text.file_headers(batch)))
+
+def _commit_files(lines: DataFrame, store: Store) -> None:
+    """Load whole files. Their ratings, their rejected lines and the record that they are finished are one commit."""
+    parsed = materialize(text.parse_rating_lines(lines, text.file_headers(lines)))
     statuses = (text.BLANK, text.HEADER, text.SHORT, text.LOADED, text.BAD_RATING)
     record = parsed.groupBy(FILE).agg(
         F.count("*").alias("n_lines"), *(F.count_if(F.col("status") == name).alias(f"n_{name}") for name in statuses)
     )
     with store.commit("files") as commit:
-        commit.append(LOADED_RATINGS, text.loaded_rows(parsed))
-        commit.append(REJECTED_LINES, text.rejected_lines(parsed))
-        commit.append(FINISHED_FILES, record)
+        concurrently(
+            store.spark,
+            lambda: commit.append(LOADED_RATINGS, text.loaded_rows(parsed)),
+            lambda: commit.append(REJECTED_LINES, text.rejected_lines(parsed)),
+            lambda: commit.append(FINISHED_FILES, record),
+        )
+
+
+def load_next_files(lines: DataFrame, store: Store, max_files: int) -> int:
+    """Load up to ``max_files`` of the files that ``store`` has not finished, and return how many there were."""
+    with scratch_scope(store.spark):
+        chosen = materialize(_unfinished(lines.select(FILE).distinct(), store).limit(max_files))
+        count = chosen.count()
+        if count:
+            _commit_files(lookup(lines, chosen, FILE, "left_semi"), store)
     return count
 
 
@@ -89,7 +99,7 @@ def load_record(store: Store) -> DataFrame:
     return store.read(FINISHED_FILES).join(sums, FILE, "left").withColumn("rating_sum", or_zero("rating_sum"))
 
 
-def load_ratings_resumably(lines: DataFrame, store: Store, files_per_commit: int = 10_000) -> DataFrame:
+def load_ratings_resumably(lines: DataFrame, store: Store, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
     """Load the rating files that ``store`` has not finished, and return its ``load_record``.
 
     A run that is stopped loses at most one commit's work, and a run over finished files changes nothing.
@@ -97,3 +107,13 @@ def load_ratings_resumably(lines: DataFrame, store: Store, files_per_commit: int
     while load_next_files(lines, store, files_per_commit) == files_per_commit:
         logger.info("Loaded %d rating files into %s", files_per_commit, store.path)
     return load_record(store)
+
+
+def load_rating_folder(source: str, store: Store, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+    """Like ``load_ratings_resumably``, from the files under ``source``. Finished files are not even opened."""
+    files, last = text.list_files(store.spark, source), ""
+    while chosen := _unfinished(files.where(F.col(FILE) > last), store).take(files_per_commit):
+        with scratch_scope(store.spark):
+            _commit_files(text.read_lines(store.spark, [text.path_of(row[FILE]) for row in chosen]), store)
+        last = chosen[-1][FILE]
+    return load_record(store)

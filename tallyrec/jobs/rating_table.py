@@ -35,8 +35,9 @@ def apply_events(events: DataFrame, commit: Commit) -> DataFrame:
     """
     incoming = materialize(deciding_events(events))
     recency = F.struct("rated_at", "last_event_id")
-    stored = commit.store.lookup(PAIRS, incoming.select(*PAIR))
-    compared = incoming.join(stored.select(*PAIR, F.col(RATING).alias("old_rating"), recency.alias("old")), PAIR, "left")
+    stored = commit.store.read_keys(PAIRS, incoming.select(*PAIR))
+    before = stored.select(*PAIR, F.col(RATING).alias("old_rating"), recency.alias("old"))
+    compared = incoming.join(before, PAIR, "left")
     changes = materialize(compared.where(F.col("old").isNull() | (recency > F.col("old"))).drop("old"))
     commit.upsert(PAIRS, changes)
     commit.upsert(FAULTY_EVENTS, faulty_events(events))

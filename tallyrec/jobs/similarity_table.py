@@ -15,6 +15,7 @@ from tallyrec.functions.numeric import or_zero
 from tallyrec.operators.co_rating import co_rating_sums
 from tallyrec.operators.events import new_ratings
 from tallyrec.operators.ratings import NEIGHBOUR_SUPPORT, rating_cells
+from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.operators.similarity import (
     PAIRING_SUMS,
     co_rating_pairs,
@@ -51,7 +52,7 @@ def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOU
             lambda: commit.replace(SETTINGS, store.spark.range(1).select(F.lit(threshold).alias("threshold"))),
         )
         enough = F.col("n") > threshold
-        kept = cells.join(users.where(enough), USER, "left_semi").join(items.where(enough), ITEM, "left_semi")
+        kept = lookup(lookup(cells, users.where(enough), USER, "left_semi"), items.where(enough), ITEM, "left_semi")
         return commit.replace(SIMILARITY, co_rating_pairs(materialize(kept)).withColumn("weight", pearson_weight()))
 
 
@@ -69,7 +70,7 @@ def refresh_similarity(events: DataFrame, store: Store) -> DataFrame:
     gains = co_rating_sums(cells, USER, ITEM, _gained_terms, diagonal=True, keep=_either_changed)
     gains = materialize(gains.withColumnsRenamed({"first": "item_i", "second": "item_j"}))
 
-    stored = store.lookup(SIMILARITY, gains.select(*_ITEM_PAIR))
+    stored = store.read_keys(SIMILARITY, gains.select(*_ITEM_PAIR))
     updated = materialize(
         gains.join(stored.select(*_ITEM_PAIR, F.struct(*PAIRING_SUMS).alias("old")), _ITEM_PAIR, "left").select(
             *_ITEM_PAIR,
@@ -106,15 +107,13 @@ def _changing_cells(old: DataFrame, added: DataFrame, users: DataFrame, items: D
     rows = old.withColumn("was_kept", F.lit(True)).unionByName(added.withColumn("was_kept", F.lit(False)))
     for support, key in ((users, USER), (items, ITEM)):
         kept_ids = support.where(F.col("n") > threshold).select(key, (F.col("n_before") > threshold).alias("was_in"))
-        rows = rows.join(kept_ids, key).withColumn("was_kept", F.col("was_kept") & F.col("was_in")).drop("was_in")
+        rows = lookup(rows, kept_ids, key).withColumn("was_kept", F.col("was_kept") & F.col("was_in")).drop("was_in")
     before = (or_zero(F.sum(F.when(F.col("was_kept"), F.col(name)))).alias(name) for name in _CELL_SUMS)
     after = (F.sum(name).alias(name) for name in _CELL_SUMS)
-    cells = materialize(
-        rows.groupBy(*PAIR).agg(
-            F.struct(*before).alias("before"), F.struct(*after).alias("after"), (~F.bool_and("was_kept")).alias("changed")
-        )
-    )
-    return cells.join(materialize(cells.where("changed").select(USER).distinct()), USER, "left_semi")
+    changed = (~F.bool_and("was_kept")).alias("changed")
+    sums = F.struct(*before).alias("before"), F.struct(*after).alias("after")
+    cells = materialize(rows.groupBy(*PAIR).agg(*sums, changed))
+    return materialize(seen_rows(cells, cells.where("changed"), USER))
 
 
 def _either_changed(left: Column, right: Column) -> Column:

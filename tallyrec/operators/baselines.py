@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, RATING, RATING_COLUMNS, USER
-from tallyrec.execution import materialize, materialize_all
+from tallyrec.execution import materialize, materialize_all, release
 from tallyrec.functions.numeric import clamp, or_zero
 from tallyrec.operators.evaluation import error_report, rmse
-from tallyrec.operators.ratings import RatingMeans, attach_means, by_kind, global_mean, rating_cells
-from tallyrec.operators.relational import union_rows
+from tallyrec.operators.ratings import RatingMeans, attach_means, by_kind, global_mean, mean_by, rating_cells
+from tallyrec.operators.relational import lookup, union_rows
 
 
 def predict_means(rows: DataFrame, means: RatingMeans) -> DataFrame:
@@ -42,16 +42,17 @@ def bias_baseline(train: DataFrame, test: DataFrame, sweeps: int = 10, damping:
     def refit(key: str, other: str, other_offsets: DataFrame) -> DataFrame:
         unexplained = F.col("total") - F.col("n") * (mean + or_zero("offset"))
         offset = F.sum(unexplained) / (F.sum("n") + damping)
-        return materialize(cells.join(other_offsets, other, "left").groupBy(key).agg(offset.alias("offset")))
+        return materialize(lookup(cells, other_offsets, other, "left").groupBy(key).agg(offset.alias("offset")))
 
     users, items = (cells.select(key, F.lit(0.0).alias("offset")).where(F.lit(False)) for key in (USER, ITEM))
     for _ in range(sweeps):
+        earlier = users, items
         items = refit(ITEM, USER, users)
         users = refit(USER, ITEM, items)
+        release(*earlier)
 
-    with_offsets = test.join(users.toDF(USER, "user_offset"), USER, "left").join(
-        items.toDF(ITEM, "item_offset"), ITEM, "left"
-    )
+    with_offsets = lookup(test, users.toDF(USER, "user_offset"), USER, "left")
+    with_offsets = lookup(with_offsets, items.toDF(ITEM, "item_offset"), ITEM, "left")
     prediction = clamp(mean + or_zero("user_offset") + or_zero("item_offset"))
     return with_offsets.select(*test.columns, prediction.alias("prediction"))
 
@@ -64,7 +65,7 @@ def monthly_backtest(train: DataFrame, dated: DataFrame) -> DataFrame:
     month = "month_start"
     events = materialize(dated.select(*RATING_COLUMNS, F.trunc("rated_at", "month").alias(month)))
     history = by_kind(events.unionByName(train, allowMissingColumns=True), month, RATING)
-    by_id = materialize(history.groupBy("kind", "id", month).agg(F.count("*").alias("n"), F.sum(RATING).alias("total")))
+    by_id = materialize(mean_by(history, "kind", "id", month).drop("mean_rating"))
     overall = by_id.where(F.col("kind") == "item").groupBy(F.lit("overall"), F.lit(None), month).sum("n", "total")
 
     # Training rows have no month and so sort first.
@@ -76,16 +77,12 @@ def monthly_backtest(train: DataFrame, dated: DataFrame) -> DataFrame:
         means.where(F.col("kind") == "user").select(F.col("id").alias(USER), month, F.col("mean").alias("by_user")),
         means.where(F.col("kind") == "overall").select(month, F.col("mean").alias("overall")),
     )
+    for table, keys in ((item_means, [ITEM, month]), (user_means, [USER, month]), (overall_means, [month])):
+        events = lookup(events, table, keys)
     no_item, no_user = F.col("by_item").isNull(), F.col("by_user").isNull()
-    return (
-        events.join(item_means, [ITEM, month], "left")
-        .join(user_means, [USER, month], "left")
-        .join(overall_means, month, "left")
-        .groupBy(month)
-        .agg(
-            F.count_if(~no_item).alias("n_by_item"),
-            F.count_if(no_item & ~no_user).alias("n_by_user"),
-            F.count_if(no_item & no_user).alias("n_overall"),
-            rmse(F.coalesce("by_item", "by_user", "overall")).alias("rmse"),
-        )
+    return events.groupBy(month).agg(
+        F.count_if(~no_item).alias("n_by_item"),
+        F.count_if(no_item & ~no_user).alias("n_by_user"),
+        F.count_if(no_item & no_user).alias("n_overall"),
+        rmse(F.coalesce("by_item", "by_user", "overall")).alias("rmse"),
     )

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
-from tallyrec.execution import materialize, task_count
+from tallyrec.execution import materialize, materialize_all, task_count
 from tallyrec.functions.numeric import or_zero
+from tallyrec.operators.relational import lookup
 
 SLICE_SIZE = 512
 PRODUCTS_PER_TASK = 8_000_000
@@ -53,11 +54,14 @@ def co_rating_sums(
     def all_terms(left: Column, right: Column) -> dict[str, Column]:
         return {"n_shared": F.lit(1), **(terms(left, right) if terms else {})}
 
-    sizes = materialize(cells.groupBy(group).agg(F.count("*").alias("size")))
-    dominant, products = _dominant_groups(sizes, group, min_shared - 1, slice_size)
+    products, large = _group_sizes(cells, group, slice_size)
+    dominant = _dominant_groups(large, products, min_shared - 1)
     packed = cells.select(group, F.struct(member, *cells.drop(group, member).columns).alias("cell"))
+    placed = _place_in_tiles(packed.where(~F.col(group).isin(*dominant)), large, group, member, slice_size)
 
-    tiles = _tiles(packed.where(~F.col(group).isin(dominant)), sizes, group, member, slice_size, products)
+    tile = [group, "low", "high"]
+    tasks = task_count(cells.sparkSession, products - sum(dominant.values()), PRODUCTS_PER_TASK)
+    tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     left, right = F.col("left"), F.col("right")
     sums = (
         _tile_products(tiles, diagonal)
@@ -66,30 +70,32 @@ def co_rating_sums(
         .agg(*(F.sum(term).alias(name) for name, term in all_terms(left, right).items()))
     )
     if dominant:
-        sums = _add_dominant_terms(sums, packed, group, member, dominant, all_terms, keep)
+        sums = _add_dominant_terms(sums, packed, group, member, list(dominant), all_terms, keep)
     return sums.where(F.col("n_shared") >= min_shared)
 
 
-def _dominant_groups(sizes: DataFrame, group: str, at_most: int, slice_size: int) -> tuple[list, float]:
-    """Up to ``at_most`` groups worth setting aside, and the number of products that the others make."""
-    products = F.pow("size", 2) / 2
-    total = sizes.agg(or_zero(F.sum(products))).first()[0]
-    sliced = sizes.where(F.col("size") > slice_size).orderBy(F.desc("size"), group)
-    largest = dict(sliced.select(group, products).take(at_most))
-    ordinary = total - sum(largest.values())
-    dominant = [key for key, own in largest.items() if own > DOMINANT_SHARE * ordinary]
-    return dominant, total - sum(largest[key] for key in dominant)
+def _group_sizes(cells: DataFrame, group: str, slice_size: int) -> tuple[float, DataFrame | None]:
+    """The number of products in all groups, and the ``size`` of those that need slicing, if there are any."""
+    sizes = cells.groupBy(group).agg(F.count("*").alias("size"))
+    products, largest = sizes.agg(or_zero(F.sum(F.pow("size", 2) / 2)), or_zero(F.max("size"))).first()
+    return products, materialize(sizes.where(F.col("size") > slice_size)) if largest > slice_size else None
 
 
-def _tiles(
-    packed: DataFrame, sizes: DataFrame, group: str, member: str, slice_size: int, products: float
-) -> DataFrame:
-    """One row per tile with its ``cells`` in member order. An ordinary group is a single tile."""
-    sliced = sizes.where(F.col("size") > slice_size).select(group, F.ceil(F.col("size") / slice_size).alias("slices"))
-    slices = F.coalesce("slices", F.lit(1)).cast("int")
-    placed = (
-        packed.join(sliced, group, "left")
-        .withColumn("slice", F.pmod(F.xxhash64(F.col("cell")[member]), slices).cast("int"))
+def _dominant_groups(large: DataFrame | None, products: float, at_most: int) -> dict:
+    """Up to ``at_most`` groups that are worth setting aside, each with its number of products."""
+    if large is None or at_most == 0:
+        return {}
+    largest = {key: size**2 / 2 for key, size in large.orderBy(F.desc("size")).take(at_most)}
+    ordinary = products - sum(largest.values())
+    return {key: own for key, own in largest.items() if own > DOMINANT_SHARE * ordinary}
+
+
+def _place_in_tiles(packed: DataFrame, large: DataFrame | None, group: str, member: str, slice_size: int) -> DataFrame:
+    """Each cell once for every tile (``low``, ``high``) that its slice is in. An ordinary group is one tile."""
+    sized = packed.withColumn("size", F.lit(1)) if large is None else packed.join(large, group, "left")
+    slices = F.ceil(F.coalesce("size", F.lit(1)) / slice_size).cast("int")
+    return (
+        sized.withColumn("slice", F.pmod(F.xxhash64(F.col("cell")[member]), slices).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(
             group,
@@ -98,9 +104,6 @@ def _tiles(
             F.col("cell").withField("slice", F.col("slice")).alias("cell"),
         )
     )
-    tile = [group, "low", "high"]
-    spread = placed.repartition(task_count(packed.sparkSession, products, PRODUCTS_PER_TASK), *tile)
-    return spread.groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
 
 
 def _tile_products(tiles: DataFrame, diagonal: bool) -> DataFrame:
@@ -126,9 +129,8 @@ def _add_dominant_terms(
     cell_in = (F.first(F.when(F.col(group) == key, F.col("cell")), ignorenulls=True) for key in dominant)
     held = packed.where(F.col(group).isin(dominant)).groupBy(F.col("cell")[member].alias(member))
     held = materialize(held.agg(F.array(*cell_in).alias("cells")))
-    joined = sums.join(held.toDF("first", "lefts"), "first", "left").join(
-        held.toDF("second", "rights"), "second", "left"
-    )
+    joined = lookup(sums, held.toDF("first", "lefts"), "first", "left")
+    joined = lookup(joined, held.toDF("second", "rights"), "second", "left")
     for index in range(len(dominant)):
         left, right = F.col("lefts")[index], F.col("rights")[index]
         counts = left.isNotNull() & right.isNotNull() & (keep(left, right) if keep else True)
@@ -148,18 +150,21 @@ def neighbour_ratings(
     user's list and looks each entry up in the item's, unless that list is over ``long_list`` entries and
     the item's is shorter. So neither a hot user nor a hot item multiplies its list by its targets.
     """
-    pairs = targets.select(*PAIR).repartition(task_count(targets.sparkSession, 0, 1), *PAIR).distinct()
+    # The targets are few beside the rows that they fan out to, so their size would earn them too few tasks.
+    pairs = targets.select(*PAIR).distinct().repartition(targets.sparkSession.sparkContext.defaultParallelism, *PAIR)
 
     def walk(chosen: DataFrame, walked: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
         return chosen.select(*PAIR).join(walked, key).join(other, [other_key, NEIGHBOUR])
 
     user_lengths = by_user.groupBy(USER).agg(F.count("*").alias("user_length"))
-    long_lists = materialize(user_lengths.where(F.col("user_length") > long_list))
-    if long_lists.isEmpty():
+    if user_lengths.agg(or_zero(F.max("user_length"))).first()[0] <= long_list:
         return walk(pairs, by_user, USER, by_item, ITEM)
 
-    item_lengths = materialize(by_item.groupBy(ITEM).agg(F.count("*").alias("item_length")))
-    sized = materialize(pairs.join(long_lists, USER, "left").join(item_lengths, ITEM))
+    long_lists, item_lengths = materialize_all(
+        user_lengths.where(F.col("user_length") > long_list),
+        by_item.groupBy(ITEM).agg(F.count("*").alias("item_length")),
+    )
+    sized = materialize(lookup(lookup(pairs, long_lists, USER, "left"), item_lengths, ITEM))
     via_item = or_zero("user_length") > F.col("item_length")
     return walk(sized.where(~via_item), by_user, USER, by_item, ITEM).unionByName(
         walk(sized.where(via_item), by_item, ITEM, by_user, USER)

@@ -12,7 +12,7 @@ from tallyrec.columns import ITEM, USER
 from tallyrec.execution import materialize
 from tallyrec.functions.numeric import or_zero
 from tallyrec.operators.ratings import RatingMeans, attach_means, prune_by_support, stack_kinds
-from tallyrec.operators.relational import unseen_rows
+from tallyrec.operators.relational import lookup, unseen_rows
 
 WARM = "warm"
 NEW_USER = "new_user"
@@ -22,7 +22,7 @@ NEW_BOTH = "new_both"
 
 def warm_rows(rows: DataFrame, known: RatingMeans) -> DataFrame:
     """The rows whose user and item are both in ``known``."""
-    return rows.join(known.users, USER, "left_semi").join(known.items, ITEM, "left_semi").select(*rows.columns)
+    return lookup(lookup(rows, known.users, USER, "left_semi"), known.items, ITEM, "left_semi")
 
 
 def cold_start_fallback(rows: DataFrame, known: RatingMeans, name: str = "fallback") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.operators.ordering import number_rows
+from tallyrec.operators.relational import lookup
 
 
 def id_dictionary(frame: DataFrame, key: str, start: int = 0) -> DataFrame:
@@ -22,10 +23,10 @@ def new_entries(dictionary: DataFrame, frame: DataFrame, key: str) -> DataFrame:
 
 def encode_ids(frame: DataFrame, dictionary: DataFrame, key: str, index: str) -> DataFrame:
     """``frame`` with the number ``index`` in place of ``key``. Rows whose key is unknown are left out."""
-    encoded = frame.join(dictionary.select(key, F.col("idx").alias(index)), key)
+    encoded = lookup(frame, dictionary.select(key, F.col("idx").alias(index)), key)
     return encoded.select(*(index if name == key else name for name in frame.columns))
 
 
 def decode_ids(frame: DataFrame, dictionary: DataFrame, key: str, index: str) -> DataFrame:
     """``frame`` with ``key``, the text id behind its number ``index``, as the first column."""
-    return frame.join(dictionary.select(key, F.col("idx").alias(index)), index).select(key, *frame.columns)
+    return lookup(frame, dictionary.select(key, F.col("idx").alias(index)), index).select(key, *frame.columns)

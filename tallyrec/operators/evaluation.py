@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, PAIR, RATING, USER
 from tallyrec.operators.cold_start import WARM
 from tallyrec.operators.ordering import top_k
+from tallyrec.operators.relational import lookup
 
 ERROR_EDGES = (1, 2, 3, 4)
 
 
 def attach_actuals(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """The test rows that have a prediction, each beside it. ``predictions`` has one row per pair."""
-    return test.join(predictions, PAIR)
+    return lookup(test, predictions, PAIR)
 
 
 def _error(prediction: Column | str) -> Column:
@@ -52,7 +53,7 @@ def bucket_labels(edges: Sequence[float] = ERROR_EDGES) -> list[str]:
 def error_buckets(edges: Sequence[float] = ERROR_EDGES) -> list[Column]:
     """Aggregates ``err_0``, ``err_1``, ...: the absolute errors below the first edge, and from each edge on.
 
-    An error that rounds to an edge at nine places has reached it, so that float noise does not move it.
+    An error that equals an edge to nine places has reached it, so that float noise does not move it.
     """
     reached = sum((F.abs(_error("prediction")) >= edge - 5e-10).cast("int") for edge in edges)
     return [F.count_if(reached == index).alias(f"err_{index}") for index in range(len(edges) + 1)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, USER
-from tallyrec.execution import concurrently, materialize, materialize_all
+from tallyrec.execution import concurrently, materialize, materialize_all, release, task_count
 from tallyrec.functions.numeric import hash_fraction
 from tallyrec.functions.vectors import dot, unit_vector
 from tallyrec.operators.cold_start import cold_start_fallback, warm_rows
@@ -20,12 +20,14 @@ from tallyrec.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from tallyrec.operators.evaluation import rmse
 from tallyrec.operators.least_squares import ridge_by
 from tallyrec.operators.ratings import FACTOR_SUPPORT, RatingMeans, hold_out, prune_by_support, rating_cells
-from tallyrec.operators.relational import union_rows, unseen_rows
+from tallyrec.operators.relational import lookup, seen_rows, union_rows, unseen_rows
 from tallyrec.operators.vector_search import top_inner_products
 
-# MLlib keeps all ratings of an id in one block, which one task holds in memory, and numbers ids in 32 bits.
+# MLlib keeps all ratings of an id in one block, which one task holds in memory. Its tasks also hold a buffer
+# for every two blocks, and it numbers ids in 32 bits.
 ROWS_PER_BLOCK = 20_000_000
 MIN_ROWS_PER_BLOCK = 100_000
+MAX_BLOCKS = 1000
 MAX_MLLIB_IDS = 2**31 - 1
 
 
@@ -49,12 +51,9 @@ class FactorModel:
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Adds ``user_vector``, ``item_vector`` and their inner product ``prediction``; null for unknown ids."""
-        return (
-            rows.join(self.users.select(USER, F.col("features").alias("user_vector")), USER, "left")
-            .join(self.items.select(ITEM, F.col("features").alias("item_vector")), ITEM, "left")
-            .select(*rows.columns, "user_vector", "item_vector")
-            .withColumn("prediction", dot(F.col("user_vector"), F.col("item_vector")))
-        )
+        for table, key, name in ((self.users, USER, "user_vector"), (self.items, ITEM, "item_vector")):
+            rows = lookup(rows, table.select(key, F.col("features").alias(name)), key, "left")
+        return rows.withColumn("prediction", dot(F.col("user_vector"), F.col("item_vector")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds ``prediction``, which is not held to the rating scale and is null unless both ids are known."""
@@ -81,15 +80,15 @@ class FactorModel:
 def _best_vectors(cells: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
     """Half a sweep: the best vector for each ``key`` while the other side's vectors stay ``fixed``."""
     other = ITEM if key == USER else USER
-    rows = cells.join(fixed.select(other, "features"), other)
+    rows = lookup(cells, fixed.select(other, "features"), other)
     return ridge_by(rows, [key], settings.rank, settings.reg * F.col("n"))
 
 
 class AlsTrainer:
     """Ratings that are prepared once and can then be factorised under several settings.
 
-    MLlib does the fitting. If one id has more ratings than a block should hold, or the ids outnumber 32-bit
-    integers, the same sweeps run as joins and sums instead, which spread a hot id over all tasks.
+    MLlib does the fitting. If one id has more ratings than a block should hold, or the ratings or ids are too
+    many for MLlib, the same sweeps run as joins and sums instead, which spread a hot id over all tasks.
     """
 
     def __init__(self, ratings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> None:
@@ -97,10 +96,10 @@ class AlsTrainer:
         self.means = RatingMeans.of(self.ratings)
         support = self.means.users.select("n").union(self.means.items.select("n"))
         self._ids, hottest, rows = support.agg(F.count("*"), F.max("n"), F.sum("n") / 2).first()
-        self.uses_mllib = 0 < self._ids <= MAX_MLLIB_IDS and hottest <= rows_per_block
+        self.uses_mllib = 0 < self._ids <= MAX_MLLIB_IDS and max(hottest, rows / MAX_BLOCKS) <= rows_per_block
         if self.uses_mllib:
-            cores = ratings.sparkSession.sparkContext.defaultParallelism
-            self._blocks = max(math.ceil(rows / rows_per_block), min(cores, math.ceil(rows / MIN_ROWS_PER_BLOCK)))
+            wanted = task_count(ratings.sparkSession, rows, rows_per_block)
+            self._blocks = min(wanted, math.ceil(rows / MIN_ROWS_PER_BLOCK), MAX_BLOCKS)
             self._user_ids, self._item_ids = concurrently(
                 ratings.sparkSession,
                 partial(id_dictionary, self.means.users, USER),
@@ -141,8 +140,10 @@ class AlsTrainer:
         users, items = random_vectors(self.means.users, USER), random_vectors(self.means.items, ITEM)
         cells = materialize(rating_cells(self.ratings))
         for _ in range(settings.iterations if self._ids else 0):
+            earlier = users, items
             items = materialize(_best_vectors(cells, ITEM, users, settings))
             users = materialize(_best_vectors(cells, USER, items, settings))
+            release(*earlier)
         return users, items
 
 
@@ -170,6 +171,11 @@ class FactorPredictor:
         known = means.restricted_to(trainer.ratings) if trainer.ratings.isEmpty() else trainer.means
         return cls(trainer.fit(settings), known)
 
+    def restricted_to(self, rows: DataFrame) -> FactorPredictor:
+        """The part of the model that ``score`` needs for ``rows``, so that a small batch shuffles little."""
+        users, items = seen_rows(self.model.users, rows, USER), seen_rows(self.model.items, rows, ITEM)
+        return FactorPredictor(FactorModel(users, items, self.model.settings), self.known.restricted_to(rows))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``segment``, the ``fallback`` of the cold ones, and the final ``prediction``."""
         scored = self.model.predict(cold_start_fallback(rows, self.known))
@@ -194,13 +200,13 @@ def tune(
     kept = materialize(prune_by_support(ratings, threshold))
     fitted_rows, held_rows = hold_out(kept, held_share)
     trainer = AlsTrainer(fitted_rows)
-    judged = materialize(warm_rows(held_rows, trainer.means).withColumn("mean", trainer.means.overall_mean()))
+    held_warm = materialize(warm_rows(held_rows, trainer.means).withColumn("mean", trainer.means.overall_mean()))
     n_kept = kept.count()
 
     def trial(rank: int, reg: float) -> DataFrame:
         return (
             trainer.fit(AlsSettings(rank=rank, reg=reg))
-            .predict(judged)
+            .predict(held_warm)
             .agg(
                 F.lit(rank).alias("factor_rank"),
                 F.lit(reg).alias("reg"),

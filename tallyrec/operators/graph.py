@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
-from tallyrec.execution import materialize, materialize_all
+from tallyrec.execution import materialize, materialize_all, release
 from tallyrec.functions.numeric import or_zero
 from tallyrec.operators.ratings import stack_kinds
-from tallyrec.operators.relational import count_by
+from tallyrec.operators.relational import count_by, lookup
 from tallyrec.operators.similarity import item_weights, similar_items
 
+REMAINDER_EDGES = 50_000
+
+# Tasks receive the helper below as code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def prune_to_core(ratings: DataFrame, threshold: int) -> DataFrame:
     """The largest subset of the ratings in which every id has more than ``threshold`` rows.
@@ -22,14 +32,15 @@ def prune_to_core(ratings: DataFrame, threshold: int) -> DataFrame:
     low = F.col("n") <= threshold
 
     def after_losses(counts: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        lost = count_by(ratings.join(partners.where(low), partner_key, "left_semi"), key).toDF(key, "lost")
+        lost = count_by(lookup(ratings, partners.where(low), partner_key, "left_semi"), key).toDF(key, "lost")
         return counts.where(~low).join(lost, key, "left").select(key, (F.col("n") - or_zero("lost")).alias("n"))
 
     users, items = materialize_all(count_by(ratings, USER), count_by(ratings, ITEM))
     while not users.union(items).where(low).isEmpty():
+        earlier = users, items
         users, items = materialize_all(after_losses(users, USER, items, ITEM), after_losses(items, ITEM, users, USER))
-    core = ratings.join(users.toDF(USER, "user_rows"), USER).join(items.toDF(ITEM, "item_rows"), ITEM)
-    return core.select(*ratings.columns, "user_rows", "item_rows")
+        release(*earlier)
+    return lookup(lookup(ratings, users.toDF(USER, "user_rows"), USER), items.toDF(ITEM, "item_rows"), ITEM)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -45,36 +56,55 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
 
     links = edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
-    return materialize(links.groupBy("node").agg(F.least(F.min(ranked("other")), ranked("node"))["node"].alias("leader")))
+    leader = F.least(F.min(ranked("other")), ranked("node"))["node"]
+    return materialize(links.groupBy("node").agg(leader.alias("leader")))
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One ``leader`` for each set of nodes that the edges in ``batches`` connect."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    columns = {"node": list(parents), "leader": [root(node) for node in parents]}
+    yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
 
 
 def _follow(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """``nodes`` with each ``leader`` replaced by its own leader, where it has one."""
-    followed = nodes.join(leaders.toDF("leader", "next"), "leader", "left")
+    followed = lookup(nodes, leaders.toDF("leader", "next"), "leader", "left")
     return followed.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
 
-    ``nodes`` has one column of distinct ids and ``edges`` two. The graph is contracted at random (Boegeholz
-    et al., 2020): in each step every node merges into its leader, which removes a constant share of the nodes
-    in expectation, so that even a long chain takes a logarithmic number of steps.
+    ``nodes`` has one column of distinct text ids and ``edges`` two. The graph is contracted at random
+    (Boegeholz et al., 2020): in each step every node merges into its leader, which removes a constant share of
+    the nodes in expectation, so that even a long chain takes a logarithmic number of steps. Once contraction
+    has left at most ``remainder`` edges, one task joins those up instead of many more steps.
     """
     edges = _simple_edges(edges)
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while not steps or edges.count() > remainder:
         leaders = _leaders(edges, len(steps))
         steps.append(leaders)
-        merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = _simple_edges(merged.select("new_a", "new_b"))
+        merged = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
+        earlier, edges = edges, _simple_edges(merged.select("new_a", "new_b"))
+        release(earlier)
 
-    steps.insert(0, nodes.toDF("node").withColumn("leader", F.col("node")))
-    labels = steps.pop()
-    while steps:
-        labels = materialize(_follow(steps.pop(), labels))
+    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, leader string"))
+    for leaders in (*reversed(steps), nodes.toDF("node").withColumn("leader", F.col("node"))):
+        labels = materialize(_follow(leaders, labels))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(components), "leader").drop("leader")
+    return lookup(labels, components, "leader").drop("leader")
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -85,15 +115,11 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     links = ratings.select(*PAIR)
     anchors = materialize(links.groupBy(USER).agg(F.min(ITEM).alias("node")))
     items = materialize(
-        connected_components(links.select(ITEM).distinct(), links.join(anchors, USER).select(ITEM, "node"))
-    )
-    users = anchors.join(items, "node").drop("node")
-    user_counts = materialize(count_by(users, "component"))
-    return (
-        stack_kinds(users, items.withColumnRenamed("node", ITEM))
-        .join(user_counts, "component")
-        .select("kind", "id", "component", F.col("n").alias("n_users"), F.col("size").alias("n_items"))
+        connected_components(links.select(ITEM).distinct(), lookup(links, anchors, USER).select(ITEM, "node"))
     )
+    users = lookup(anchors, items, "node").drop("node")
+    nodes = lookup(stack_kinds(users, items.withColumnRenamed("node", ITEM)), count_by(users, "component"), "component")
+    return nodes.select("kind", "id", "component", F.col("n").alias("n_users"), F.col("size").alias("n_items"))
 
 
 def similar_item_groups(cells: DataFrame, min_weight: float = 0.8, min_pairings: int = 10) -> DataFrame:

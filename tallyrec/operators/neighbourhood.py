@@ -15,6 +15,7 @@ from tallyrec.operators.co_rating import neighbour_ratings
 from tallyrec.operators.cold_start import WARM, cold_start_fallback, warm_rows
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import NEIGHBOUR_SUPPORT, RatingMeans, prune_by_support, rating_cells
+from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.operators.similarity import item_weights, rounded_weight, similar_items, user_peers
 
 History = Literal["train", "test"]
@@ -44,7 +45,7 @@ def weighted_sums(neighbours: DataFrame) -> DataFrame:
 
 def _weighted_average(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
     """``rows`` with their ``n_neighbours`` and the weighted average of those, null without any."""
-    return rows.join(weighted_sums(neighbours), PAIR, "left").select(
+    return lookup(rows, weighted_sums(neighbours), PAIR, "left").select(
         *rows.columns,
         or_zero("n_neighbours").alias("n_neighbours"),
         clamp(F.try_divide("numerator", "denominator")).alias("prediction"),
@@ -74,6 +75,11 @@ class ItemModel:
         )
         return cls(cells, weights, known)
 
+    def restricted_to(self, rows: DataFrame) -> ItemModel:
+        """The part of the model that ``score`` needs for ``rows``, so that a small batch shuffles little."""
+        cells, weights = seen_rows(self.cells, rows, USER), seen_rows(self.weights, rows, ITEM)
+        return ItemModel(cells, weights, self.known.restricted_to(rows))
+
     def neighbours(self, targets: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """The weighted items behind each warm target; ``history`` gives other cells than the model's own."""
         rated = rated_items(self.cells if history is None else history)
@@ -89,10 +95,10 @@ class ItemModel:
         if history not in ("train", "test"):
             raise ValueError(f"history must be 'train' or 'test', not {history!r}.")
         own_cells = materialize(rating_cells(warm_rows(rows, self.known))) if history == "test" else None
-        sums = materialize(weighted_sums(self.neighbours(rows, own_cells)))
+        sums = weighted_sums(self.neighbours(rows, own_cells))
         estimate = clamp(safe_ratio(F.col("numerator"), F.col("denominator"), MIN_STARS))
         prediction = F.when(F.col("segment") == WARM, estimate).otherwise(F.col("fallback"))
-        scored = cold_start_fallback(rows, self.known).join(sums, PAIR, "left")
+        scored = lookup(cold_start_fallback(rows, self.known), sums, PAIR, "left")
         return scored.select(*rows.columns, "segment", prediction.alias("prediction"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -114,10 +120,11 @@ class ItemModel:
         """
         warm = warm_rows(rows, self.known)
         means = materialize(self.cells.groupBy(ITEM).agg((F.sum("total") / F.sum("n")).alias("kept_mean")))
-        deviations = self.cells.join(means, ITEM).withColumn("total", F.col("total") - F.col("n") * F.col("kept_mean"))
+        deviation = F.col("total") - F.col("n") * F.col("kept_mean")
+        deviations = lookup(self.cells, means, ITEM).withColumn("total", deviation)
         others = self.neighbours(rows, materialize(deviations)).where(F.col(ITEM) != F.col(NEIGHBOUR))
         shift = safe_ratio(F.col("numerator"), F.col("denominator"), 0.0)
-        joined = warm.join(means, ITEM).join(weighted_sums(others), PAIR, "left")
+        joined = lookup(lookup(warm, means, ITEM), weighted_sums(others), PAIR, "left")
         return joined.select(*rows.columns, clamp(F.col("kept_mean") + shift).alias("prediction"))
 
     def explain(self, targets: DataFrame, k: int = 3) -> DataFrame:

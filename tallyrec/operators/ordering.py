@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrec.execution import materialize
-from tallyrec.operators.relational import join_null_safe
+from tallyrec.operators.relational import lookup
 
 _CHUNK = "sorted_chunk"
 
@@ -26,34 +26,39 @@ def sort_by_key(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.withColumn("origin", F.spark_partition_id()).orderBy(*keys, "origin").drop("origin")
 
 
-def _total_before_chunk(chunks: DataFrame, weight: Column) -> Column:
-    """The total ``weight`` of all earlier chunks. This collects one number per chunk."""
-    totals = dict(chunks.groupBy(_CHUNK).agg(F.sum(weight)).collect())
-    offsets = accumulate((totals.get(chunk, 0) for chunk in range(max(totals, default=0))), initial=0)
-    return F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(_CHUNK)]
+def _chunk_offsets(chunks: DataFrame, weight: Column) -> tuple[Column, int]:
+    """The ``weight`` of the chunks before a row's own, and of all chunks. This collects one number per chunk."""
+    weights = dict(chunks.groupBy(_CHUNK).agg(F.sum(weight)).collect())
+    offsets = list(accumulate((weights.get(chunk, 0) for chunk in range(max(weights, default=0) + 1)), initial=0))
+    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(_CHUNK)], offsets[-1]
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Adds ``name``, which counts the rows from 0 without gaps. ``order`` must not tie."""
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     chunks = materialize(frame.orderBy(*order).withColumns({_CHUNK: F.spark_partition_id(), name: position}))
-    return chunks.withColumn(name, F.col(name) + _total_before_chunk(chunks, F.lit(1))).drop(_CHUNK)
+    before, _ = _chunk_offsets(chunks, F.lit(1))
+    return chunks.withColumn(name, F.col(name) + before).drop(_CHUNK)
 
 
-def running_total(frame: DataFrame, weight: str, order: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Adds ``name``: the sum of the integer ``weight`` up to and including each row, within its ``by`` group.
+def running_total(frame: DataFrame, weight: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Adds the sum of the integer ``weight`` ``through`` each row of its ``by`` group, and the group's ``total``.
 
     Rows are cut into sorted chunks of even size, whatever their group. Each chunk sums its own rows and adds
     what the chunks before it hold, so a group with a third of the table takes a third of the tasks.
     """
     chunks = materialize(frame.repartitionByRange(*by, order).withColumn(_CHUNK, F.spark_partition_id()))
-    local = chunks.withColumn(name, F.sum(weight).over(Window.partitionBy(_CHUNK, *by).orderBy(order)))
-    if not by:
-        return local.withColumn(name, F.col(name) + _total_before_chunk(chunks, F.col(weight))).drop(_CHUNK)
-    totals = chunks.groupBy(_CHUNK, *by).agg(F.sum(weight).alias(weight))
-    before = F.sum(weight).over(Window.partitionBy(*by).orderBy(_CHUNK)) - F.col(weight)
-    joined = join_null_safe(local, totals.select(_CHUNK, *by, before.alias("before")), [_CHUNK, *by])
-    return joined.withColumn(name, F.col(name) + F.col("before")).drop(_CHUNK, "before")
+    rows = chunks.withColumn("in_chunk", F.sum(weight).over(Window.partitionBy(_CHUNK, *by).orderBy(order)))
+    if by:
+        group = Window.partitionBy(*by)
+        before = F.sum(weight).over(group.orderBy(_CHUNK)) - F.col(weight)
+        weights = chunks.groupBy(_CHUNK, *by).agg(F.sum(weight).alias(weight))
+        offsets = weights.select(_CHUNK, *by, before.alias("before"), F.sum(weight).over(group).alias("total"))
+        rows = lookup(rows, offsets, [_CHUNK, *by])
+    else:
+        before, total = _chunk_offsets(chunks, F.col(weight))
+        rows = rows.withColumns({"before": before, "total": F.lit(total).cast("bigint")})
+    return rows.select(*frame.columns, (F.col("before") + F.col("in_chunk")).alias("through"), "total")
 
 
 def top_k(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

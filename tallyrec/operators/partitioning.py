@@ -10,26 +10,20 @@ from pyspark.sql import functions as F
 from tallyrec.execution import materialize
 from tallyrec.functions.numeric import or_zero, whole_quotient
 from tallyrec.operators.ordering import running_total, sort_by_key
-from tallyrec.operators.relational import count_by, join_null_safe
+from tallyrec.operators.relational import count_by, lookup
 
 STANDARD_LAYOUT = "standard"
 RANGE_LAYOUT = "partition"
 
 
-def _cumulative(counts: DataFrame, key: str) -> DataFrame:
-    """Adds ``rows_through``, the rows up to and including each key, and the ``total`` over all keys."""
-    total = counts.agg(F.sum("n")).scalar()
-    return running_total(counts, "n", key, "rows_through").withColumn("total", total)
-
-
 def balanced_ranges(counts: DataFrame, key: str, ranges: int) -> DataFrame:
     """A ``range_id`` for each key of ``counts``: the equal share of the sorted rows that its middle row is in.
 
     The bounds come from exact counts, so unlike sampled bounds they are the same in every run.
     """
-    middle_twice = F.col("rows_through") * 2 - F.col("n")
+    middle_twice = F.col("through") * 2 - F.col("n")
     range_id = whole_quotient(middle_twice * ranges, F.col("total") * 2).cast("int")
-    return materialize(_cumulative(counts, key).select(key, range_id.alias("range_id")))
+    return materialize(running_total(counts, "n", key).select(key, range_id.alias("range_id")))
 
 
 def range_partition(frame: DataFrame, key: str, ranges: int = 2) -> DataFrame:
@@ -38,17 +32,17 @@ def range_partition(frame: DataFrame, key: str, ranges: int = 2) -> DataFrame:
     A range is a label rather than a task: a large range, and a hot key in it, spread over many partitions.
     """
     bounds = balanced_ranges(materialize(count_by(frame, key)), key, ranges)
-    return sort_by_key(join_null_safe(frame, bounds, [key]), "range_id", key)
+    return sort_by_key(lookup(frame, bounds, key), "range_id", key)
 
 
 def skew_profile(frame: DataFrame, key: str) -> DataFrame:
     """Each key's rows ``n``, ``share`` and ``rows_through``, and its ``side`` of the most even two-way cut."""
-    keys = materialize(_cumulative(materialize(count_by(frame, key)), key))
-    through = F.col("rows_through")
+    keys = materialize(running_total(materialize(count_by(frame, key)), "n", key))
+    through = F.col("through")
     imbalance = F.abs(through * 2 - F.col("total"))
     cut = keys.agg(F.min_by(through, F.struct(imbalance, through))).scalar()
-    share = F.col("n") / F.col("total")
-    return keys.select(key, "n", share.alias("share"), through, (through > cut).cast("int").alias("side"))
+    share, side = F.col("n") / F.col("total"), (through > cut).cast("int")
+    return keys.select(key, "n", share.alias("share"), through.alias("rows_through"), side.alias("side"))
 
 
 def _fill_partitions(counts: DataFrame, partitions: int) -> DataFrame:
@@ -95,7 +89,7 @@ def compare_partitioning(frame: DataFrame, key: str, ranges: int = 2) -> DataFra
 
     bounds = balanced_ranges(standard, key, ranges)
     started = time.perf_counter()
-    moved = join_null_safe(partial_counts, bounds, [key]).repartitionById(ranges, "range_id")
+    moved = lookup(partial_counts, bounds, key).repartitionById(ranges, "range_id")
     ranged = materialize(moved.groupBy("range_id", key).agg(summed).withColumnRenamed("range_id", "partition_id"))
     range_seconds = time.perf_counter() - started
 

@@ -14,7 +14,7 @@ from tallyrec.columns import COUNTRY, PAY
 from tallyrec.execution import materialize
 from tallyrec.functions.numeric import WIDE_INTEGER, round_mean, whole_quotient
 from tallyrec.operators.ordering import running_total
-from tallyrec.operators.relational import join_null_safe
+from tallyrec.operators.relational import lookup
 
 BAND_EDGES = (1_000, 10_000, 100_000, 1_000_000, 10_000_000)
 
@@ -22,8 +22,7 @@ BAND_EDGES = (1_000, 10_000, 100_000, 1_000_000, 10_000_000)
 def _ranked_pays(pays: DataFrame) -> DataFrame:
     """One row per distinct pay of a country: it fills positions ``first`` to ``last`` of the country's ``n``."""
     copies = materialize(pays.groupBy(COUNTRY, PAY).agg(F.count("*").alias("copies")))
-    sizes = materialize(copies.groupBy(COUNTRY).agg(F.sum("copies").alias("n")))
-    ranked = running_total(join_null_safe(copies, sizes, [COUNTRY]), "copies", PAY, "last", by=[COUNTRY])
+    ranked = running_total(copies, "copies", PAY, by=[COUNTRY]).withColumnsRenamed({"through": "last", "total": "n"})
     return ranked.withColumn("first", F.col("last") - F.col("copies") + 1)
 
 
@@ -42,7 +41,7 @@ def outliers(pays: DataFrame, reach: int = 3) -> DataFrame:
     pay, q1, q3 = (F.col(name).cast(WIDE_INTEGER) for name in (PAY, "q1", "q3"))
     margin = (q3 - q1) * reach
     side = F.when(pay < q1 - margin, "low").when(pay > q3 + margin, "high")
-    fenced = join_null_safe(pays, materialize(quartiles), [COUNTRY])
+    fenced = lookup(pays, materialize(quartiles), COUNTRY)
     return fenced.withColumn("side", side).where(F.col("side").isNotNull())
 
 

@@ -17,7 +17,7 @@ from tallyrec.columns import COUNTRY, PAY
 from tallyrec.execution import materialize
 from tallyrec.functions.numeric import clamp, or_zero
 from tallyrec.functions.text import blank_to_null
-from tallyrec.operators.relational import join_null_safe
+from tallyrec.operators.relational import lookup
 from tallyrec.operators.survey import with_yearly_pay
 
 # The commonest employments and roles get a factor of their own; rarer ones leave the estimate as it is.
@@ -59,7 +59,7 @@ def _with_level(rows: DataFrame, value: Column) -> DataFrame:
     """Adds ``level``: the median ``value`` of the row's country, else the median of all countries, else 0."""
     levels = materialize(rows.groupBy(COUNTRY).agg(_median(value).alias("level")))
     typical = levels.agg(_median(F.col("level"))).scalar()
-    return join_null_safe(rows, levels, [COUNTRY]).withColumn("level", F.coalesce("level", typical, F.lit(0.0)))
+    return lookup(rows, levels, COUNTRY).withColumn("level", F.coalesce("level", typical, F.lit(0.0)))
 
 
 def _with_effect(rows: DataFrame) -> DataFrame:

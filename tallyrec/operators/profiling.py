@@ -11,64 +11,79 @@ from tallyrec.columns import ITEM, PAIR, RATING, RATING_COLUMNS, USER
 from tallyrec.execution import materialize, materialize_all
 from tallyrec.functions.numeric import MAX_STARS, MIN_STARS, or_zero
 from tallyrec.operators.ratings import RatingMeans, attach_support, is_usable, mean_by, prune_by_support, stack_kinds
-from tallyrec.operators.relational import join_null_safe, union_rows
+from tallyrec.operators.relational import lookup, seen_rows
 
+_AUDIT_COLUMNS = (
+    "dataset",
+    "n_rows",
+    "n_unusable",
+    "n_off_scale",
+    "n_users",
+    "n_items",
+    "n_pairs",
+    "n_repeated_pairs",
+    "n_conflicting_pairs",
+)
 
-def _sum_if(condition: Column, value: str) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col(value))))
 
-
-def _copies_in_each(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Each distinct row of either table, with its number of copies in both: ``n_train`` and ``n_test``."""
-    tagged = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
-    return tagged.groupBy(*RATING_COLUMNS).agg(
-        F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")
-    )
+def _both_tables(train: DataFrame, test: DataFrame) -> DataFrame:
+    return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
 
 
 def rating_table_audit(train: DataFrame, test: DataFrame) -> DataFrame:
     """Counts of unusable rows, off-scale stars, ids, and repeated and conflicting pairs in raw rating tables.
 
-    There is one row for each table and one for both together.
+    There is one row for each table and one for both together, all from one grouping of the rows by pair.
     """
-    rows = materialize(_copies_in_each(train, test))
-
-    def audit(dataset: str, copies: Column) -> DataFrame:
-        counted = rows.withColumn("n", copies).where(F.col("n") > 0)
-        usable = counted.where(is_usable())
-        pairs = counted.groupBy(*PAIR).agg(
-            F.sum("n").alias("rows"),
-            _sum_if(is_usable(), "n").alias("usable"),
-            _sum_if(is_usable() & ~F.col(RATING).between(MIN_STARS, MAX_STARS), "n").alias("off_scale"),
-            F.count_if(is_usable()).alias("ratings"),
-        )
-        return pairs.agg(
-            F.lit(dataset).alias("dataset"),
-            or_zero(F.sum("rows")).alias("n_rows"),
-            or_zero(F.sum(F.col("rows") - F.col("usable"))).alias("n_unusable"),
-            or_zero(F.sum("off_scale")).alias("n_off_scale"),
-            usable.agg(F.count_distinct(USER)).scalar().alias("n_users"),
-            usable.agg(F.count_distinct(ITEM)).scalar().alias("n_items"),
-            F.count_if(F.col("usable") > 0).alias("n_pairs"),
-            F.count_if(F.col("usable") > 1).alias("n_repeated_pairs"),
-            F.count_if(F.col("ratings") > 1).alias("n_conflicting_pairs"),
+    datasets = {"train": F.col("is_train"), "test": ~F.col("is_train"), "both": F.lit(True)}
+
+    def pair_facts(belongs: Column) -> Column:
+        rating = F.when(belongs & is_usable(), F.col(RATING))
+        return F.struct(
+            F.count_if(belongs).alias("rows"),
+            F.count(rating).alias("usable"),
+            F.count_if(~rating.between(MIN_STARS, MAX_STARS)).alias("off_scale"),
+            (F.min(rating) < F.max(rating)).alias("conflicts"),
         )
 
-    n_train, n_test = F.col("n_train"), F.col("n_test")
-    return union_rows(audit("train", n_train), audit("test", n_test), audit("both", n_train + n_test))
+    by_pair = _both_tables(train, test).groupBy(*PAIR)
+    pairs = materialize(by_pair.agg(*(pair_facts(belongs).alias(name) for name, belongs in datasets.items())))
+
+    def id_counts(key: str) -> Column:
+        ids = pairs.groupBy(key).agg(*(F.max(f"{name}.usable").alias(name) for name in datasets))
+        return ids.agg(F.struct(*(F.count_if(F.col(name) > 0).alias(name) for name in datasets))).scalar()
+
+    def totals(name: str) -> Column:
+        facts = F.col(name)
+        return F.struct(
+            or_zero(F.sum(facts["rows"])).alias("n_rows"),
+            or_zero(F.sum(facts["rows"] - facts["usable"])).alias("n_unusable"),
+            or_zero(F.sum(facts["off_scale"])).alias("n_off_scale"),
+            F.count_if(facts["usable"] > 0).alias("n_pairs"),
+            F.count_if(facts["usable"] > 1).alias("n_repeated_pairs"),
+            F.count_if(facts["conflicts"]).alias("n_conflicting_pairs"),
+        ).alias(name)
+
+    def row(name: str) -> Column:
+        ids = F.col("users")[name].alias("n_users"), F.col("items")[name].alias("n_items")
+        return F.struct(F.lit(name).alias("dataset"), *ids, F.col(f"{name}.*"))
+
+    summary = pairs.agg(*map(totals, datasets)).withColumns({"users": id_counts(USER), "items": id_counts(ITEM)})
+    return summary.select(F.inline(F.array(*map(row, datasets)))).select(*_AUDIT_COLUMNS)
 
 
 def train_test_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
     """The pairs that both tables hold: their row counts, the test rows that training repeats, and those ratings."""
-    tested = train.join(materialize(test.select(*PAIR).distinct()), PAIR, "left_semi")
     in_both = (F.col("n_train") > 0) & (F.col("n_test") > 0)
     return (
-        _copies_in_each(tested, test)
+        _both_tables(seen_rows(train, test, *PAIR), test)
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
         .groupBy(*PAIR)
         .agg(
             F.sum("n_train").alias("n_train"),
             F.sum("n_test").alias("n_test"),
-            _sum_if(in_both, "n_test").alias("n_identical"),
+            or_zero(F.sum(F.when(in_both, F.col("n_test")))).alias("n_identical"),
             F.sort_array(F.collect_list(F.when(in_both, F.col(RATING)))).alias("shared_ratings"),
         )
         .where(F.col("n_train") > 0)
@@ -84,7 +99,7 @@ def means_before_and_after(ratings: DataFrame, threshold: int) -> DataFrame:
 
     before = RatingMeans.of(ratings)
     after = stacked(RatingMeans.of(prune_by_support(ratings, threshold, before)))
-    both = join_null_safe(stacked(before), after.toDF("kind", "id", "n_kept", "mean_kept"), ["kind", "id"], "left")
+    both = lookup(stacked(before), after.toDF("kind", "id", "n_kept", "mean_kept"), ["kind", "id"], "left")
     return both.withColumn("n_kept", or_zero("n_kept"))
 
 
@@ -119,7 +134,7 @@ def threshold_sweep(
         ),
         rows.groupBy(ITEM).agg(F.max(level).alias("item_level")),
     )
-    tested = test.join(users.select(USER, "user_level"), USER, "left").join(items, ITEM, "left")
+    tested = lookup(lookup(test, users.select(USER, "user_level"), USER, "left"), items, ITEM, "left")
     facts = users.drop(USER).withColumn("is_test", F.lit(False))
     for more, is_test in ((items.drop(ITEM), False), (tested.select("user_level", "item_level"), True)):
         facts = facts.unionByName(more.withColumn("is_test", F.lit(is_test)), allowMissingColumns=True)

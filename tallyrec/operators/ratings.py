@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, PAIR, RATING, RATING_COLUMNS, USER
 from tallyrec.execution import materialize_all
 from tallyrec.functions.numeric import hash_fraction, is_finite, or_zero
+from tallyrec.operators.relational import lookup, seen_rows
 
 # A user or item enters a model with more training rows than this.
 FACTOR_SUPPORT = 3
@@ -64,9 +65,9 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
-def mean_by(ratings: DataFrame, key: str) -> DataFrame:
+def mean_by(ratings: DataFrame, *keys: str) -> DataFrame:
     """The number ``n`` of ratings per key, their ``total`` and their ``mean_rating``."""
-    sums = ratings.groupBy(key).agg(F.count("*").alias("n"), F.sum(RATING).alias("total"))
+    sums = ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(RATING).alias("total"))
     return sums.withColumn("mean_rating", F.col("total") / F.col("n"))
 
 
@@ -95,20 +96,15 @@ class RatingMeans:
 
     def restricted_to(self, rows: DataFrame) -> RatingMeans:
         """The same means, but only for the users and items that occur in ``rows``."""
-        users, items = materialize_all(
-            self.users.join(rows.select(USER).distinct(), USER, "left_semi"),
-            self.items.join(rows.select(ITEM).distinct(), ITEM, "left_semi"),
-        )
+        users, items = materialize_all(seen_rows(self.users, rows, USER), seen_rows(self.items, rows, ITEM))
         return RatingMeans(users, items, self.overall)
 
 
 def attach_means(rows: DataFrame, means: RatingMeans) -> DataFrame:
     """Adds ``user_mean``, ``item_mean`` and ``overall_mean``, each null where ``means`` has none."""
-    return (
-        rows.join(means.users.select(USER, F.col("mean_rating").alias("user_mean")), USER, "left")
-        .join(means.items.select(ITEM, F.col("mean_rating").alias("item_mean")), ITEM, "left")
-        .select(*rows.columns, "user_mean", "item_mean", means.overall_mean().alias("overall_mean"))
-    )
+    for table, key, name in ((means.users, USER, "user_mean"), (means.items, ITEM, "item_mean")):
+        rows = lookup(rows, table.select(key, F.col("mean_rating").alias(name)), key, "left")
+    return rows.withColumn("overall_mean", means.overall_mean())
 
 
 def attach_support(rows: DataFrame, means: RatingMeans, above: int | None = None) -> DataFrame:
@@ -116,10 +112,9 @@ def attach_support(rows: DataFrame, means: RatingMeans, above: int | None = None
     for table, key, name in ((means.users, USER, "user_rows"), (means.items, ITEM, "item_rows")):
         support = table.select(key, F.col("n").alias(name))
         if above is None:
-            joined = rows.join(support, key, "left")
+            rows = lookup(rows, support, key, "left").withColumn(name, or_zero(name))
         else:
-            joined = rows.join(support.where(F.col(name) > above), key)
-        rows = joined.select(*rows.columns, or_zero(name).alias(name))
+            rows = lookup(rows, support.where(F.col(name) > above), key)
     return rows
 
 
@@ -138,6 +133,6 @@ def low_support_keys(means: RatingMeans, threshold: int) -> DataFrame:
 
 
 def hold_out(ratings: DataFrame, share: float, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Rows to fit and rows to judge by: a repeatable random ``share`` of the pairs, with all their rows."""
+    """Rows to fit and rows to measure by: a repeatable random ``share`` of the pairs, with all their rows."""
     held = hash_fraction(F.lit(seed), *PAIR) < share
     return ratings.where(~held), ratings.where(held)

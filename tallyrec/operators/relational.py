@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a null key matches a null key. The result holds the left side's keys."""
-    renamed = {key: f"right_{key}" for key in keys}
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key. Null matches null.
+
+    Spark broadcasts the table while it is small. Beyond that, adaptive execution splits a hot key's rows over
+    many tasks, but only if the join shares its partitioning with no grouping before or after it. A null-safe
+    join partitions by derived keys and so never does, which is why even keys without nulls are joined here.
+    """
+    renamed = {key: f"table_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def seen_rows(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``known``."""
+    return lookup(rows, known.select(*keys).distinct(), keys, "left_semi")
 
 
-def unseen_rows(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` does not occur in ``known``."""
-    return rows.join(known.select(key).distinct(), key, "left_anti").select(*rows.columns)
+def unseen_rows(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``known``."""
+    return lookup(rows, known.select(*keys).distinct(), keys, "left_anti")
 
 
 def subtract_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -26,12 +36,12 @@ def subtract_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
 
     ``DataFrame.subtract`` would collapse the remaining copies, and ``exceptAll`` would cancel one for one.
     """
-    return join_null_safe(rows, others.select(*rows.columns).distinct(), rows.columns, "left_anti")
+    return unseen_rows(rows, others, *rows.columns)
 
 
 def intersect_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The distinct rows that both sides hold. Copies collapse before the join, so that they cannot skew it."""
-    return join_null_safe(rows.distinct(), others.select(*rows.columns).distinct(), rows.columns, "left_semi")
+    return seen_rows(rows.distinct(), others, *rows.columns)
 
 
 def union_rows(*frames: DataFrame) -> DataFrame:

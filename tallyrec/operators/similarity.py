@@ -15,7 +15,7 @@ from tallyrec.functions.numeric import clamp, clean_difference, safe_ratio
 from tallyrec.operators.co_rating import co_rating_sums
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import rating_cells
-from tallyrec.operators.relational import count_by
+from tallyrec.operators.relational import count_by, lookup
 from tallyrec.operators.sampling import sample_per_user
 
 # Weights are rounded to this many places before they are ranked, so that float noise cannot break a tie.
@@ -146,8 +146,8 @@ def item_weights(cells: DataFrame) -> DataFrame:
 def similar_items(weights: DataFrame, min_pairings: int) -> DataFrame:
     """The ``item_weights`` between different items that are well supported and, once rounded, positive."""
     supported = weights.where((F.col(ITEM) != F.col(NEIGHBOUR)) & (F.col("pairings") >= min_pairings))
-    rounds_above_zero = F.col("weight") >= 0.5 * 10**-WEIGHT_PLACES
-    return supported.where(rounds_above_zero).withColumn("weight", rounded_weight())
+    stays_positive = F.col("weight") >= 0.5 * 10**-WEIGHT_PLACES
+    return supported.where(stays_positive).withColumn("weight", rounded_weight())
 
 
 def top_item_neighbours(weights: DataFrame, k: int = 10, min_pairings: int = 5) -> DataFrame:
@@ -163,7 +163,7 @@ def adjusted_cosine(cells: DataFrame) -> DataFrame:
     n, total = F.col("n"), F.col("total")
     offset = clean_difference(total / n, F.col("user_mean"))
     own_spread = clean_difference(F.col("squares"), total * total / n)
-    centred = cells.join(user_means, USER).select(
+    centred = lookup(cells, user_means, USER).select(
         *PAIR, n, (n * offset).alias("total"), (own_spread + n * offset * offset).alias("squares")
     )
     cosine = safe_ratio(F.col("sum_xy"), F.sqrt(F.col("sum_xx") * F.col("sum_yy")), 0.0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyrec.columns import COUNTRY, ITEM, PAY, USER
 from tallyrec.execution import materialize
 from tallyrec.operators.events import rated_on
-from tallyrec.operators.ratings import KINDS
+from tallyrec.operators.ratings import by_kind
 
 # KLL sketches of this size have a rank error of about 0.15%.
 QUANTILE_SKETCH_SIZE = 2000
@@ -18,17 +18,24 @@ QUANTILE_SKETCH_SIZE = 2000
 # HyperLogLog sketches with 2 ** 15 registers have a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
+# Sketches are merged in two steps, this many at first, so that no task merges those of a whole large input.
+MERGE_FAN_IN = 256
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("merge_group")
+
 
 def approx_percentiles(pays: DataFrame, points: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of yearly pay per country and, with ``is_total``, overall. Each is one of the group's pays.
 
     The sketch holds 64-bit integers, which ``percentile_approx`` would pass through a double.
     """
-    sketch = F.kll_sketch_agg_bigint(PAY, QUANTILE_SKETCH_SIZE)
-    countries = materialize(pays.groupBy(COUNTRY).agg(F.count("*").alias("n"), sketch.alias("sketch")))
-    overall = countries.agg(
-        F.lit(True), F.lit(None), F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
-    )
+    sketch = F.kll_sketch_agg_bigint(PAY, QUANTILE_SKETCH_SIZE).alias("sketch")
+    merged = F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    parts = pays.groupBy(COUNTRY, _merge_group()).agg(F.count("*").alias("n"), sketch)
+    countries = materialize(parts.groupBy(COUNTRY).agg(*merged))
+    overall = countries.agg(F.lit(True), F.lit(None), *merged)
     groups = countries.select(F.lit(False).alias("is_total"), "*").union(overall.where(F.col("n") > 0))
     quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}") for p in points)
     return groups.select("is_total", COUNTRY, "n", *quantiles)
@@ -37,7 +44,7 @@ def approx_percentiles(pays: DataFrame, points: Sequence[int] = (50, 90, 99)) ->
 def active_raters(dated: DataFrame, days: int = 30) -> DataFrame:
     """Per day with a rating: the exact ``n_events`` and estimated ``n_users`` and ``n_items`` of the last ``days``."""
     # The ids are hashed first because the sketch would skip an empty string.
-    daily = dated.groupBy(rated_on()).agg(
+    daily = dated.groupBy(rated_on(), _merge_group()).agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg(F.xxhash64(USER), DISTINCT_SKETCH_BITS).alias("users"),
         F.hll_sketch_agg(F.xxhash64(ITEM), DISTINCT_SKETCH_BITS).alias("items"),
@@ -62,14 +69,16 @@ def hot_keys(ratings: DataFrame, one_in: int = 1000) -> DataFrame:
     ``est_rows`` is never too low, and too high by under a quarter of that share of ``total_rows``. So no hot
     id is missed, and one that is nearly hot may be listed.
     """
-
-    def frequent(key: str) -> Column:
-        return F.call_function("approx_top_k", F.col(key), F.lit(2 * one_in), F.lit(12 * one_in))
-
-    lists = (F.struct(F.lit(kind).alias("kind"), frequent(key).alias("top")) for kind, key in KINDS.items())
+    tracked = F.lit(12 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        ratings.agg(F.array(*lists).alias("lists"), F.count("*").alias("total_rows"))
-        .select(F.inline("lists"), "total_rows")
-        .select("kind", F.inline("top").alias("id", "est_rows"), "total_rows")
+        by_kind(ratings)
+        .groupBy("kind", _merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy("kind")
+        .agg(merged.alias("sketch"), F.sum("n").alias("total_rows"))
+        .select("kind", F.inline(frequent).alias("id", "est_rows"), "total_rows")
         .where(F.col("est_rows") * one_in > F.col("total_rows"))
     )

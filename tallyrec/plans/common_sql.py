@@ -100,7 +100,7 @@ def segments(rows: str) -> str:
     ) r LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)"""
 
 
-def item_predictions(segmented: str, history: str) -> str:
+def item_scores(segmented: str, history: str) -> str:
     """The ``segmented`` rows with their item-based prediction from the ratings in ``history``."""
     return f"""
     SELECT s.* EXCLUDE (fallback),
@@ -131,8 +131,8 @@ neighbours AS (
     JOIN kept h USING (user_id) JOIN weights ON item_i = t.item_id AND item_j = h.item_id
     WHERE weight <> 0 GROUP BY ALL
 ),
-item_scored AS ({item_predictions("segmented", "kept")}),
-item_scored_from_test AS ({item_predictions("segmented", "warm")}),
+item_scored AS ({item_scores("segmented", "kept")}),
+item_scored_from_test AS ({item_scores("segmented", "warm")}),
 peers AS (
     SELECT user_id, neighbour_id, round({PEARSON}, 9) AS weight, count(DISTINCT item_id) AS n_shared
     FROM (

@@ -6,12 +6,16 @@ file has a header of its own, which reaches its lines by a join, so no file has
 
 from __future__ import annotations
 
+import re
+import urllib.parse
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, RATING, USER
 from tallyrec.execution import materialize
 from tallyrec.functions.text import DECIMAL, blank_to_null, csv_fields, is_csv_line, matches, unquote
+from tallyrec.operators.relational import lookup
 from tallyrec.sources.csv_files import SURVEY_HEADERS
 
 FILE = "file_name"
@@ -25,7 +29,17 @@ BAD_RATING = "bad_rating"
 BROKEN_QUOTING = "broken_quoting"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` that ``read_lines`` would give each file under ``path``. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias(FILE))
+
+
+def path_of(file_name: str) -> str:
+    """A path that matches just the file of this name, which is a URI and may hold glob characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", urllib.parse.unquote(file_name))
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text files under ``path`` as a lines table; ``line_id`` is the line's number in its file.
 
     Large files are read in parallel splits, and the numbers are pieced together from the splits' sizes.
@@ -59,7 +73,7 @@ def _blank_or_header() -> Column:
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are neither blank nor equal to their file's header, wherever they stand."""
-    return lines.join(headers, FILE).where(_blank_or_header().isNull()).select(*lines.columns)
+    return lookup(lines, headers, FILE).where(_blank_or_header().isNull()).select(*lines.columns)
 
 
 def parse_rating_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -71,7 +85,7 @@ def parse_rating_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     fields = F.split("raw_line", ",", 4)
     stars = F.trim(F.get(fields, 2))
     status = _blank_or_header().when(stars.isNull(), SHORT).when(matches(stars, DECIMAL), LOADED)
-    classified = lines.join(headers, FILE).withColumn("status", status.otherwise(BAD_RATING))
+    classified = lookup(lines, headers, FILE).withColumn("status", status.otherwise(BAD_RATING))
     return classified.select(
         "line_id",
         FILE,
@@ -105,7 +119,7 @@ def parse_survey_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     status = _blank_or_header().when(is_csv_line(line), LOADED).otherwise(BROKEN_QUOTING)
-    split = lines.join(layouts, FILE).withColumns({"status": status, "fields": csv_fields(line)})
+    split = lookup(lines, layouts, FILE).withColumns({"status": status, "fields": csv_fields(line)})
 
     def answer(name: str) -> Column:
         return blank_to_null(unquote(F.try_element_at("fields", F.col("positions")[name].cast("int"))))

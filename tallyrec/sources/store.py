@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrec.operators.relational import lookup
 from tallyrec.sources import filesystem
 
 # A keyed table is rewritten whole after this many upserts, which bounds the folders that a read merges.
@@ -64,7 +65,7 @@ class Store:
         """The current rows of ``table``. Later commits do not change the returned frame."""
         return self._current(table, self._versions(table))
 
-    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in its columns, which are key columns."""
         return self._current(table, self._versions(table), wanted)
 
@@ -112,8 +113,7 @@ class Store:
         reader = reader.option("basePath", filesystem.join(self.path, table.name))
         rows = reader.parquet(*(self._folder(table.name, version) for version in versions))
         if wanted is not None:
-            same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
-            rows = rows.alias("stored").join(wanted.alias("wanted"), same, "left_semi")
+            rows = lookup(rows, wanted, wanted.columns, "left_semi")
         if table.key and len(versions) > 1:
             values = F.struct(*(name for name in schema.names if name not in table.key), _DELETED)
             newest = rows.groupBy(*table.key).agg(F.max_by(values, _VERSION).alias("newest"))
@@ -143,8 +143,7 @@ class Commit:
         if len(self.store._versions(table)) < COMPACT_AFTER:
             self._write(table, changes, replace=False)
             return
-        same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in table.key]
-        untouched = self.store.read(table).alias("stored").join(changes.alias("changed"), same, "left_anti")
+        untouched = lookup(self.store.read(table), changes, table.key, "left_anti")
         self.replace(table, untouched.unionByName(changes.where(~F.col(_DELETED)).select(*table.columns)))
 
     def discard(self) -> None:

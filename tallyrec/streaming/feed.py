@@ -18,6 +18,7 @@ from tallyrec.jobs.rating_table import FAULTY_EVENTS, PAIRS, apply_events
 from tallyrec.operators import events as feed
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import FACTOR_SUPPORT, NEIGHBOUR_SUPPORT, RatingMeans, by_kind, stack_kinds
+from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.sources.store import Commit, Store, Table
 from tallyrec.sources.tables import RATINGS_SCHEMA
 from tallyrec.streaming.runner import commit_batches
@@ -71,11 +72,11 @@ def _item_sums_after(changes: DataFrame, store: Store) -> DataFrame:
         return rows.select(ITEM, sign * F.col(column).isNotNull().cast("bigint"), sign * or_zero(column))
 
     swamped = materialize(changes.where(F.abs("old_rating") > _SWAMPS_A_TOTAL).select(ITEM).distinct())
-    before = store.lookup(ITEM_MEANS, changes.select(ITEM).distinct()).select(ITEM, "n", "total")
+    before = store.read_keys(ITEM_MEANS, changes.select(ITEM).distinct()).select(ITEM, "n", "total")
     unchanged = before.union(counted(changes, "old_rating", -1))
     if not swamped.isEmpty():
-        others = store.lookup(PAIRS, swamped).join(changes, list(PAIRS.key), "left_anti")
-        unchanged = unchanged.join(swamped, ITEM, "left_anti").union(counted(others, RATING))
+        others = store.read_keys(PAIRS, swamped).join(changes, list(PAIRS.key), "left_anti")
+        unchanged = lookup(unchanged, swamped, ITEM, "left_anti").union(counted(others, RATING))
     after = unchanged.union(counted(changes, RATING))
     return after.groupBy(ITEM).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
@@ -98,12 +99,12 @@ def keep_support_crossings(
     support = stack_kinds(trained.users, trained.items).select(*key, F.col("n").alias("train_rows"))
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        stored = store.lookup(FIRST_EVENTS, batch.select(*key).distinct())
+        stored = store.read_keys(FIRST_EVENTS, batch.select(*key).distinct())
         seen = batch.union(stored.select(*key, F.explode("event_ids"))).distinct()
         smallest = top_k(seen, key, ["event_id"], enough).groupBy(*key)
         firsts = materialize(
             smallest.agg(F.sort_array(F.collect_list("event_id")).alias("event_ids"))
-            .join(support, key, "left")
+            .join(seen_rows(support, batch, *key), key, "left")
             .withColumn("train_rows", or_zero("train_rows"))
             .where(F.col("train_rows") < enough)
         )

@@ -36,7 +36,7 @@ def keep_item_predictions(events: DataFrame, model: Store, store: Store, every:
     fixed = load_item_model(model)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(ITEM_PREDICTIONS, fixed.score(batch))
+        commit.append(ITEM_PREDICTIONS, fixed.restricted_to(batch).score(batch))
 
     return commit_batches(feed.new_ratings(events), store, apply, every)
 
@@ -47,7 +47,7 @@ def keep_daily_error(events: DataFrame, means: RatingMeans, store: Store, every:
     def apply(batch: DataFrame, commit: Commit) -> None:
         error = F.when(~feed.is_late(), F.col(RATING) - F.col("prediction"))
         added = materialize(
-            predict_means(batch, means)
+            predict_means(batch, means.restricted_to(batch))
             .groupBy(feed.rated_on())
             .agg(
                 F.count_if(~feed.is_late()).alias("n_on_time"),
@@ -56,7 +56,7 @@ def keep_daily_error(events: DataFrame, means: RatingMeans, store: Store, every:
                 F.sum(F.abs(error)).alias("absolute_error"),
             )
         )
-        days = added.unionByName(store.lookup(DAILY_SUMS, added.select("rated_on"))).groupBy("rated_on")
+        days = added.unionByName(store.read_keys(DAILY_SUMS, added.select("rated_on"))).groupBy("rated_on")
         commit.upsert(DAILY_SUMS, days.agg(*(F.sum(name).alias(name) for name in added.columns[1:])))
 
     return commit_batches(feed.dated_ratings(events), store, apply, every)
@@ -112,7 +112,7 @@ class RefreshingFactorScorer:
 
     def _score(self, batch: DataFrame, commit: Commit) -> None:
         current = self.models.snapshot()
-        scored = load_factor_predictor(current).score(batch)
+        scored = load_factor_predictor(current).restricted_to(batch).score(batch)
         commit.append(FACTOR_PREDICTIONS, scored.withColumn("model_version", F.lit(len(current.labels()))))
 
     def _nudge_trainer(self) -> None:
