@@ -43,6 +43,15 @@ def clean_difference(left: Column, right: Column) -> Column:
     return F.when(F.abs(left - right) <= _NOISE * F.abs(left), 0.0).otherwise(left - right)
 
 
+def round_to(value: Column, places: int) -> Column:
+    """A double to ``places`` places, halves away from zero.
+
+    Spark's own ``round`` takes a double through its decimal text, which is too slow for a value per item pair.
+    """
+    scaled = F.abs(value) * float(10**places)
+    return F.when(scaled < 2**52, F.floor(scaled + 0.5) * F.signum(value) / 10**places + 0.0).otherwise(value)
+
+
 def wide_sum(value: Column) -> Column:
     """Aggregate: the exact sum of 64-bit integers, which may itself exceed 64 bits."""
     return F.sum(value.cast(WIDE_INTEGER))

@@ -117,4 +117,5 @@ def score_pairs(spark: SparkSession, model: str, pairs: str, output: str, pairs_
 def add_new_users(ratings: DataFrame, store: Store) -> DataFrame:
     """Give the saved factor model a vector for each user of ``ratings`` that it lacks, and return those."""
     with store.commit("new users") as commit:
-        return commit.append(USER_VECTORS, load_factor_model(store).fold_in(ratings))
+        commit.append(USER_VECTORS, load_factor_model(store).fold_in(ratings))
+    return commit.written(USER_VECTORS)

@@ -40,20 +40,22 @@ APPLIED_EVENTS = Table("applied_events", "event_id bigint")
 SETTINGS = Table("settings", "threshold int")
 
 
-def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOUR_SUPPORT) -> DataFrame:
-    """Store the matrix of ``ratings`` in place of any earlier one, and return its rows with ``item_i <= item_j``."""
+def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOUR_SUPPORT) -> None:
+    """Store the pairs ``item_i <= item_j`` of ``ratings`` as ``SIMILARITY``, in place of any earlier matrix."""
     with store.commit("build") as commit:
-        cells = commit.replace(CELLS, rating_cells(ratings))
-        users, items, *_ = concurrently(
+        commit.replace(CELLS, rating_cells(ratings))
+        kept = cells = commit.written(CELLS)
+        one_row = store.spark.range(1, numPartitions=1)
+        concurrently(
             store.spark,
             lambda: commit.replace(USER_SUPPORT, _support(cells, USER)),
             lambda: commit.replace(ITEM_SUPPORT, _support(cells, ITEM)),
-            lambda: commit.replace(APPLIED_EVENTS, store.spark.range(0).toDF("event_id")),
-            lambda: commit.replace(SETTINGS, store.spark.range(1).select(F.lit(threshold).alias("threshold"))),
+            lambda: commit.replace(APPLIED_EVENTS, one_row.limit(0).toDF("event_id")),
+            lambda: commit.replace(SETTINGS, one_row.select(F.lit(threshold).alias("threshold"))),
         )
-        enough = F.col("n") > threshold
-        kept = lookup(lookup(cells, users.where(enough), USER, "left_semi"), items.where(enough), ITEM, "left_semi")
-        return commit.replace(SIMILARITY, co_rating_pairs(materialize(kept)).withColumn("weight", pearson_weight()))
+        for table in (USER_SUPPORT, ITEM_SUPPORT):
+            kept = lookup(kept, commit.written(table).where(F.col("n") > threshold), table.key, "left_semi")
+        commit.replace(SIMILARITY, co_rating_pairs(materialize(kept)).withColumn("weight", pearson_weight()))
 
 
 def refresh_similarity(events: DataFrame, store: Store) -> DataFrame:

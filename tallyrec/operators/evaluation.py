@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, PAIR, RATING, USER
+from tallyrec.functions.numeric import round_to
 from tallyrec.operators.cold_start import WARM
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.relational import lookup
@@ -139,7 +140,7 @@ def ranking_quality(scored: DataFrame, k: int = 5) -> DataFrame:
         scored.groupBy(USER)
         .agg(F.count("*").alias("n_targets"))
         .where(F.col("n_targets") >= 2)
-        .join(discounted_gain(F.round("prediction", 9), "achieved"), USER)
+        .join(discounted_gain(round_to(F.col("prediction"), 9), "achieved"), USER)
         .join(discounted_gain(F.col(RATING), "ideal"), USER)
         .select(USER, "n_targets", F.try_divide("achieved", "ideal").alias("ndcg"))
     )

@@ -118,13 +118,13 @@ class ItemModel:
 
         A negative weight then flips a deviation instead of dragging the prediction to the lowest rating.
         """
-        warm = warm_rows(rows, self.known)
         means = materialize(self.cells.groupBy(ITEM).agg((F.sum("total") / F.sum("n")).alias("kept_mean")))
+        warm = lookup(lookup(rows, self.known.users, USER, "left_semi"), means, ITEM)
         deviation = F.col("total") - F.col("n") * F.col("kept_mean")
         deviations = lookup(self.cells, means, ITEM).withColumn("total", deviation)
         others = self.neighbours(rows, materialize(deviations)).where(F.col(ITEM) != F.col(NEIGHBOUR))
         shift = safe_ratio(F.col("numerator"), F.col("denominator"), 0.0)
-        joined = lookup(lookup(warm, means, ITEM), weighted_sums(others), PAIR, "left")
+        joined = lookup(warm, weighted_sums(others), PAIR, "left")
         return joined.select(*rows.columns, clamp(F.col("kept_mean") + shift).alias("prediction"))
 
     def explain(self, targets: DataFrame, k: int = 3) -> DataFrame:

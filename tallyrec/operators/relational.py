@@ -15,6 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Spark broadcasts the table while it is small. Beyond that, adaptive execution splits a hot key's rows over
     many tasks, but only if the join shares its partitioning with no grouping before or after it. A null-safe
     join partitions by derived keys and so never does, which is why even keys without nulls are joined here.
+    Two lookups in a row on the same keys do share theirs, so fold those into one.
     """
     renamed = {key: f"table_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, USER
 from tallyrec.execution import materialize
-from tallyrec.functions.numeric import clamp, clean_difference, safe_ratio
+from tallyrec.functions.numeric import clamp, clean_difference, round_to, safe_ratio
 from tallyrec.operators.co_rating import co_rating_sums
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import rating_cells
@@ -62,7 +62,12 @@ def pearson_weight() -> Column:
 
 def rounded_weight() -> Column:
     """``weight`` to ``WEIGHT_PLACES`` places."""
-    return F.round("weight", WEIGHT_PLACES)
+    return round_to(F.col("weight"), WEIGHT_PLACES)
+
+
+def _positive_weights(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``rounded_weight`` is positive, with that as their ``weight``."""
+    return pairs.where(F.col("weight") >= 0.5 / 10**WEIGHT_PLACES).withColumn("weight", rounded_weight())
 
 
 def co_rating_pairs(cells: DataFrame, min_users: int = 1, diagonal: bool = True) -> DataFrame:
@@ -145,9 +150,7 @@ def item_weights(cells: DataFrame) -> DataFrame:
 
 def similar_items(weights: DataFrame, min_pairings: int) -> DataFrame:
     """The ``item_weights`` between different items that are well supported and, once rounded, positive."""
-    supported = weights.where((F.col(ITEM) != F.col(NEIGHBOUR)) & (F.col("pairings") >= min_pairings))
-    stays_positive = F.col("weight") >= 0.5 * 10**-WEIGHT_PLACES
-    return supported.where(stays_positive).withColumn("weight", rounded_weight())
+    return _positive_weights(weights.where((F.col(ITEM) != F.col(NEIGHBOUR)) & (F.col("pairings") >= min_pairings)))
 
 
 def top_item_neighbours(weights: DataFrame, k: int = 10, min_pairings: int = 5) -> DataFrame:
@@ -177,7 +180,7 @@ def user_peers(cells: DataFrame, min_items: int = 5) -> DataFrame:
     weighted = sums.select(
         F.col("first").alias(USER), F.col("second").alias(NEIGHBOUR), pearson_weight().alias("weight"), "n_shared"
     )
-    return both_ways(weighted.withColumn("weight", rounded_weight()).where(F.col("weight") > 0), (USER, NEIGHBOUR))
+    return both_ways(_positive_weights(weighted), (USER, NEIGHBOUR))
 
 
 def top_user_neighbours(peers: DataFrame, k: int = 10) -> DataFrame:

@@ -71,7 +71,9 @@ def with_yearly_pay(survey: DataFrame, legacy_int32: bool = False) -> DataFrame:
 
 def paid_answers(survey: DataFrame) -> DataFrame:
     """The answers that have a ``yearly_pay``, zero and negative ones included."""
-    return with_yearly_pay(survey).where(F.col(PAY).isNotNull())
+    # Spark cannot push the filter below the generator, where it would parse each salary a second time.
+    cleaned = with_yearly_pay(drop_sentinels(survey, "salary")).withColumn(PAY, F.explode(F.array(PAY)))
+    return cleaned.where(F.col(PAY).isNotNull())
 
 
 def pay_summary(column: str = PAY) -> list[Column]:

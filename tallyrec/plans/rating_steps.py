@@ -105,7 +105,7 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``encode_ids`` with their text ids restored."""
     items = id_dictionary(spark, data_dir)
-    encoded = dictionary.encode_ids(inputs.test(spark, data_dir), items, ITEM, "item_idx")
+    encoded = materialize(dictionary.encode_ids(inputs.test(spark, data_dir), items, ITEM, "item_idx"))
     return dictionary.decode_ids(encoded, items, ITEM, "item_idx")
 
 

@@ -109,33 +109,44 @@ class Store:
         schema = StructType.fromDDL(table.schema)
         if not versions:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        if not table.key or len(versions) == 1:
+            rows = self._scan(table, versions, wanted)
+        elif wanted is not None:
+            rows = _newest(table, self._scan(table, versions, wanted))
+        else:
+            # The first version is the bulk of the table; it is filtered by the changes rather than regrouped.
+            changes = self._scan(table, versions[1:])
+            untouched = lookup(self._scan(table, versions[:1]), changes.select(*table.key), table.key, "left_anti")
+            rows = untouched.drop(_VERSION).unionByName(_newest(table, changes))
+        return rows.where(~F.col(_DELETED)).select(*schema.names)
+
+    def _scan(self, table: Table, versions: list[str], wanted: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, {_DELETED} boolean, {_VERSION} string")
         reader = reader.option("basePath", filesystem.join(self.path, table.name))
         rows = reader.parquet(*(self._folder(table.name, version) for version in versions))
-        if wanted is not None:
-            rows = lookup(rows, wanted, wanted.columns, "left_semi")
-        if table.key and len(versions) > 1:
-            values = F.struct(*(name for name in schema.names if name not in table.key), _DELETED)
-            newest = rows.groupBy(*table.key).agg(F.max_by(values, _VERSION).alias("newest"))
-            rows = newest.select(*table.key, "newest.*")
-        return rows.where(~F.col(_DELETED)).select(*schema.names)
+        return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    values = F.struct(*(name for name in table.columns if name not in table.key), _DELETED)
+    return rows.groupBy(*table.key).agg(F.max_by(values, _VERSION).alias("newest")).select(*table.key, "newest.*")
 
 
 class Commit:
-    """The writes of one commit, at most one per table. Each returns the rows that it wrote."""
+    """The writes of one commit, at most one per table."""
 
     def __init__(self, store: Store, version: str) -> None:
         self.store = store
         self.version = version
         self.replaces: dict[str, bool] = {}
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        return self._write(table, rows.withColumn(_DELETED, F.lit(False)), replace=False)
+        self._write(table, rows.withColumn(_DELETED, F.lit(False)), replace=False)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole of the table."""
-        return self._write(table, rows.withColumn(_DELETED, F.lit(False)), replace=True)
+        self._write(table, rows.withColumn(_DELETED, F.lit(False)), replace=True)
 
     def upsert(self, table: Table, changes: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or update one row per key; changes for which ``delete_when`` holds delete their key."""
@@ -146,17 +157,20 @@ class Commit:
         untouched = lookup(self.store.read(table), changes, table.key, "left_anti")
         self.replace(table, untouched.unionByName(changes.where(~F.col(_DELETED)).select(*table.columns)))
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this commit has appended to ``table`` or replaced it with."""
+        return self.store._current(table, [self.version])
+
     def discard(self) -> None:
         """Remove the folders that this unpublished commit made."""
         for table_name in self.replaces:
             hadoop, location = filesystem.resolve(self.store.spark, self.store._folder(table_name, self.version))
             hadoop.delete(location, True)
 
-    def _write(self, table: Table, rows: DataFrame, replace: bool) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, replace: bool) -> None:
         self.replaces[table.name] = replace
         typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
         rows = rows.select(*typed, _DELETED)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self.store._folder(table.name, self.version))
-        return self.store._current(table, [self.version])
