@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrec import filesystem
 from tallyrec.jobs import loading, models, prediction, rating_table, similarity_table, survey
 from tallyrec.operators.factorization import AlsSettings
 from tallyrec.operators.neighbourhood import ItemModel
@@ -15,7 +16,6 @@ from tallyrec.operators.ratings import FACTOR_SUPPORT, NEIGHBOUR_SUPPORT, Rating
 from tallyrec.plans import evaluation, factors, ingest, neighbourhood, rating_steps, ratings, survey_steps
 from tallyrec.plans import survey as survey_plans
 from tallyrec.session import build_session
-from tallyrec.sources import filesystem
 from tallyrec.sources.lines import read_lines
 from tallyrec.sources.sinks import write_table
 from tallyrec.sources.store import Store

@@ -22,11 +22,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrec.sources import filesystem
+from tallyrec import filesystem
 
 MAX_TASKS = 200_000
+MAX_CONCURRENT_ACTIONS = 8
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _application_lock = threading.Lock()
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope_folder", default=None)
@@ -50,15 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def _application_folder(spark: SparkSession) -> str:
     """A folder of this application's own, made on first use and removed when the application exits."""
-    application = spark.sparkContext.applicationId
     with _application_lock:
-        if application not in _application_folders:
-            folder = filesystem.join(checkpoint_root(spark), f"tallyrec-{uuid.uuid4().hex}")
+        root = checkpoint_root(spark)
+        key = spark.sparkContext.applicationId, root
+        if key not in _application_folders:
+            folder = filesystem.join(root, f"tallyrec-{uuid.uuid4().hex}")
             hadoop, location = filesystem.resolve(spark, folder)
             hadoop.mkdirs(location)
             hadoop.deleteOnExit(location)
-            _application_folders[application] = folder
-        return _application_folders[application]
+            _application_folders[key] = folder
+        return _application_folders[key]
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -107,7 +109,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

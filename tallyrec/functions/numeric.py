@@ -15,7 +15,7 @@ MAX_STARS = 5.0
 WIDE_INTEGER = "decimal(38,0)"
 
 # A difference this small, relative to its operands, is floating-point noise.
-_NOISE = 1e-13
+_NOISE = 1e-11
 
 
 def is_finite(value: Column) -> Column:
@@ -46,7 +46,7 @@ def clean_difference(left: Column, right: Column) -> Column:
 def round_to(value: Column, places: int) -> Column:
     """A double to ``places`` places, halves away from zero.
 
-    Spark's own ``round`` takes a double through its decimal text, which is too slow for a value per item pair.
+    Spark's own rounding takes a double through its decimal text, which is too slow for a value per item pair.
     """
     scaled = F.abs(value) * float(10**places)
     return F.when(scaled < 2**52, F.floor(scaled + 0.5) * F.signum(value) / 10**places + 0.0).otherwise(value)

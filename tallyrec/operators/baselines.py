@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, RATING, RATING_COLUMNS, USER
-from tallyrec.execution import materialize, materialize_all, release
+from tallyrec.execution import materialize, materialize_all
 from tallyrec.functions.numeric import clamp, or_zero
 from tallyrec.operators.evaluation import error_report, rmse
+from tallyrec.operators.least_squares import alternate
 from tallyrec.operators.ratings import RatingMeans, attach_means, by_kind, global_mean, mean_by, rating_cells
 from tallyrec.operators.relational import lookup, union_rows
 
@@ -42,15 +45,10 @@ def bias_baseline(train: DataFrame, test: DataFrame, sweeps: int = 10, damping:
     def refit(key: str, other: str, other_offsets: DataFrame) -> DataFrame:
         unexplained = F.col("total") - F.col("n") * (mean + or_zero("offset"))
         offset = F.sum(unexplained) / (F.sum("n") + damping)
-        return materialize(lookup(cells, other_offsets, other, "left").groupBy(key).agg(offset.alias("offset")))
-
-    users, items = (cells.select(key, F.lit(0.0).alias("offset")).where(F.lit(False)) for key in (USER, ITEM))
-    for _ in range(sweeps):
-        earlier = users, items
-        items = refit(ITEM, USER, users)
-        users = refit(USER, ITEM, items)
-        release(*earlier)
+        return lookup(cells, other_offsets, other, "left").groupBy(key).agg(offset.alias("offset"))
 
+    no_offsets = cells.select(USER, F.lit(0.0).alias("offset")).limit(0)
+    users, items = alternate(no_offsets, partial(refit, ITEM, USER), partial(refit, USER, ITEM), sweeps)
     with_offsets = lookup(test, users.toDF(USER, "user_offset"), USER, "left")
     with_offsets = lookup(with_offsets, items.toDF(ITEM, "item_offset"), ITEM, "left")
     prediction = clamp(mean + or_zero("user_offset") + or_zero("item_offset"))

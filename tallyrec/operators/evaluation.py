@@ -144,3 +144,26 @@ def ranking_quality(scored: DataFrame, k: int = 5) -> DataFrame:
         .join(discounted_gain(F.col(RATING), "ideal"), USER)
         .select(USER, "n_targets", F.try_divide("achieved", "ideal").alias("ndcg"))
     )
+
+
+def list_quality(lists: DataFrame, test: DataFrame, liked_from: float = 4.0) -> DataFrame:
+    """One row on how well recommendation ``lists`` foresee the test items that their users rated highly.
+
+    Over the ``n_users`` with both a list and such an item: the mean ``precision`` and ``recall``, and the share
+    with at least one hit. ``n_items`` counts the items on any list, which shows a recommender that plays safe.
+    """
+    liked = test.where(F.col(RATING) >= liked_from).select(*PAIR, F.lit(True).alias("liked")).distinct()
+    pairs = lists.select(*PAIR, F.lit(True).alias("offered")).join(liked, PAIR, "full")
+    users = pairs.groupBy(USER).agg(
+        F.count("offered").alias("offered"),
+        F.count("liked").alias("liked"),
+        F.count_if(F.col("offered") & F.col("liked")).alias("hits"),
+    )
+    hits = F.col("hits")
+    quality = users.where((F.col("offered") > 0) & (F.col("liked") > 0)).agg(
+        F.count("*").alias("n_users"),
+        F.avg(hits / F.col("offered")).alias("precision"),
+        F.avg(hits / F.col("liked")).alias("recall"),
+        F.avg((hits > 0).cast("int")).alias("hit_rate"),
+    )
+    return quality.withColumn("n_items", lists.agg(F.count_distinct(ITEM)).scalar())

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, USER
-from tallyrec.execution import concurrently, materialize, materialize_all, release, task_count
-from tallyrec.functions.numeric import hash_fraction
+from tallyrec.execution import concurrently, materialize, materialize_all, task_count
+from tallyrec.functions.numeric import clamp, hash_fraction
 from tallyrec.functions.vectors import dot, unit_vector
 from tallyrec.operators.cold_start import cold_start_fallback, warm_rows
 from tallyrec.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from tallyrec.operators.evaluation import rmse
-from tallyrec.operators.least_squares import ridge_by
+from tallyrec.operators.least_squares import alternate, ridge_by
 from tallyrec.operators.ratings import FACTOR_SUPPORT, RatingMeans, hold_out, prune_by_support, rating_cells
 from tallyrec.operators.relational import lookup, seen_rows, union_rows, unseen_rows
 from tallyrec.operators.vector_search import top_inner_products
@@ -74,7 +74,7 @@ class FactorModel:
         """Each item's ``n`` nearest other items by the ``cosine`` of their vectors."""
         directions = materialize(self.items.select(ITEM, unit_vector(F.col("features")).alias("direction")))
         nearest = top_inner_products(directions, directions, directions.select(ITEM, ITEM), n)
-        return nearest.toDF(ITEM, "place", NEIGHBOUR, "cosine")
+        return nearest.withColumn("score", clamp(F.col("score"), -1.0, 1.0)).toDF(ITEM, "place", NEIGHBOUR, "cosine")
 
 
 def _best_vectors(cells: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -137,14 +137,11 @@ class AlsTrainer:
             draws = (hash_fraction(F.lit(settings.seed), F.lit(axis), key) for axis in range(settings.rank))
             return support.select(key, "n", F.array(*draws).alias("features"))
 
-        users, items = random_vectors(self.means.users, USER), random_vectors(self.means.items, ITEM)
-        cells = materialize(rating_cells(self.ratings))
-        for _ in range(settings.iterations if self._ids else 0):
-            earlier = users, items
-            items = materialize(_best_vectors(cells, ITEM, users, settings))
-            users = materialize(_best_vectors(cells, USER, items, settings))
-            release(*earlier)
-        return users, items
+        users = random_vectors(self.means.users, USER)
+        if not self._ids:
+            return users, random_vectors(self.means.items, ITEM)
+        refit = partial(_best_vectors, materialize(rating_cells(self.ratings)), settings=settings)
+        return alternate(users, partial(refit, ITEM), partial(refit, USER), settings.iterations)
 
 
 def als_fit(

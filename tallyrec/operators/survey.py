@@ -22,7 +22,7 @@ from tallyrec.functions.salary import (
     pay_period,
 )
 from tallyrec.functions.text import SENTINELS, blank_to_null, default_label, is_stated, strip_commas
-from tallyrec.operators.relational import count_by
+from tallyrec.operators.relational import count_by, lookup
 
 TOTAL_LABEL = "Total"
 
@@ -130,3 +130,16 @@ def salary_audit(survey: DataFrame) -> DataFrame:
             F.count_if(pay.isNotNull() & odd_period).alias("n_odd_period"),
         )
     )
+
+
+def repeated_forms(survey: DataFrame) -> DataFrame:
+    """The respondents with several rows: how many, in how many versions, and how many the respondent count takes."""
+    # A digest stands in for the answers, so that long remarks are not shuffled.
+    version = F.sha2(F.to_json(F.struct(*survey.columns)), 256)
+    counted = is_stated(blank_to_null(F.col("salary")))
+    repeated = count_by(survey, "respondent").where(F.col("n") > 1)
+    return (
+        lookup(survey.select("respondent", version.alias("version"), counted.alias("counted")), repeated, "respondent")
+        .groupBy("respondent", F.col("n").alias("n_rows"))
+        .agg(F.count_distinct("version").alias("n_versions"), F.count_if("counted").alias("n_counted"))
+    )

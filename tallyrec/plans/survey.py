@@ -26,6 +26,11 @@ def salary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.salary_audit(inputs.answers(spark, data_dir))
 
 
+def survey_repeated_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that came more than once, which the reports count each time, and whether their answers differ."""
+    return survey.repeated_forms(inputs.answers(spark, data_dir))
+
+
 def survey_range_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answers in eight balanced country ranges, and count each country where it was written."""
     written = build_country_ranges(inputs.answers(spark, data_dir), scratch_folder(spark))

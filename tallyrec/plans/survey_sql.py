@@ -23,6 +23,11 @@ SELECT country, count(*) AS n_rows,
        count(pay) FILTER (salary_type NOT IN ('Yearly', 'Monthly', 'Weekly', 'NA')) AS n_odd_period
 FROM outcomes GROUP BY country"""
 
+SURVEY_REPEATED_FORMS = """
+SELECT respondent, count(*) AS n_rows, count(DISTINCT form) AS n_versions,
+       count(*) FILTER (salary NOT IN ('', 'NA', '0')) AS n_counted
+FROM survey_responses form GROUP BY respondent HAVING n_rows > 1"""
+
 SURVEY_RANGE_LAYOUT = f"""{SURVEY}
 SELECT country, n, ((rows_through * 2 - n) * 8 // (total * 2))::INTEGER AS range_id FROM country_rows"""
 

@@ -1,40 +1,46 @@
 """Job outputs.
 
-Each output is a named subfolder of the job's output folder. A rerun writes that subfolder anew and leaves
-everything else in the output folder alone.
+Each output is a named subfolder of the job's output folder, which a rerun writes anew. The first write claims
+the name with a marker. A subfolder that exists without one is someone else's, and is never overwritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrec import filesystem
 from tallyrec.columns import PAIR
 from tallyrec.operators.ordering import sort_by_key
-from tallyrec.sources import filesystem
 
 REPORT = "report"
 PREDICTIONS = "predictions"
 
 
-def _output_path(output: str, name: str) -> str:
+def _claim(spark: SparkSession, output: str, name: str) -> str:
+    """The path of an output, once it is known to hold nothing but an earlier version of that output."""
     if not name.isidentifier():
         raise ValueError(f"An output needs a plain name, not {name!r}.")
-    return filesystem.join(output, name)
+    path, marker = filesystem.join(output, name), filesystem.join(output, "_outputs", name)
+    if not filesystem.exists(spark, marker):
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it is not overwritten.")
+        filesystem.create_text(spark, marker, "")
+    return path
 
 
 def write_table(frame: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as the Parquet table ``output/name`` and return the written table."""
-    path = _output_path(output, name)
+    path = _claim(frame.sparkSession, output, name)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _write_lines(ordered: DataFrame, output: str, name: str, separator: str) -> str:
-    path = _output_path(output, name)
+    path = _claim(ordered.sparkSession, output, name)
     fields = (F.coalesce(F.col(column).cast("string"), F.lit("null")) for column in ordered.columns)
     ordered.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
     return path

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrec import filesystem
 from tallyrec.operators.relational import lookup
-from tallyrec.sources import filesystem
 
 # A keyed table is rewritten whole after this many upserts, which bounds the folders that a read merges.
 COMPACT_AFTER = 32

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrec.sources import filesystem
+from tallyrec import filesystem
 
 SURVEY_SCHEMA = (
     "respondent bigint, country string, salary string, salary_type string, currency string, "

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrec import filesystem
 from tallyrec.execution import materialize, scratch_scope
-from tallyrec.sources import filesystem
 from tallyrec.sources.store import Commit, Store
 from tallyrec.sources.tables import EVENTS_SCHEMA, SURVEY_SCHEMA
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrec import filesystem
 from tallyrec.columns import RATING, RATING_COLUMNS
 from tallyrec.execution import materialize, scratch_scope
 from tallyrec.jobs.models import load_factor_predictor, load_item_model, save_factor_predictor
@@ -15,7 +16,6 @@ from tallyrec.operators import events as feed
 from tallyrec.operators.baselines import predict_means
 from tallyrec.operators.factorization import AlsSettings, FactorPredictor
 from tallyrec.operators.ratings import FACTOR_SUPPORT, RatingMeans
-from tallyrec.sources import filesystem
 from tallyrec.sources.store import Commit, Store, Table
 from tallyrec.sources.tables import RATINGS_SCHEMA
 from tallyrec.streaming.runner import commit_batches
@@ -96,6 +96,7 @@ class RefreshingFactorScorer:
         self.growth = growth
         self.threshold = threshold
         self.settings = settings
+        self._train_rows = train.count()
         self._trainer = ThreadPoolExecutor(max_workers=1)
         self._training: Future | None = None
 
@@ -121,10 +122,10 @@ class RefreshingFactorScorer:
             self._training = self._trainer.submit(self._retrain_if_due)
 
     def _retrain_if_due(self) -> None:
-        ratings = self.train.unionByName(self.store.read(FACTOR_PREDICTIONS).select(*RATING_COLUMNS))
-        count, earlier = ratings.count(), self.models.labels()
+        arrived = self.store.read(FACTOR_PREDICTIONS).select(*RATING_COLUMNS)
+        count, earlier = self._train_rows + arrived.count(), self.models.labels()
         if earlier and count <= int(earlier[-1]) * (1 + self.growth):
             return
         with scratch_scope(self.store.spark):
-            predictor = FactorPredictor.fit(ratings, self.threshold, self.settings)
+            predictor = FactorPredictor.fit(self.train.unionByName(arrived), self.threshold, self.settings)
             save_factor_predictor(predictor, self.models, label=str(count))

@@ -164,6 +164,12 @@ def test_models_are_compared_on_the_same_rows(spark, data_dir):
     assert comparison["als_rmse"] < comparison["item_rmse"] and 0 < comparison["n_als_closer"] <= comparison["n"]
 
 
+def test_recommenders_are_compared_on_the_same_users(spark, data_dir):
+    rows = evaluation_plans.recommender_comparison(spark, data_dir).collect()
+    assert {row["recommender"] for row in rows} == {"item_weights", "factors", "item_means"}
+    assert all(row["n_users"] == rows[0]["n_users"] > 0 and 0 <= row["recall"] <= row["hit_rate"] for row in rows)
+
+
 def test_tuning_marks_the_lowest_held_out_error(spark, larger_data_dir):
     trials = sorted(factors.als_tuning(spark, larger_data_dir).collect(), key=lambda trial: trial["rmse"])
     assert {trial[:2] for trial in trials} == {(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)}

@@ -95,6 +95,11 @@ def test_clamp_and_ratio_keep_or_replace_nulls(spark):
     assert_maps(spark, "x double, y double", lambda x, y: numeric.safe_ratio(x, y, 7.0), ratios)
 
 
+def test_round_to_takes_halves_away_from_zero_and_leaves_huge_values(spark):
+    cases = [(0.125, 0.13), (-0.125, -0.13), (-0.001, 0.0), (1e300, 1e300), (math.inf, math.inf), (None, None)]
+    assert_maps(spark, "x double", lambda x: numeric.round_to(x, 2), cases)
+
+
 def test_is_finite(spark):
     cases = [(0.0, True), (math.nan, False), (math.inf, False), (-math.inf, False), (None, None)]
     assert_maps(spark, "x double", numeric.is_finite, cases)

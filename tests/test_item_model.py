@@ -121,3 +121,10 @@ def test_coverage_notices_a_doubled_row_that_hides_a_lost_one(spark):
     test = ratings(spark, [("u", "a", 1.0), ("u", "b", 1.0)])
     with pytest.raises(ValueError, match="2 user-item pairs"):
         evaluation.require_coverage(test, frame(spark, [("u", "a", 1.0, 1.0)] * 2, SCORED))
+
+
+def test_list_quality_counts_users_with_a_list_and_a_liked_item(spark):
+    offered = [("hit", "a"), ("hit", "b"), ("miss", "a"), ("likes nothing", "c")]
+    test = [("hit", "a", 5.0), ("hit", "a", 4.0), ("hit", "b", 3.5), ("miss", "z", 4.0), ("no list", "a", 5.0)]
+    quality = evaluation.list_quality(frame(spark, offered, "user_id string, item_id string"), ratings(spark, test))
+    assert_rows(quality, [(2, 0.25, 0.5, 0.5, 3)])

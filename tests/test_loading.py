@@ -2,8 +2,8 @@
 
 import pytest
 
+from tallyrec import filesystem
 from tallyrec.jobs import loading
-from tallyrec.sources import filesystem
 from tallyrec.sources.csv_files import read_ratings_csv
 from tallyrec.sources.lines import read_lines
 from tallyrec.sources.tables import LINES_SCHEMA

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyrec import filesystem
 from tallyrec.jobs.models import save_item_model
 from tallyrec.jobs.rating_table import FAULTY_EVENTS
 from tallyrec.operators.factorization import AlsSettings
 from tallyrec.operators.neighbourhood import ItemModel
 from tallyrec.operators.ratings import RatingMeans
 from tallyrec.session import RECOMMENDED_SETTINGS
-from tallyrec.sources import filesystem
 from tallyrec.sources.store import Store
 from tallyrec.streaming import feed, scoring, survey
 from tallyrec.streaming.runner import arriving_answers, arriving_events

@@ -57,6 +57,13 @@ def test_rerun_replaces_the_report_and_nothing_else(spark, source, tmp_path):
     assert (tmp_path / "survey.csv").exists()
 
 
+def test_a_folder_that_no_job_wrote_is_not_overwritten(spark, tmp_path):
+    source = export(tmp_path / "report" / "survey.csv", ANSWERS)
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        survey.report_respondent_counts(spark, source, str(tmp_path))
+    assert (tmp_path / "report" / "survey.csv").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/.."])
 def test_an_output_cannot_stand_for_the_output_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="plain name"):
