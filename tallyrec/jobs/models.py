@@ -102,10 +102,10 @@ def train_factor_model(
 
 
 def score_pairs(spark: SparkSession, model: str, pairs: str, output: str, pairs_format: str = "csv") -> DataFrame:
-    """Score each distinct user-item pair at the path ``pairs`` with the factor model saved at ``model``.
+    """Score a list of user-item pairs with a saved factor model.
 
-    A ratings table may serve as the list, and then its usable rows count. Writes and returns ``output/scores``,
-    in which pairs that are not ``is_warm`` have no prediction.
+    ``model`` and ``pairs`` are paths. A ratings table may serve as the list, and then its usable rows count.
+    Writes and returns ``output/scores``: each distinct pair once, with a prediction if it ``is_warm``.
     """
     listed = read_pairs_csv(spark, pairs) if pairs_format == "csv" else spark.read.load(pairs, format=pairs_format)
     wanted = listed.where(is_usable() if RATING in listed.columns else has_ids()).select(*PAIR).distinct()

@@ -5,9 +5,9 @@ to themselves would put the square of the largest group into one task. ``co_rati
 
 * A large group is cut into slices, and each two slices form a tile of bounded size that any task can take.
   The task adds a tile's products straight into partial sums, so only sums are shuffled or stored.
-* If only pairs with ``min_shared`` common groups matter, each of them also shows up outside the
-  ``min_shared - 1`` largest groups. Such dominant groups are not multiplied out at all; their terms are
-  looked up afterwards for the pairs that the other groups found.
+* If only pairs with ``min_shared`` common groups matter, the few groups that dwarf the rest are not multiplied
+  out. Their terms are looked up for the pairs that the other groups find. Those can only miss a pair whose
+  members are both in ``min_shared`` dominant groups, so only such members, if there are any, are tiled for it.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
 from tallyrec.execution import materialize, materialize_all, task_count
 from tallyrec.functions.numeric import or_zero
-from tallyrec.operators.relational import lookup
+from tallyrec.operators.relational import lookup, seen_rows
 
-SLICE_SIZE = 512
+SLICE_SIZE = 1024
 PRODUCTS_PER_TASK = 8_000_000
 
 # A group is dominant if it needs slicing and has this share of the products of all ordinary groups.
 DOMINANT_SHARE = 0.1
+MAX_DOMINANT_GROUPS = 8
 
 Terms = Callable[[Column, Column], Mapping[str, Column]]
 PairFilter = Callable[[Column, Column], Column]
@@ -54,26 +55,36 @@ def co_rating_sums(
     def all_terms(left: Column, right: Column) -> dict[str, Column]:
         return {"n_shared": F.lit(1), **(terms(left, right) if terms else {})}
 
-    products, large = _group_sizes(cells, group, slice_size)
-    dominant = _dominant_groups(large, products, min_shared - 1)
-    packed = cells.select(group, F.struct(member, *cells.drop(group, member).columns).alias("cell"))
-    placed = _place_in_tiles(packed.where(~F.col(group).isin(*dominant)), large, group, member, slice_size)
+    packed = cells.select(group, member, F.struct(member, *cells.drop(group, member).columns).alias("cell"))
+    products, large = _group_sizes(packed, group, slice_size)
+    dominant = _dominant_groups(large, products) if large is not None and min_shared > 1 else []
+    is_ordinary = ~F.col(group).isin(dominant)
+    if dominant:
+        held = _dominant_cells(packed, group, member, dominant)
+        in_enough = held.where(F.size(F.array_compact("cells")) >= min_shared)
+        packed = packed.where(is_ordinary).union(seen_rows(packed.where(~is_ordinary), in_enough, member))
+        products, large = _group_sizes(packed, group, slice_size)
 
     tile = [group, "low", "high"]
-    tasks = task_count(cells.sparkSession, products - sum(dominant.values()), PRODUCTS_PER_TASK)
-    tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    placed = _place_in_tiles(packed, large, group, member, slice_size)
+    spread = placed.repartition(task_count(cells.sparkSession, products, PRODUCTS_PER_TASK), *tile)
+    tiles = spread.groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     left, right = F.col("left"), F.col("right")
     sums = (
         _tile_products(tiles, diagonal)
         .where(keep(left, right) if keep else F.lit(True))
         .groupBy(left[member].alias("first"), right[member].alias("second"))
-        .agg(*(F.sum(term).alias(name) for name, term in all_terms(left, right).items()))
+        .agg(*(F.sum(_only_if(is_ordinary, term)).alias(name) for name, term in all_terms(left, right).items()))
     )
     if dominant:
-        sums = _add_dominant_terms(sums, packed, group, member, list(dominant), all_terms, keep)
+        sums = _add_dominant_terms(sums, held, len(dominant), all_terms, keep)
     return sums.where(F.col("n_shared") >= min_shared)
 
 
+def _only_if(condition: Column, term: Column) -> Column:
+    return F.when(condition, term).otherwise(0)
+
+
 def _group_sizes(cells: DataFrame, group: str, slice_size: int) -> tuple[float, DataFrame | None]:
     """The number of products in all groups, and the ``size`` of those that need slicing, if there are any."""
     sizes = cells.groupBy(group).agg(F.count("*").alias("size"))
@@ -81,13 +92,17 @@ def _group_sizes(cells: DataFrame, group: str, slice_size: int) -> tuple[float,
     return products, materialize(sizes.where(F.col("size") > slice_size)) if largest > slice_size else None
 
 
-def _dominant_groups(large: DataFrame | None, products: float, at_most: int) -> dict:
-    """Up to ``at_most`` groups that are worth setting aside, each with its number of products."""
-    if large is None or at_most == 0:
-        return {}
-    largest = {key: size**2 / 2 for key, size in large.orderBy(F.desc("size")).take(at_most)}
+def _dominant_groups(large: DataFrame, products: float) -> list:
+    """The largest groups, as far as they are worth setting aside."""
+    largest = {key: size**2 / 2 for key, size in large.orderBy(F.desc("size")).take(MAX_DOMINANT_GROUPS)}
     ordinary = products - sum(largest.values())
-    return {key: own for key, own in largest.items() if own > DOMINANT_SHARE * ordinary}
+    return [key for key, own in largest.items() if own > DOMINANT_SHARE * ordinary]
+
+
+def _dominant_cells(packed: DataFrame, group: str, member: str, dominant: Sequence) -> DataFrame:
+    """Each member of a dominant group with its ``cells``: one per such group, null where it has none."""
+    cell_in = (F.first(F.when(F.col(group) == key, F.col("cell")), ignorenulls=True) for key in dominant)
+    return materialize(packed.where(F.col(group).isin(dominant)).groupBy(member).agg(F.array(*cell_in).alias("cells")))
 
 
 def _place_in_tiles(packed: DataFrame, large: DataFrame | None, group: str, member: str, slice_size: int) -> DataFrame:
@@ -95,7 +110,7 @@ def _place_in_tiles(packed: DataFrame, large: DataFrame | None, group: str, memb
     sized = packed.withColumn("size", F.lit(1)) if large is None else packed.join(large, group, "left")
     slices = F.ceil(F.coalesce("size", F.lit(1)) / slice_size).cast("int")
     return (
-        sized.withColumn("slice", F.pmod(F.xxhash64(F.col("cell")[member]), slices).cast("int"))
+        sized.withColumn("slice", F.pmod(F.xxhash64(member), slices).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(
             group,
@@ -110,32 +125,23 @@ def _tile_products(tiles: DataFrame, diagonal: bool) -> DataFrame:
     """The ``left`` and ``right`` cells of each product. A tile of two slices only multiplies across them."""
     later_cells = F.slice("cells", F.col("position") + (1 if diagonal else 2), F.size("cells"))
     return (
-        tiles.select("low", "high", "cells", F.posexplode("cells").alias("position", "left"))
-        .select("low", "high", "left", F.explode(later_cells).alias("right"))
+        tiles.select("*", F.posexplode("cells").alias("position", "left"))
+        .withColumn("right", F.explode(later_cells))
         .where((F.col("low") == F.col("high")) | (F.col("left.slice") != F.col("right.slice")))
     )
 
 
 def _add_dominant_terms(
-    sums: DataFrame,
-    packed: DataFrame,
-    group: str,
-    member: str,
-    dominant: Sequence,
-    terms: Terms,
-    keep: PairFilter | None,
+    sums: DataFrame, held: DataFrame, groups: int, terms: Terms, keep: PairFilter | None
 ) -> DataFrame:
     """Add to each pair's sums the terms of the dominant groups that hold both of its members."""
-    cell_in = (F.first(F.when(F.col(group) == key, F.col("cell")), ignorenulls=True) for key in dominant)
-    held = packed.where(F.col(group).isin(dominant)).groupBy(F.col("cell")[member].alias(member))
-    held = materialize(held.agg(F.array(*cell_in).alias("cells")))
     joined = lookup(sums, held.toDF("first", "lefts"), "first", "left")
     joined = lookup(joined, held.toDF("second", "rights"), "second", "left")
-    for index in range(len(dominant)):
+    for index in range(groups):
         left, right = F.col("lefts")[index], F.col("rights")[index]
         counts = left.isNotNull() & right.isNotNull() & (keep(left, right) if keep else True)
         joined = joined.withColumns(
-            {name: F.col(name) + or_zero(F.when(counts, term)) for name, term in terms(left, right).items()}
+            {name: F.col(name) + _only_if(counts, term) for name, term in terms(left, right).items()}
         )
     return joined.select(*sums.columns)
 

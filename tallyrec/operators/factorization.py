@@ -105,6 +105,8 @@ class AlsTrainer:
                 partial(id_dictionary, self.means.users, USER),
                 partial(id_dictionary, self.means.items, ITEM),
             )
+            by_user_number = encode_ids(self.ratings, self._user_ids, USER, "user")
+            self._encoded = materialize(encode_ids(by_user_number, self._item_ids, ITEM, "item"))
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Factorise the ratings. Without any, the model knows no id."""
@@ -112,7 +114,6 @@ class AlsTrainer:
         return FactorModel(users, items, settings)
 
     def _fit_in_blocks(self, settings: AlsSettings) -> Sequence[DataFrame]:
-        encoded = encode_ids(encode_ids(self.ratings, self._user_ids, USER, "user"), self._item_ids, ITEM, "item")
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -121,7 +122,7 @@ class AlsTrainer:
             numUserBlocks=self._blocks,
             numItemBlocks=self._blocks,
             ratingCol=RATING,
-        ).fit(encoded)
+        ).fit(self._encoded)
 
         def named(factors: DataFrame, ids: DataFrame, support: DataFrame, key: str) -> DataFrame:
             vectors = decode_ids(factors, ids, key, "id").join(support, key)

@@ -71,7 +71,7 @@ def _item_sums_after(changes: DataFrame, store: Store) -> DataFrame:
     def counted(rows: DataFrame, column: str, sign: int = 1) -> DataFrame:
         return rows.select(ITEM, sign * F.col(column).isNotNull().cast("bigint"), sign * or_zero(column))
 
-    swamped = materialize(changes.where(F.abs("old_rating") > _SWAMPS_A_TOTAL).select(ITEM).distinct())
+    swamped = changes.where(F.abs("old_rating") > _SWAMPS_A_TOTAL).select(ITEM).distinct()
     before = store.read_keys(ITEM_MEANS, changes.select(ITEM).distinct()).select(ITEM, "n", "total")
     unchanged = before.union(counted(changes, "old_rating", -1))
     if not swamped.isEmpty():

@@ -36,11 +36,13 @@ def test_tiles_and_set_aside_groups_give_exact_sums(spark, min_shared, diagonal)
     assert_rows(sums.select(*columns), expected)
 
 
-def test_user_who_rated_everything_is_not_multiplied_out(spark):
-    everything = spark.range(200_000).selectExpr("'hot'", "concat('i', id)", "cast(id % 5 + 1 as double)")
-    cells = rating_cells(ratings(spark, [("u", "i0", 5.0), ("u", "i1", 1.0)]).union(everything)).checkpoint()
-    expected = [("i0", "i0", 1.0, 2), ("i1", "i1", 1.0, 2), ("i0", "i1", -1.0, 2), ("i1", "i0", -1.0, 2)]
-    assert_rows(similarity.item_weights(cells), expected)
+def test_users_who_dwarf_the_rest_are_not_multiplied_out(spark):
+    # Each of the two bots would make five billion products.
+    bots = spark.range(200_000).selectExpr("concat('bot', id % 2)", "concat('i', id)", "cast(id % 5 + 1 as double)")
+    others = [("u", "i0", 5.0), ("u", "i2", 1.0), ("bot0", "i1", 1.0), ("bot0", "i3", 1.0)]
+    weights = similarity.item_weights(rating_cells(ratings(spark, others).union(bots)).checkpoint())
+    upper = [("i0", "i2", -1.0, 2), ("i1", "i3", 1.0, 2), *((f"i{item}", f"i{item}", 1.0, 2) for item in range(4))]
+    assert_rows(weights.where("item_id <= neighbour_id"), upper)
 
 
 def test_ratings_that_doubles_cannot_hold_exactly_still_give_exact_zeros(spark):
