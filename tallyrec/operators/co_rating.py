@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
 from tallyrec.execution import materialize, materialize_all, task_count
 from tallyrec.functions.numeric import or_zero
-from tallyrec.operators.relational import lookup, seen_rows
+from tallyrec.operators.relational import computed_once, lookup, seen_rows
 
 SLICE_SIZE = 1024
 PRODUCTS_PER_TASK = 8_000_000
@@ -143,7 +143,7 @@ def _add_dominant_terms(
         joined = joined.withColumns(
             {name: F.col(name) + _only_if(counts, term) for name, term in terms(left, right).items()}
         )
-    return joined.select(*sums.columns)
+    return computed_once(joined.select(*sums.columns))
 
 
 def neighbour_ratings(

@@ -92,7 +92,7 @@ class AlsTrainer:
     """
 
     def __init__(self, ratings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> None:
-        self.ratings = materialize(ratings)
+        self.ratings = materialize(ratings.hint("rebalance", *PAIR))
         self.means = RatingMeans.of(self.ratings)
         support = self.means.users.select("n").union(self.means.items.select("n"))
         self._ids, hottest, rows = support.agg(F.count("*"), F.max("n"), F.sum("n") / 2).first()

@@ -53,3 +53,12 @@ def union_rows(*frames: DataFrame) -> DataFrame:
 def count_by(frame: DataFrame, *keys: str) -> DataFrame:
     """The number of rows per key, as ``n``."""
     return frame.groupBy(*keys).agg(F.count("*").alias("n"))
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator through which Spark pushes no filter.
+
+    A filter on a costly column is otherwise rewritten to hold a copy of that column's expression for each
+    mention, which repeats the work and can grow the generated code beyond what the JVM compiles.
+    """
+    return frame.select(F.inline(F.array(F.struct(*frame.columns))))

@@ -15,7 +15,7 @@ from tallyrec.functions.numeric import clamp, clean_difference, round_to, safe_r
 from tallyrec.operators.co_rating import co_rating_sums
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import rating_cells
-from tallyrec.operators.relational import count_by, lookup
+from tallyrec.operators.relational import computed_once, count_by, lookup
 from tallyrec.operators.sampling import sample_per_user
 
 # Weights are rounded to this many places before they are ranked, so that float noise cannot break a tie.
@@ -145,7 +145,7 @@ def item_weights(cells: DataFrame) -> DataFrame:
     upper = co_rating_pairs(cells, USERS_FOR_A_WEIGHT).select(
         F.col("item_i").alias(ITEM), F.col("item_j").alias(NEIGHBOUR), pearson_weight().alias("weight"), "pairings"
     )
-    return both_ways(upper.where(F.col("weight") != 0), (ITEM, NEIGHBOUR))
+    return both_ways(computed_once(upper).where(F.col("weight") != 0), (ITEM, NEIGHBOUR))
 
 
 def similar_items(weights: DataFrame, min_pairings: int) -> DataFrame:
@@ -180,7 +180,7 @@ def user_peers(cells: DataFrame, min_items: int = 5) -> DataFrame:
     weighted = sums.select(
         F.col("first").alias(USER), F.col("second").alias(NEIGHBOUR), pearson_weight().alias("weight"), "n_shared"
     )
-    return both_ways(_positive_weights(weighted), (USER, NEIGHBOUR))
+    return both_ways(_positive_weights(computed_once(weighted)), (USER, NEIGHBOUR))
 
 
 def top_user_neighbours(peers: DataFrame, k: int = 10) -> DataFrame:

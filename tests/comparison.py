@@ -40,7 +40,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run ``sql`` in DuckDB, with the tables of ``data_dir`` as views."""
-    connection = duckdb.connect()
+    # The statements are brute force; on too large an input they should fail rather than fill the disk.
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
