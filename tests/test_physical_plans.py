@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyrec.operators.ordering import sort_by_key, top_k
-from tallyrec.operators.relational import count_by, lookup
+from tallyrec.operators.relational import computed_once, count_by, lookup
 from tallyrec.plans import evaluation, neighbourhood, rating_steps, survey, survey_steps
 
 
@@ -38,6 +38,12 @@ def test_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark, confi
     assert "skew=true" in plan_of(result)
 
 
+def test_costly_column_is_not_copied_into_its_filter(spark):
+    rows = computed_once(spark.range(9).select(F.sqrt("id").alias("root"))).where("root > 1 and root < 2")
+    assert plan_of(rows).count("SQRT") == 1
+    assert rows.count() == 2
+
+
 def test_sort_spreads_a_hot_key(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = sort_by_key(spark.range(0, 800, 1, 8).selectExpr("if(id % 10 = 0, id, 0) key"), "key")
