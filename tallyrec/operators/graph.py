@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -62,9 +62,9 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One ``leader`` for each set of nodes that the edges in ``batches`` connect."""
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parent
@@ -73,8 +73,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             parents[root(a)] = root(b)
-    columns = {"node": list(parents), "leader": [root(node) for node in parents]}
-    yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    if parents:
+        columns = {"node": list(parents), "leader": [root(node) for node in parents]}
+        yield pa.record_batch({name: pa.array(values, batch["a"].type) for name, values in columns.items()})
 
 
 def _follow(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -83,13 +84,13 @@ def _follow(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
-    """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
+def component_leaders(edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
+    """Each ``node`` that the two-column ``edges`` link to another, with the one ``leader`` of its component.
 
-    ``nodes`` has one column of distinct text ids and ``edges`` two. The graph is contracted at random
-    (Boegeholz et al., 2020): in each step every node merges into its leader, which removes a constant share of
-    the nodes in expectation, so that even a long chain takes a logarithmic number of steps. Once contraction
-    has left at most ``remainder`` edges, one task joins those up instead of many more steps.
+    The graph is contracted at random (Boegeholz et al., 2020): in each step every node merges into its leader,
+    which removes a constant share of the nodes in expectation, so that even a long chain takes a logarithmic
+    number of steps. Once contraction has left at most ``remainder`` edges, one task joins those up instead of
+    many more steps.
     """
     edges = _simple_edges(edges)
     steps: list[DataFrame] = []
@@ -100,9 +101,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, remainder: int = RE
         earlier, edges = edges, _simple_edges(merged.select("new_a", "new_b"))
         release(earlier)
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, leader string"))
-    for leaders in (*reversed(steps), nodes.toDF("node").withColumn("leader", F.col("node"))):
-        labels = materialize(_follow(leaders, labels))
+    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "leader").schema))
+    for leaders in reversed(steps):
+        earlier, labels = labels, materialize(_follow(leaders, labels))
+        release(earlier, leaders)
+    release(edges)
+    return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
+    """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
+
+    ``nodes`` has one column of distinct ids and ``edges`` two.
+    """
+    alone = nodes.toDF("node").withColumn("leader", F.col("node"))
+    labels = materialize(_follow(alone, component_leaders(edges, remainder)))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "leader").drop("leader")
 
