@@ -1,7 +1,8 @@
 """A quality classifier on averaged subword embeddings (Joulin et al., 2017).
 
-A text is the mean of the vectors of its hashed words, word pairs and character n-grams. A softmax layer turns that
-mean into the probabilities of poor and good quality, and stochastic gradient descent learns both from labels.
+A text is the mean of the vectors of its hashed words, word pairs and character n-grams, in which each kind of
+feature weighs the same. A softmax layer turns that mean into the probabilities of poor and good quality, and
+stochastic gradient descent learns vectors and layer from labels.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tallyrec.llm.words import Hashes, ngram_hashes, word_hashes
 
 _BUCKET_BITS = 18
 _CHARACTER_NGRAMS = range(3, 6)
+_KINDS = 2 + len(_CHARACTER_NGRAMS)
 
 # The odd number nearest to 2^32 over the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint32(2654435769)
@@ -57,11 +59,12 @@ def features(texts: pa.Array) -> Iterator[Hashes]:
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets with their counts."""
+    """Each text's distinct buckets with their shares of its mean."""
     for part in slices(texts):
         for kinds in zip(*(np.split(buckets, offsets[1:-1]) for buckets, offsets in features(texts[part]))):
-            buckets, counts = np.unique(np.concatenate(kinds), return_counts=True)
-            yield buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+            sizes = np.array(list(map(len, kinds)))
+            buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
+            yield buckets, np.bincount(places, 1 / (_KINDS * sizes.repeat(sizes))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -117,13 +120,13 @@ class QualityClassifier:
             return cls(embeddings, output)
 
         # A mean of many vectors moves little when each of them does, so their steps are scaled up to match.
-        boost = float(np.median([counts.sum() ** 2 / np.square(counts, dtype=float).sum() for (_, counts), _ in examples]))
+        boost = 1 / float(np.median([shares @ shares for (_, shares), _ in examples]))
         for step in range(training.steps):
             if step % len(examples) == 0:
                 random.shuffle(examples)
-            (buckets, counts), label = examples[step % len(examples)]
+            (buckets, shares), label = examples[step % len(examples)]
             rate = training.learning_rate * (1 - step / training.steps)
-            shares, vectors = counts / np.float32(counts.sum()), embeddings.take(buckets, axis=0)
+            vectors = embeddings.take(buckets, axis=0)
             hidden = shares @ vectors
             logits = hidden @ output
             error = np.exp(logits - np.logaddexp(*logits))
@@ -144,12 +147,11 @@ class QualityClassifier:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            sums, counts = np.zeros((2, len(texts)))
+            means = np.zeros(len(texts))
             for part in slices(texts):
                 for kind in features(texts[part]):
-                    sums[part] += segment_sums(table.value.take(kind.values), kind.offsets)
-                    counts[part] += kind.sizes
-            return pa.array((1 + np.tanh(sums / np.maximum(counts, 1) / 2)) / 2)
+                    means[part] += segment_sums(table.value.take(kind.values), kind.offsets) / np.maximum(kind.sizes, 1)
+            return pa.array((1 + np.tanh(means / _KINDS / 2)) / 2)
 
         # Marking the function nondeterministic keeps Spark from running it again inside a filter on its result.
         scored = docs.withColumn("score", quality_score.asNondeterministic()("text"))
