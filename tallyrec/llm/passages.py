@@ -133,11 +133,16 @@ class PassageFinder:
                     for passage in self._aligned(words, lead):
                         removed[passage.start : passage.end] = True
                         yield *identity, lead["source_doc"], *passage, None
-            for first, last in true_spans(shared):
-                standing = first + np.flatnonzero(~removed[first:last])
-                if len(standing):
-                    start, end = max(first, standing[0] - self.min_words + 1), min(last, standing[-1] + self.min_words)
-                    yield *identity, None, start, end, None, None, None, words[start:end].tobytes()
+            for start, end in self._standing(shared, removed):
+                yield *identity, None, start, end, None, None, None, words[start:end].tobytes()
+
+    def _standing(self, shared: np.ndarray, removed: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The stretches that hold just the runs of ``min_words`` words which are all shared but not all removed."""
+        starts = np.zeros(len(shared), bool)
+        for mask, is_wanted in ((shared, True), (removed, False)):
+            for first, last in true_spans(mask):
+                starts[first : max(first, last - self.min_words + 1)] = is_wanted
+        return ((first, last + self.min_words - 1) for first, last in true_spans(starts))
 
     def windows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The occurrences of all runs of ``min_words`` words in stretches that are still standing."""
