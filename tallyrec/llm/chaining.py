@@ -92,7 +92,7 @@ def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
 
 
 def _wavefronts(text: list[int], source: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits, how far into ``text`` an alignment from the start gets on each diagonal (Ukkonen, 1985)."""
+    """For 0, 1, 2, ... edits, how far into ``text`` an alignment gets on each diagonal (Ukkonen, 1985)."""
     front = {0: -1}
     for edits in count():
         earlier, front = front, {}

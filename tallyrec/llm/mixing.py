@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrec.execution import release
+from tallyrec.functions.numeric import clamp, hash_fraction, or_zero, safe_ratio
 from tallyrec.llm.corpus import IDENTITY, identified, stored
 from tallyrec.llm.words import WORD_PATTERN
 from tallyrec.operators.ordering import number_rows
@@ -30,8 +31,8 @@ def measure(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     A ``preference`` from 0 to 1, such as a quality score, makes a document likelier to be drawn; null counts as
     0.5. By default longer documents are preferred. A null text has no words, and null is a source like any other.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    given = F.lit(None) if preference is None else F.least(F.greatest(F.coalesce(preference, F.lit(0.5)), F.lit(0)), F.lit(1))
+    size = or_zero(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint")
+    given = F.lit(None) if preference is None else F.coalesce(clamp(preference, 0.0, 1.0), F.lit(0.5))
     rows = identified(docs.select("doc_id", "text", "source", size.alias("size"), given.cast("double").alias("given")))
     units = rows.groupBy(*IDENTITY, "row.doc_id", "row.source", "row.size")
     liking = F.coalesce(F.max("row.given"), F.col("row.size") / (F.col("row.size") + _TYPICAL_WORDS))
@@ -63,6 +64,10 @@ def source_targets(units: DataFrame, weights: DataFrame, scale: float, max_copie
         level = raised
 
 
+def _per_word(name: str) -> Column:
+    return safe_ratio(F.col(name), F.col("source_size"), 0.0)
+
+
 def _inclusion(units: DataFrame, targets: DataFrame) -> DataFrame:
     """Adds the ``certain`` copies, the words ``wanted`` from the source beyond them, and the ``inclusion`` probability.
 
@@ -71,9 +76,9 @@ def _inclusion(units: DataFrame, targets: DataFrame) -> DataFrame:
     # Decimals add up alike in any order, so that reruns rank the documents alike.
     liked_words = F.sum((F.col("preference") * F.col("size") * F.col("rows")).cast("decimal(28, 6)")).cast("double")
     totals = units.groupBy("source").agg(liked_words.alias("liked_words"), F.count("*").alias("units"))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate = _per_word("target")
     share = rate - F.floor(rate)
-    lean = F.col("preference") - F.coalesce(F.try_divide("liked_words", "source_size"), F.lit(0.0))
+    lean = F.col("preference") - _per_word("liked_words")
     return lookup(units, lookup(targets, totals, "source"), "source").withColumns({
         "certain": F.floor(rate),
         "wanted": share * F.col("source_size"),
@@ -89,13 +94,13 @@ def draw_copies(units: DataFrame, targets: DataFrame, tolerance: float = 0.001,
     a document. Draws are hashes of ``seed`` and identity, which also breaks ties, so reruns agree. Repeated rows
     are drawn together and count each time.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *IDENTITY), 12) + 0.5) / 2**52
+    uniform = hash_fraction(F.lit(seed), *IDENTITY)
     chance = F.col("inclusion")
     # The ratio q of the two odds, as q / (1 + q): in the same order, but between 0 and 1.
     rank = uniform * (1 - chance) / (uniform * (1 - chance) + (1 - uniform) * chance)
     # At the source's mean odds that maps back to a nearly uniform number, which cuts n documents into about √n even
     # and ordered stretches. Neither a stretch nor the list of a source's stretches is too much for one task.
-    mean = F.coalesce(F.try_divide("wanted", "source_size"), F.lit(0.0))
+    mean = _per_word("wanted")
     spread = F.when(mean > 0, F.col("rank") * mean / (F.col("rank") * mean + (1 - F.col("rank")) * (1 - mean)))
     stretch = F.floor(F.coalesce(spread, uniform) * F.sqrt("units"))
     ranked = _inclusion(units, targets).withColumns({"rank": rank, "words": F.col("size") * F.col("rows")})
@@ -125,7 +130,7 @@ def draw_copies(units: DataFrame, targets: DataFrame, tolerance: float = 0.001,
 
 
 def mixture_rows(mixture: DataFrame) -> DataFrame:
-    """For each measured row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and its ``copies``."""
+    """A row for each measured one, with the words ``taken`` from it. No rows give no rows."""
     # Two steps, so that no array grows with the number of a row's repeats.
     step = 2**16
     blocks = mixture.withColumn("left", F.explode(F.sequence("rows", F.lit(1), F.lit(-step))))

@@ -127,7 +127,7 @@ class Packer:
         return pooled.groupBy("pool").applyInArrow(pack_pool, _PACKED_SCHEMA)
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-        """The training rows that ``pieces`` make up: ``sequence_id``, the padded ``ids``, piece ``lengths`` and ``cost``."""
+        """The training rows: ``sequence_id``, the padded ``ids``, the pieces' ``lengths`` and their ``cost``."""
         ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
         rows = pieces.groupBy("sequence_id").agg(ordered, F.sum(self.cost(F.col("length"))).alias("cost"))
         ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))

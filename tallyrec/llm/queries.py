@@ -55,7 +55,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the passages of 50 words or more that an earlier one holds, and where those came from."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("source_ids", F.array_distinct("passages.source_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ _CONTEXT_CHARACTERS = 60
 _NEIGHBOURS = 3
 _MIN_CUE_FINDINGS = 5
 _DICTIONARY_WORD = range(3, 13)
-_CLASSES = "lower", "upper", "digit", "other"
+_CLASSES = str.islower, str.isupper, str.isdigit
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
@@ -91,14 +91,18 @@ def dictionary_coverage(value: str, dictionary: Collection[str]) -> float:
     return covered[-1] / max(len(value), 1)
 
 
+def _character_class(character: str) -> int:
+    """The number of the first of ``_CLASSES`` that holds, or one beyond them for any other character."""
+    return next((number for number, holds in enumerate(_CLASSES) if holds(character)), len(_CLASSES))
+
+
 def _shape(value: str) -> list[float]:
-    """The length, the entropy, and the share of each kind of step from one character to the next."""
-    classes = ["lower" if c.islower() else "upper" if c.isupper() else "digit" if c.isdigit() else "other" for c in value]
-    steps = Counter(pairwise(classes)) + Counter(ord(after) - ord(before) for before, after in pairwise(value))
+    """The length, the entropy, and the shares of steps between classes, to the same character and to the next."""
+    classes = Counter(pairwise(map(_character_class, value)))
+    jumps = Counter(ord(after) - ord(before) for before, after in pairwise(value))
+    steps = [*(classes[kind] for kind in product(range(len(_CLASSES) + 1), repeat=2)), jumps[0], jumps[1]]
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    repeat, successor = 0, 1
-    kinds = *product(_CLASSES, repeat=2), repeat, successor
-    return [len(value), entropy, *(steps[kind] / max(len(value) - 1, 1) for kind in kinds)]
+    return [len(value), entropy, *(n / max(len(value) - 1, 1) for n in steps)]
 
 
 def _cues(path: str | None, before: str | None, after: str | None) -> list[set[str]]:
@@ -141,7 +145,12 @@ class SecretFilter:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, dictionary: Collection[str], max_findings: int = 20_000, trees: int = 40, seed: int = 0
+        cls,
+        findings: DataFrame,
+        dictionary: Collection[str],
+        max_findings: int = 20_000,
+        trees: int = 40,
+        seed: int = 0,
     ) -> SecretFilter:
         """Learn from candidates with a boolean ``is_secret``, by a fixed random sample of at most ``max_findings``.
 
@@ -166,14 +175,17 @@ class SecretFilter:
             if n >= _MIN_CUE_FINDINGS
         }
         features = Features(frozenset(dictionary), odds)
-        examples = stored(sample.select(features.vector().alias("features"), F.col("is_secret").cast("double").alias("label")))
-        return cls(features, RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.4", seed=seed).fit(examples))
+        label = F.col("is_secret").cast("double").alias("label")
+        examples = stored(sample.select(features.vector().alias("features"), label))
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.4", seed=seed)
+        return cls(features, forest.fit(examples))
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Adds, or replaces, each candidate's ``probability`` and ``is_secret``, which is true from ``threshold`` up."""
+        """Adds or replaces each candidate's ``probability``, and ``is_secret``, true from ``threshold`` up."""
         if self.forest is None:
             judged = candidates.withColumn("probability", F.lit(1.0))
         else:
-            votes = self.forest.transform(candidates.select(F.struct("*").alias("row"), self.features.vector().alias("features")))
+            described = candidates.select(F.struct("*").alias("row"), self.features.vector().alias("features"))
+            votes = self.forest.transform(described)
             judged = unpacked(votes, {"probability": vector_to_array(F.col("probability"))[1]})
         return judged.withColumn("is_secret", F.col("probability") >= threshold)

@@ -71,7 +71,7 @@ def _sign(docs: DataFrame, index: SignatureIndex, shingle_words: int) -> DataFra
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             sets = shingle_sets(rows["text"], shingle_words)
-            digests = np.column_stack([segment_sums(values, sets.offsets) for values in (sets.values, mix(sets.values))])
+            digests = np.column_stack([segment_sums(half, sets.offsets) for half in (sets.values, mix(sets.values))])
             found = {"size": sets.sizes, "digest": binary_array(digests), "signature": binary_array(index.sign(sets))}
             yield pa.record_batch({name: rows[name] for name in ("doc_id", *IDENTITY)} | found)
 
@@ -109,8 +109,9 @@ def candidate_clusters(nodes: DataFrame, index: SignatureIndex, crowd: int) -> D
     # Similar nodes share many keys, so buckets with the same members are compared once.
     buckets = lookup(members, crowds, "key", "left_anti").groupBy("key").agg(F.collect_list("node").alias("nodes"))
     buckets = buckets.select(F.sort_array("nodes").alias("nodes")).distinct()
-    signed = lookup(buckets.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node")), nodes, "node")
-    gathered = signed.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
+    buckets = buckets.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
+    signed = F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members")
+    gathered = lookup(buckets, nodes, "node").groupBy("bucket").agg(signed)
     edges = gathered.select("members").mapInArrow(connect, "node bigint, leader bigint")
     clusters = component_leaders(edges.unionByName(lookup(members, crowds, "key").select("node", "leader")))
     release(members, crowds)
@@ -127,7 +128,8 @@ def similar_groups(docs: DataFrame, index: SignatureIndex, rule: Jaccard) -> Dat
     distinct = signed.where(F.col("size") > 0).groupBy("digest").agg(holder)
     nodes = stored(distinct.select("digest", "holder.*", F.monotonically_increasing_id().alias("node")))
 
-    clustered = stored(candidate_clusters(nodes, index, rule.crowd).join(nodes.select("node", *IDENTITY, "size"), "node"))
+    clusters = candidate_clusters(nodes, index, rule.crowd)
+    clustered = stored(clusters.join(nodes.select("node", *IDENTITY, "size"), "node"))
     candidates = stored(fetch(docs.select("doc_id", "text"), clustered).select("node", "cluster", "size", "row.text"))
     led = nodes.join(confirmed_leaders(candidates, rule), "node", "left")
     led = led.withColumn("leader", F.coalesce("leader", "node"))
@@ -141,5 +143,5 @@ def similar_groups(docs: DataFrame, index: SignatureIndex, rule: Jaccard) -> Dat
         (first == F.struct(*IDENTITY)).alias("is_first"),
     )
     groups = stored(groups)
-    release(signed, nodes, clustered, candidates)
+    release(signed, nodes, clusters, clustered, candidates)
     return groups

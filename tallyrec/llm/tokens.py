@@ -26,7 +26,11 @@ from tallyrec.llm.arrays import binary_array, offsets_of, ranges, segment_sums,
 
 # The split pattern of vocabularies that mark word ends. The byte-level pre-tokenizer has its own built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 # Latin and Cyrillic letters that normalise one by one, whatever their neighbours.
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"

@@ -69,7 +69,7 @@ def ngram_hashes(words: Hashes, width: int) -> Hashes:
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Hashes:
-    """The distinct runs of ``width`` words in each text, ascending. Fewer words make one shingle, and none make none."""
+    """The distinct runs of ``width`` words in each text, ascending. Fewer words, if any, make one shingle."""
     words = word_hashes(texts)
     widths = np.clip(words.sizes, 1, width)
     counts = words.sizes - widths + 1
