@@ -9,9 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyrec.sources.tables import SCHEMAS
-
-_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<double>": "DOUBLE[]"}
+_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<double>": "DOUBLE[]", "array<int>": "INTEGER[]"}
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -42,10 +40,8 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run ``sql`` in DuckDB, with the tables of ``data_dir`` as views."""
     # The statements are brute force; on too large an input they should fail rather than fill the disk.
     connection = duckdb.connect(config={"temp_directory": ""})
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
 
