@@ -34,7 +34,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = remove_repeated_lines(_texts(docs))
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpacked(cleaned.where(untouched | F.col("text").rlike(WORD_PATTERN)), {"text": F.col("text"), "n_chars": n_chars})
+    kept = cleaned.where(untouched | F.col("text").rlike(WORD_PATTERN))
+    return unpacked(kept, {"text": F.col("text"), "n_chars": n_chars})
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
