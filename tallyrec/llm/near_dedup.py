@@ -69,4 +69,5 @@ def near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard(), index: HammingIn
 
 def drop_near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard(), index: HammingIndex = HammingIndex()) -> DataFrame:
     """One row, with all its columns, for each group of ``near_duplicates``: the earliest, and once if it repeats."""
-    return fetch(docs, similar_groups(docs, index, rule).where("is_first").select(*IDENTITY)).select("row.*")
+    firsts = similar_groups(docs, index, rule).where("is_first").select(*IDENTITY).distinct()
+    return fetch(docs, firsts).select("row.*")
