@@ -1,58 +1,46 @@
 """An estimate of yearly pay from country, employment, years worked and job roles.
 
-Pay is in local money, so the model works on its logarithm: each country has a level, and the other answers
-multiply it by factors that all countries share. Levels are medians and the regression is fitted without the
-far outliers, because mistyped amounts and periods would otherwise decide the fit.
+Pay is in local money, so the model works on its logarithm: each country has a level, and each other answer is a
+*tag* that adds an effect which all countries share. Levels are medians and the effects come from a robust
+regression, because mistyped amounts and periods would otherwise decide the fit. The effects are a table like any
+other, so there may be any number of tags.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import COUNTRY, PAY
-from tallyrec.execution import materialize
+from tallyrec.execution import materialize, release
 from tallyrec.functions.numeric import clamp, or_zero
 from tallyrec.functions.text import blank_to_null
 from tallyrec.operators.relational import lookup
 from tallyrec.operators.survey import with_yearly_pay
 
-# The commonest employments and roles get a factor of their own; rarer ones leave the estimate as it is.
-VOCABULARY_SIZE = 512
-MAX_YEARS = 60
-
-# A pay is an outlier beyond this many median distances from its country's level, about three deviations.
-OUTLIER_DISTANCES = 4.5
-
 _MAX_LOG_PAY = 44.0
 
+# Polyak's step and momentum for curvatures between 0.05 and 1. The steps are scaled so that none exceeds 1.
+_STEP = 4 / (1 + 0.05**0.5) ** 2
+_MOMENTUM = ((1 - 0.05**0.5) / (1 + 0.05**0.5)) ** 2
+
 
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5)
 
 
 def _described(survey: DataFrame) -> DataFrame:
-    """Each answer with its ``log_pay``, null unless pay is positive, and the inputs of the regression."""
+    """Each answer with its ``log_pay``, null unless pay is positive, and its ``tags``. Years count in bands."""
 
     def answer(name: str) -> Column:
         return F.coalesce(blank_to_null(F.col(name)), F.lit("NA"))
 
+    years = F.col("years_worked").try_cast("bigint")
+    band = F.coalesce(F.when(years >= 0, F.round(3 * F.sqrt(years))).cast("string"), F.lit("NA"))
     roles = F.transform(F.split(answer("job_roles"), ";"), lambda role: F.concat(F.lit("role="), role))
-    number = F.col("years_worked").try_cast("int")
-    years = F.when(number.between(0, MAX_YEARS), number)
-    tags = F.array(F.concat(F.lit("employment="), answer("employment")), F.when(years.isNull(), "years=NA"))
-    return with_yearly_pay(survey).select(
-        "respondent",
-        COUNTRY,
-        PAY,
-        F.log(PAY).alias("log_pay"),
-        F.concat(F.array_compact(tags), roles).alias("tags"),
-        or_zero(years / MAX_YEARS).alias("years"),
-        or_zero(F.log1p(years)).alias("log_years"),
-    )
+    others = F.array(F.concat(F.lit("employment="), answer("employment")), F.concat(F.lit("years="), band))
+    tags = F.sort_array(F.array_union(others, roles)).alias("tags")
+    return with_yearly_pay(survey).select("respondent", COUNTRY, PAY, F.log(PAY).alias("log_pay"), tags)
 
 
 def _with_level(rows: DataFrame, value: Column) -> DataFrame:
@@ -62,26 +50,49 @@ def _with_level(rows: DataFrame, value: Column) -> DataFrame:
     return lookup(rows, levels, COUNTRY).withColumn("level", F.coalesce("level", typical, F.lit(0.0)))
 
 
-def _with_effect(rows: DataFrame) -> DataFrame:
-    """Adds ``effect``: what the row's other answers add to its country's level."""
-    paid = _with_level(rows, F.col("log_pay")).where(F.col("log_pay").isNotNull())
-    paid = materialize(paid.withColumn("label", F.col("log_pay") - F.col("level")))
-    distance = paid.agg(_median(F.abs("label"))).first()[0]
-    if not distance:
-        return rows.withColumn("effect", F.lit(0.0))
-    regression = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=VOCABULARY_SIZE, binary=True),
-            VectorAssembler(inputCols=["tag_flags", "years", "log_years"], outputCol="features"),
-            LinearRegression(predictionCol="effect", regParam=1e-3, solver="normal"),
-        ]
-    )
-    fitted = regression.fit(paid.where(F.abs("label") <= OUTLIER_DISTANCES * distance))
-    return materialize(fitted.transform(rows).select(*rows.columns, "effect").drop("tags"))
-
-
-def estimate_pay(survey: DataFrame) -> DataFrame:
-    """Every answer with its ``yearly_pay``, if it has one, and a positive ``estimate`` of it."""
-    rows = _with_level(_with_effect(materialize(_described(survey))), F.col("log_pay") - F.col("effect"))
-    estimate = F.exp(clamp(F.col("level") + F.col("effect"), 0.0, _MAX_LOG_PAY))
-    return rows.select("respondent", COUNTRY, PAY, estimate.alias("estimate"))
+def _profile() -> Column:
+    """A short name for a set of tags."""
+    return F.unhex(F.md5(F.to_json("tags"))).alias("profile")
+
+
+def _profile_effects(tags: DataFrame, effects: DataFrame) -> DataFrame:
+    """The summed ``effect`` of each ``profile``, from a row for each of its tags."""
+    return lookup(tags, effects.select("tag", "effect"), "tag").groupBy("profile").agg(F.sum("effect").alias("effect"))
+
+
+def _tag_effects(paid: DataFrame, largest_error: float, damping: float, steps: int) -> DataFrame:
+    """The ``effect`` of each ``tag`` in a Huber regression on ``excess``, by gradient steps with momentum."""
+    profiles = paid.groupBy("tags").agg(F.count("*").alias("n"), _median(F.col("excess")).alias("excess"))
+    width, tag = F.size("tags").alias("width"), F.explode("tags").alias("tag")
+    tags = materialize(profiles.select(_profile(), "n", "excess", width, tag))
+    scale = (F.sum(F.col("n") * F.col("width")) + damping).alias("scale")
+    effects = materialize(tags.groupBy("tag").agg(scale, F.lit(0.0).alias("effect"), F.lit(0.0).alias("change")))
+    pull = F.sum(F.col("n") * clamp(F.col("excess") - F.col("effect"), -largest_error, largest_error)).alias("pull")
+    change = _STEP * (F.col("pull") - damping * F.col("effect")) / F.col("scale") + _MOMENTUM * F.col("change")
+    for _ in range(steps):
+        pulls = lookup(tags, _profile_effects(tags, effects), "profile").groupBy("tag").agg(pull)
+        moved = effects.join(pulls, "tag").withColumns({"effect": F.col("effect") + change, "change": change})
+        earlier, effects = effects, materialize(moved.drop("pull"))
+        release(earlier)
+    release(tags)
+    return effects
+
+
+def estimate_pay(survey: DataFrame, error_limit: float = 2.0, damping: float = 0.1, steps: int = 16) -> DataFrame:
+    """Every answer with its ``yearly_pay``, if it has one, and a positive ``estimate`` of it.
+
+    The fit takes ``steps`` steps and leaves no pay out. But no error pulls harder than ``error_limit`` times the
+    median distance of the pay that differs from its country's level. ``damping`` counts as that many extra rows
+    on which a tag has no effect.
+    """
+    rows = materialize(_described(survey))
+    excess = F.col("log_pay") - F.col("level")
+    paid = materialize(_with_level(rows, F.col("log_pay")).select("tags", excess.alias("excess")).dropna())
+    distance = paid.where(F.col("excess") != 0).agg(_median(F.abs("excess"))).first()[0] or 0.0
+    effects = _tag_effects(paid, error_limit * distance, damping, steps if distance else 0)
+
+    tags = rows.select("tags").distinct().select(_profile(), F.explode("tags").alias("tag"))
+    rows = lookup(rows.select("*", _profile()), _profile_effects(tags, effects), "profile", "left")
+    rows = materialize(rows.drop("tags", "profile").withColumn("effect", or_zero("effect")))
+    estimate = F.exp(clamp(F.col("level") + F.col("effect"), 0.0, _MAX_LOG_PAY)).alias("estimate")
+    return _with_level(rows, F.col("log_pay") - F.col("effect")).select("respondent", COUNTRY, PAY, estimate)

@@ -5,11 +5,13 @@ import random
 from statistics import median
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrec.operators import pay_distribution, pay_model
 from tallyrec.operators.survey import with_yearly_pay
 from tallyrec.plans import inputs
+from tallyrec.plans import survey as survey_plans
 from tests.comparison import assert_rows
 from tests.samples import answers, frame
 
@@ -57,3 +59,23 @@ def test_estimate_with_nothing_to_learn_from(spark):
     assert_rows(pay_model.estimate_pay(answers(spark, [(None, "NA")])), [(0, None, None, 1.0)])
     one_pay = answers(spark, [("a", "100", None, None, "junk", "-3", ";"), ("b", "-5")])
     assert_rows(pay_model.estimate_pay(one_pay), [(0, "a", 100, 100.0), (1, "b", -5, 100.0)])
+
+
+def test_thousands_of_roles_that_decide_pay_are_all_learned(spark):
+    draw = random.Random(2)
+    rows = [("a", str(draw.randrange(10_000, 200_000)), None, None, "Full", "70", f"role{n}") for n in range(3000)]
+    estimates = pay_model.estimate_pay(answers(spark, rows * 4))
+    assert estimates.agg(F.max(F.abs(F.log(F.col("estimate") / F.col("yearly_pay"))))).first()[0] < 0.08
+
+
+def test_roles_are_learned_although_most_pay_equals_the_countrys_level(spark):
+    rows = [("a", "100", None, None, None, None, "clerk")] * 80 + [("a", "300", None, None, None, None, "chief")] * 20
+    estimates = dict(pay_model.estimate_pay(answers(spark, rows)).select("yearly_pay", "estimate").collect())
+    assert estimates == pytest.approx({100: 100, 300: 300}, rel=0.02)
+
+
+def test_estimate_query_has_a_row_for_each_answer(spark, data_dir):
+    estimates = survey_plans.salary_estimate(spark, data_dir)
+    columns = "respondent bigint, country string, yearly_pay bigint, estimate double"
+    assert ", ".join(map(" ".join, estimates.dtypes)) == columns
+    assert estimates.where("estimate > 0").count() == inputs.answers(spark, data_dir).count()
