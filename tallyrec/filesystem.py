@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import urllib.parse
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def path_of(file_name: str) -> str:
+    """A path that matches just the file of this name, which is a URI and may hold glob characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", urllib.parse.unquote(file_name))
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.columns import RATING
-from tallyrec.execution import concurrently, materialize, scratch_scope
-from tallyrec.functions.numeric import or_zero
+from tallyrec.execution import concurrently, materialize, scratch_folder, scratch_scope
+from tallyrec.filesystem import path_of
+from tallyrec.functions.numeric import or_zero, whole_quotient
+from tallyrec.operators.ordering import number_rows
 from tallyrec.operators.relational import lookup
 from tallyrec.sources import lines as text
 from tallyrec.sources.lines import FILE
@@ -102,10 +105,17 @@ def load_record(store: Store) -> DataFrame:
 def load_ratings_resumably(lines: DataFrame, store: Store, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
     """Load the rating files that ``store`` has not finished, and return its ``load_record``.
 
-    A run that is stopped loses at most one commit's work, and a run over finished files changes nothing.
+    A run that is stopped keeps its commits, and a run over finished files changes nothing. The lines are sorted
+    into a folder per commit first, so that each commit reads only its own.
     """
-    while load_next_files(lines, store, files_per_commit) == files_per_commit:
-        logger.info("Loaded %d rating files into %s", files_per_commit, store.path)
+    with scratch_scope(store.spark):
+        files = number_rows(_unfinished(lines.select(FILE).distinct(), store), [FILE], "place")
+        commits = files.select(FILE, whole_quotient(F.col("place"), F.lit(files_per_commit)).alias("commit"))
+        folder = scratch_folder(store.spark)
+        lookup(lines, commits, FILE).hint("rebalance", "commit").write.partitionBy("commit").parquet(folder)
+        for commit in range(math.ceil(files.count() / files_per_commit)):
+            with scratch_scope(store.spark):
+                _commit_files(store.spark.read.schema(lines.schema).parquet(f"{folder}/commit={commit}"), store)
     return load_record(store)
 
 
@@ -114,6 +124,6 @@ def load_rating_folder(source: str, store: Store, files_per_commit: int = FILES_
     files, last = text.list_files(store.spark, source), ""
     while chosen := _unfinished(files.where(F.col(FILE) > last), store).take(files_per_commit):
         with scratch_scope(store.spark):
-            _commit_files(text.read_lines(store.spark, [text.path_of(row[FILE]) for row in chosen]), store)
+            _commit_files(text.read_lines(store.spark, [path_of(row[FILE]) for row in chosen]), store)
         last = chosen[-1][FILE]
     return load_record(store)

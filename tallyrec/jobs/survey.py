@@ -11,6 +11,8 @@ from tallyrec.operators import partitioning, survey
 from tallyrec.sources.csv_files import read_survey_csv
 from tallyrec.sources.sinks import write_report, write_table
 
+_COUNTED_COLUMNS = COUNTRY, "salary"
+
 
 def write_counts_report(counts: DataFrame, output: str) -> str:
     """Write counts with their total as ``country,n`` lines: the total, then the countries in byte order."""
@@ -22,7 +24,8 @@ def report_respondent_counts(spark: SparkSession, source: str, output: str, mult
 
     Writes ``country,n`` lines to ``output/report``, the total first, and returns the same figures.
     """
-    counts = survey.with_total(materialize(survey.country_counts(read_survey_csv(spark, source, multiline))))
+    answers = read_survey_csv(spark, source, multiline, _COUNTED_COLUMNS)
+    counts = survey.with_total(materialize(survey.country_counts(answers)))
     write_counts_report(counts, output)
     return counts
 
@@ -46,7 +49,7 @@ def report_partitioning(
 
     Writes one ``layout,size,...,milliseconds`` line for each to ``output/report`` and returns the figures.
     """
-    answers = survey.stated_answers(read_survey_csv(spark, source, multiline))
+    answers = survey.stated_answers(read_survey_csv(spark, source, multiline, _COUNTED_COLUMNS))
     layouts = materialize(partitioning.compare_partitioning(answers, COUNTRY, ranges))
     lines = layouts.withColumn("sizes", F.array_join(F.col("partition_sizes").cast("array<string>"), ","))
     write_report(lines, output, [F.col("layout") != partitioning.STANDARD_LAYOUT], ["layout", "sizes", "millis"])

@@ -7,10 +7,10 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.execution import materialize
+from tallyrec.execution import materialize, materialize_all, release
 from tallyrec.functions.numeric import or_zero, whole_quotient
 from tallyrec.operators.ordering import running_total, sort_by_key
-from tallyrec.operators.relational import count_by, lookup
+from tallyrec.operators.relational import count_by, lookup, union_rows
 
 STANDARD_LAYOUT = "standard"
 RANGE_LAYOUT = "partition"
@@ -72,28 +72,29 @@ def _layout_summary(layout: str, counts: DataFrame, sizes: DataFrame, seconds: f
     )
 
 
+def _time_count(table: DataFrame, key: str) -> float:
+    """The seconds that it takes to count a table's rows per key, into a sink that does no work."""
+    started = time.perf_counter()
+    count_by(table, key).write.format("noop").mode("overwrite").save()
+    return time.perf_counter() - started
+
+
 def compare_partitioning(frame: DataFrame, key: str, ranges: int = 2) -> DataFrame:
     """Count rows per key as they lie and under ``ranges`` key ranges; one row of sizes and time for each.
 
-    Both counts read the input afresh. Under the range layout each task combines its rows per key before they
-    move, so a range's one task receives partial counts and not a large share of the table. The range layout
-    runs second, on a warmer JVM, and its bounds are fixed before its clock starts.
+    The keys are stored once in each layout, and the very same count is then timed on both tables. Each has been
+    counted once before, for the figures, so that neither clock includes a cold start or any bookkeeping.
     """
-    partial_counts = count_by(frame.withColumn("partition_id", F.spark_partition_id()), "partition_id", key)
-    summed = F.sum("n").alias("n")
-
-    started = time.perf_counter()
-    as_read = materialize(partial_counts)
-    standard = materialize(as_read.groupBy(key).agg(summed))
-    standard_seconds = time.perf_counter() - started
-
-    bounds = balanced_ranges(standard, key, ranges)
-    started = time.perf_counter()
-    moved = lookup(partial_counts, bounds, key).repartitionById(ranges, "range_id")
-    ranged = materialize(moved.groupBy("range_id", key).agg(summed).withColumnRenamed("range_id", "partition_id"))
-    range_seconds = time.perf_counter() - started
-
-    standard_sizes = _fill_partitions(as_read, frame.rdd.getNumPartitions())
-    return _layout_summary(STANDARD_LAYOUT, standard, standard_sizes, standard_seconds).union(
-        _layout_summary(RANGE_LAYOUT, ranged, _fill_partitions(ranged, ranges), range_seconds)
-    )
+    keys = frame.select(key)
+    as_read = materialize(keys.withColumn("partition_id", F.spark_partition_id()))
+    ranged = materialize(range_partition(as_read.select(key), key, ranges).toDF(key, "partition_id"))
+    layouts = (STANDARD_LAYOUT, as_read, keys.rdd.getNumPartitions()), (RANGE_LAYOUT, ranged, ranges)
+    counted = materialize_all(*(count_by(table, "partition_id", key) for _, table, _ in layouts))
+
+    summaries = []
+    for (layout, table, partitions), counts in zip(layouts, counted):
+        per_key = counts.groupBy(key).agg(F.sum("n").alias("n"))
+        sizes = _fill_partitions(counts, partitions)
+        summaries.append(_layout_summary(layout, per_key, sizes, _time_count(table, key)))
+    release(as_read, ranged)
+    return union_rows(*summaries)

@@ -1,6 +1,6 @@
 """Well-formed CSV input, through Spark's own reader.
 
-For files of mixed layout or doubtful quality, see :mod:`tallyrec.sources.lines`.
+For files of doubtful quality, see :mod:`tallyrec.sources.lines`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrec.columns import PAIR, RATING, RATING_COLUMNS
+from tallyrec.execution import materialize
+from tallyrec.filesystem import path_of
+from tallyrec.operators.relational import lookup, union_rows
 
 # The header names of a survey export, by the column that each becomes.
 SURVEY_HEADERS = {
@@ -25,34 +28,46 @@ def _reader(spark: SparkSession, header: bool, multiline: bool) -> DataFrameRead
     return spark.read.options(header=header, escape='"', multiLine=multiline)
 
 
-def read_survey_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """``country``, ``salary`` and ``salary_type`` as text, chosen by header name. Empty fields are null.
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """Each ``file`` that ``rows`` are read from, with the columns of its first row."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    placed = rows.select(F.col("_metadata.file_path").alias("file"), place, F.struct(*rows.columns).alias("row"))
+    return placed.groupBy("file").agg(F.min_by("row", "place").alias("row")).select("file", "row.*")
 
-    A file whose columns are ordered unlike the others fails the read rather than being misread. Set
-    ``multiline`` if quoted fields hold line breaks; Spark then cannot split a file between tasks.
+
+def read_survey_csv(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    columns: Sequence[str] = ("country", "salary", "salary_type"),
+) -> DataFrame:
+    """``columns`` as text, chosen by each file's own header names. Empty fields are null.
+
+    The files are read in groups of equal header, and one that lacks a column fails the read. Set ``multiline``
+    if quoted fields hold line breaks; Spark then cannot split a file between tasks.
     """
-    export = _reader(spark, True, multiline).option("enforceSchema", False).csv(path)
-    return export.select(
-        *(F.col(SURVEY_HEADERS[name]).alias(name) for name in ("country", "salary", "salary_type"))
-    )
+    headers = _first_rows(spark.read.text(path).where(F.trim("value") != ""))
+    groups = headers.groupBy("value").agg(F.sort_array(F.collect_list("file"))).collect()
+    if not groups:
+        raise ValueError(f"No file under {path} has a header.")
+    chosen = [F.col(SURVEY_HEADERS[name]).alias(name) for name in columns]
+    exports = (_reader(spark, True, multiline).csv(list(map(path_of, files))) for _, files in sorted(groups))
+    return union_rows(*(export.select(chosen) for export in exports))
 
 
-def drop_header_rows(frame: DataFrame, header: Sequence[str | None]) -> DataFrame:
-    """``frame`` without the rows whose leading fields equal ``header``, as concatenated files have."""
-    fields = F.array(*frame.columns[: len(header)])
-    return frame.where(~fields.eqNullSafe(F.lit(list(header)).cast("array<string>")))
+def drop_header_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` as read from files, without each file's first row and its repeats, as concatenated files have."""
+    named = rows.withColumn("file", F.col("_metadata.file_path"))
+    return lookup(named, materialize(_first_rows(rows)), named.columns, "left_anti").drop("file")
 
 
 def _read_by_position(
     spark: SparkSession, path: str, names: Sequence[str], header: bool, multiline: bool
 ) -> DataFrame:
-    def read(skip_first_line: bool) -> DataFrame:
-        # With a null marker that no field holds, a missing field is null but a quoted empty one is an id.
-        reader = _reader(spark, skip_first_line, multiline).option("nullValue", "\0")
-        return reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
-
-    first_line = read(False).first() if header else None
-    return read(False) if first_line is None else drop_header_rows(read(True), first_line)
+    # With a null marker that no field holds, a missing field is null but a quoted empty one is an id.
+    reader = _reader(spark, False, multiline).option("nullValue", "\0")
+    rows = reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
+    return drop_header_rows(rows) if header else rows
 
 
 def read_ratings_csv(spark: SparkSession, path: str, header: bool = True, multiline: bool = False) -> DataFrame:

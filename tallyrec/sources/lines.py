@@ -6,9 +6,6 @@ file has a header of its own, which reaches its lines by a join, so no file has
 
 from __future__ import annotations
 
-import re
-import urllib.parse
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +31,6 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias(FILE))
 
 
-def path_of(file_name: str) -> str:
-    """A path that matches just the file of this name, which is a URI and may hold glob characters."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", urllib.parse.unquote(file_name))
-
-
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text files under ``path`` as a lines table; ``line_id`` is the line's number in its file.
 

@@ -2,6 +2,8 @@
 
 Each output is a named subfolder of the job's output folder, which a rerun writes anew. The first write claims
 the name with a marker. A subfolder that exists without one is someone else's, and is never overwritten.
+
+In text outputs each record is one line: a line break inside a value is written as a backslash and ``n`` or ``r``.
 """
 
 from __future__ import annotations
@@ -42,7 +44,10 @@ def write_table(frame: DataFrame, output: str, name: str, partition_by: Sequence
 def _write_lines(ordered: DataFrame, output: str, name: str, separator: str) -> str:
     path = _claim(ordered.sparkSession, output, name)
     fields = (F.coalesce(F.col(column).cast("string"), F.lit("null")) for column in ordered.columns)
-    ordered.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
+    line = F.concat_ws(separator, *fields)
+    for line_break, escape in (("\n", r"\n"), ("\r", r"\r")):
+        line = F.replace(line, F.lit(line_break), F.lit(escape))
+    ordered.select(line).write.mode("overwrite").text(path)
     return path
 
 

@@ -4,8 +4,9 @@ import pytest
 
 from tallyrec import filesystem
 from tallyrec.jobs import loading
-from tallyrec.sources.csv_files import read_ratings_csv
+from tallyrec.sources.csv_files import read_pairs_csv, read_ratings_csv
 from tallyrec.sources.lines import read_lines
+from tallyrec.sources.store import Store
 from tallyrec.sources.tables import LINES_SCHEMA
 from tests.comparison import assert_rows
 from tests.samples import frame
@@ -101,3 +102,26 @@ def test_ratings_csv_is_read_by_position(spark, tmp_path):
     expected = [("u,1", "i", 4.0, None), ("", None, 2.0, None), ("u", "i", None, None), ("u", "i", None, "good")]
     assert_rows(read_ratings_csv(spark, str(tmp_path)), expected)
     assert read_ratings_csv(spark, str(tmp_path), header=False).count() == 6
+
+
+def test_each_file_loses_the_repeats_of_its_own_header(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "a.csv").write_text("who,what\n" + "u,i\nwho,what\n" * 5)
+    (tmp_path / "b.csv").write_text("user,item\nwho,what\nuser,item\n")
+    assert_rows(read_pairs_csv(spark, str(tmp_path)), [("u", "i")] * 5 + [("who", "what")])
+
+
+def test_source_lines_are_read_no_more_often_for_more_commits(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = lines_of(spark, RATING_FILES)
+    for files_per_commit in (1, 10):
+        reads.value, store = 0, Store(spark, str(tmp_path / str(files_per_commit)))
+        record = loading.load_ratings_resumably(lines.mapInArrow(counted, lines.schema), store, files_per_commit)
+        assert_rows(record, RECORD)
+        assert reads.value == 2 * lines.count()

@@ -4,12 +4,14 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyrec.jobs import survey
-from tallyrec.operators.partitioning import partition_profile, skew_profile
+from tallyrec.operators.partitioning import compare_partitioning, partition_profile, skew_profile
 from tallyrec.plans import survey_steps
 from tallyrec.sources.csv_files import read_survey_csv
-from tallyrec.sources.sinks import write_table
+from tallyrec.sources.sinks import write_predictions, write_table
 from tests.comparison import assert_rows
 from tests.samples import answers, frame, written_lines
 
@@ -101,11 +103,39 @@ def test_multiline_fields_and_outer_spaces_survive(spark, tmp_path):
     assert_rows(read_survey_csv(spark, export(tmp_path / "a.csv", rows), multiline=True), rows)
 
 
-def test_files_in_different_column_order_are_not_misread(spark, tmp_path):
-    export(tmp_path / "a.csv", ANSWERS)
-    export(tmp_path / "b.csv", [("1", "Aland", "NA")], header=("Salary", "Country", "SalaryType"))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_survey_csv(spark, str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header_and_needs_only_the_jobs_columns(spark, tmp_path):
+    source, output = str(tmp_path / "in"), str(tmp_path)
+    export(tmp_path / "in" / "a [1] 100%.csv", [("Aland", "1", "Weekly")])
+    export(tmp_path / "in" / "b.csv", [("2", "NA", "Cyra")], header=("Salary", "SalaryType", "Country"))
+    assert_rows(read_survey_csv(spark, source), [("Aland", "1", "Weekly"), ("Cyra", "2", "NA")])
+    export(tmp_path / "in" / "c.csv", [("3", "Cyra")], header=("Salary", "Country"))
+    survey.report_respondent_counts(spark, source, output)
+    assert written_lines(tmp_path / "report") == ["Total,3", "Aland,1", "Cyra,2"]
+    with pytest.raises(AnalysisException, match="SalaryType"):
+        survey.report_salary_stats(spark, source, output)
+
+
+def test_line_break_in_a_value_does_not_split_its_record(spark, tmp_path):
+    source = export(tmp_path / "a.csv", [("Two\nlines", "1", "NA")])
+    survey.report_respondent_counts(spark, source, str(tmp_path), multiline=True)
+    assert written_lines(tmp_path / "report") == ["Total,1", r"Two\nlines,1"]
+    scored = frame(spark, [("a\r\nb", "i", 1.0)], "user_id string, item_id string, prediction double")
+    assert written_lines(write_predictions(scored, str(tmp_path))) == [r"a\r\nb, i, 1.0"]
+
+
+def test_both_clocks_cover_the_same_count_and_no_task_holds_a_range(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    timed = []
+
+    def clock(table, key):
+        files = table.groupBy("_metadata.file_path").count()
+        timed.append((key, table.schema, files.agg(F.sum("count")).first(), files.agg(F.max("count")).first()[0] < 900))
+        return len(timed)
+
+    monkeypatch.setattr("tallyrec.operators.partitioning._time_count", clock)
+    layouts = compare_partitioning(spark.range(0, 4000, 1, 8).selectExpr("if(id % 2 = 0, id, 0) key"), "key")
+    assert_rows(layouts.select("layout", "millis"), [("standard", 1000), ("partition", 2000)])
+    assert timed[0] == timed[1] and timed[1][-1]
 
 
 def test_yearly_pay_table_quarantines_stated_salaries_without_pay(spark, tmp_path):
