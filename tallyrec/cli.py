@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrec import filesystem
-from tallyrec.jobs import loading, models, prediction, rating_table, similarity_table, survey
+from tallyrec.jobs import loading, models, prediction, rating_table, similarity_table, survey, training_data
 from tallyrec.operators.factorization import AlsSettings
 from tallyrec.operators.neighbourhood import ItemModel
 from tallyrec.operators.ratings import FACTOR_SUPPORT, NEIGHBOUR_SUPPORT, RatingMeans, usable_ratings
@@ -19,7 +19,7 @@ from tallyrec.session import build_session
 from tallyrec.sources.lines import read_lines
 from tallyrec.sources.sinks import write_table
 from tallyrec.sources.store import Store
-from tallyrec.sources.tables import EVENTS_SCHEMA, RATINGS_SCHEMA
+from tallyrec.sources.tables import EVENTS_SCHEMA, RATINGS_SCHEMA, SURVEY_SCHEMA
 from tallyrec.streaming import feed, scoring
 from tallyrec.streaming.runner import arriving_answers, arriving_events
 from tallyrec.streaming.survey import keep_respondent_counts, keep_salary_stats
@@ -48,6 +48,35 @@ def _events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENTS_SCHEMA).parquet(path)
 
 
+def _answers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SURVEY_SCHEMA).parquet(path)
+
+
+def _yearly_pay(spark: SparkSession, answers: str, output: str) -> None:
+    """Clean a table of answers into typed yearly pay, with a quarantine."""
+    survey.build_yearly_pay(_answers(spark, answers), output)
+
+
+def _country_ranges(spark: SparkSession, answers: str, output: str, ranges: int) -> None:
+    """Store a table of answers in balanced, sorted ranges of countries."""
+    survey.build_country_ranges(_answers(spark, answers), output, ranges)
+
+
+def _prune_ratings(spark: SparkSession, train: str, output: str, threshold: int) -> None:
+    """Write the ratings that survive pruning, and the ids that do not."""
+    write_table(training_data.prune_ratings(_ratings(spark, train), output, threshold), output, "kept")
+
+
+def _encode_ratings(spark: SparkSession, train: str, output: str, threshold: int) -> None:
+    """Write the pruned ratings under integer ids, with the dictionaries that restore them."""
+    training_data.encode_ratings(_ratings(spark, train), output, threshold)
+
+
+def _extend_dictionaries(spark: SparkSession, train: str, store: str) -> None:
+    """Number the users and items of a ratings table that the stored dictionaries lack."""
+    training_data.extend_dictionaries(_ratings(spark, train), Store(spark, store))
+
+
 def _load_survey(spark: SparkSession, source: str, output: str) -> None:
     """Load raw survey files of any column order into one table."""
     loading.load_survey(read_lines(spark, source), output)
@@ -138,6 +167,11 @@ def build_parser() -> argparse.ArgumentParser:
     by_items = command("item-based-cf", prediction.predict_with_item_weights, "train", "test", "output")
     command("load-survey", _load_survey, "source", "output")
     load = command("load-ratings", _load_ratings, "source", "output")
+    command("yearly-pay", _yearly_pay, "answers", "output")
+    ranges = command("country-ranges", _country_ranges, "answers", "output")
+    prune = command("prune-ratings", _prune_ratings, "train", "output")
+    encode = command("encode-ratings", _encode_ratings, "train", "output")
+    command("extend-dictionaries", _extend_dictionaries, "train", "store")
     command("resume-ratings", _resume_ratings, "source", "store")
     command("merge-events", _merge_events, "train", "events", "store")
     refresh = command("refresh-similarity", _refresh_similarity, "train", "events", "store")
@@ -147,7 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
     model_stream = command("stream-model", _stream_model, "train", "inbox", "store", choices=_MODEL_STREAMS)
     query = command("query", _query, "data_dir", "output", choices=list(QUERIES))
 
-    layouts.add_argument("--ranges", type=int, default=2, help="number of country ranges")
+    for sub, default in ((layouts, 2), (ranges, 8)):
+        sub.add_argument("--ranges", type=int, default=default, help="number of country ranges")
     stats.add_argument("--legacy-int32", action="store_true", help="use saturating 32-bit arithmetic")
     by_items.add_argument("--history", choices=["train", "test"], default="train", help="whose ratings to average")
     load.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
@@ -157,7 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     for sub in (by_factors, by_items):
         sub.add_argument("--no-header", dest="header", action="store_false", help="the files have no header line")
-    for subs, default in (((by_factors, train), FACTOR_SUPPORT), ((by_items, refresh), NEIGHBOUR_SUPPORT)):
+    supports = {FACTOR_SUPPORT: (by_factors, train, prune, encode), NEIGHBOUR_SUPPORT: (by_items, refresh)}
+    for default, subs in supports.items():
         for sub in subs:
             sub.add_argument("--threshold", type=int, default=default, help="keep ids with more rows than this")
     for sub in (by_factors, train):

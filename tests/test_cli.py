@@ -6,9 +6,10 @@ import pytest
 
 from tallyrec import cli
 from tallyrec.jobs.rating_table import current_ratings
+from tallyrec.jobs.training_data import USER_IDS
 from tallyrec.streaming.scoring import daily_error
 from tests.comparison import assert_rows
-from tests.samples import event, events, written_lines
+from tests.samples import answers, event, events, ratings, written_lines
 
 COMMANDS = [
     "respondent-counts in out --multiline",
@@ -18,6 +19,11 @@ COMMANDS = [
     "item-based-cf train test out --history test",
     "load-survey in out",
     "load-ratings in out --strict",
+    "yearly-pay answers out",
+    "country-ranges answers out --ranges 3",
+    "prune-ratings train out --threshold 1",
+    "encode-ratings train out",
+    "extend-dictionaries train store",
     "resume-ratings in store",
     "merge-events train events store",
     "refresh-similarity train events store --threshold 5",
@@ -66,3 +72,17 @@ def test_loaded_ratings_feed_the_incremental_jobs(spark, store, tmp_path):
 def test_query_is_written_under_its_name(spark, data_dir, tmp_path):
     cli.main(["query", "global_mean", data_dir, str(tmp_path)], spark)
     assert spark.read.parquet(str(tmp_path / "global_mean")).columns == ["n", "mean_rating"]
+
+
+def test_table_jobs_leave_all_their_outputs(spark, store, tmp_path):
+    survey, train, output = (str(tmp_path / name) for name in ("survey", "train", "out"))
+    answers(spark, [("a", "10", "Monthly"), ("b", "junk")]).write.parquet(survey)
+    ratings(spark, [("u", "i", 4.0), ("u", "i", 2.0), ("v", "i", 1.0)]).write.parquet(train)
+    for command in ("yearly-pay", "country-ranges"):
+        cli.main([command, survey, output], spark)
+    for command in ("prune-ratings", "encode-ratings"):
+        cli.main([command, train, output, "--threshold", "1"], spark)
+    cli.main(["extend-dictionaries", train, store.path], spark)
+    rows = {"yearly_pay": 1, "quarantine": 1, "ranges": 2, "kept": 2, "low_support": 1, "encoded": 2, "user_ids": 1}
+    assert {name: spark.read.parquet(f"{output}/{name}").count() for name in rows} == rows
+    assert_rows(store.read(USER_IDS), [("u", 0, 0), ("v", 1, 0)])
