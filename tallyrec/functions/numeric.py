@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,6 @@ MAX_STARS = 5.0
 # Wide enough for sums and differences of 64-bit integers.
 WIDE_INTEGER = "decimal(38,0)"
 
-# A difference this small, relative to its operands, is floating-point noise.
-_NOISE = 1e-11
-
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
@@ -38,9 +36,10 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def clean_difference(left: Column, right: Column) -> Column:
-    """``left - right``, and exactly 0 where the two differ by floating-point noise only."""
-    return F.when(F.abs(left - right) <= _NOISE * F.abs(left), 0.0).otherwise(left - right)
+def clean_difference(left: Column, right: Column, terms: Column) -> Column:
+    """``left - right``, and exactly 0 where that is within the rounding error of summing so many ``terms``."""
+    noise = 4 * sys.float_info.epsilon * F.sqrt(terms) * F.abs(left)
+    return F.when(F.abs(left - right) <= noise, 0.0).otherwise(left - right)
 
 
 def round_to(value: Column, places: int) -> Column:

@@ -12,28 +12,35 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, PAIR, USER
 from tallyrec.execution import concurrently, materialize, materialize_all
 from tallyrec.functions.numeric import or_zero
-from tallyrec.operators.co_rating import co_rating_sums
+from tallyrec.operators.co_rating import MEMBERS, co_rating_sums
 from tallyrec.operators.events import new_ratings
 from tallyrec.operators.ratings import NEIGHBOUR_SUPPORT, rating_cells
 from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.operators.similarity import (
+    PAIRING_RANGES,
     PAIRING_SUMS,
+    as_items,
     co_rating_pairs,
     pairing_count,
+    pairing_ranges,
     pairing_terms,
-    pearson_weight,
+    with_weights,
 )
 from tallyrec.sources.store import Store, Table
 
 _ITEM_PAIR = ["item_i", "item_j"]
 _CELL_SUMS = ("n", "total", "squares")
+_ADDED_UP = ("n_shared", *PAIRING_SUMS)
+_PAIR_STATE = (*_ADDED_UP, *PAIRING_RANGES)
 
 SIMILARITY = Table(
     "similarity",
-    "item_i string, item_j string, weight double, " + ", ".join(f"{name} double" for name in PAIRING_SUMS),
+    "item_i string, item_j string, weight double, " + ", ".join(f"{name} double" for name in _PAIR_STATE),
     key=tuple(_ITEM_PAIR),
 )
-CELLS = Table("cells", "user_id string, item_id string, n bigint, total double, squares double")
+CELLS = Table(
+    "cells", "user_id string, item_id string, n bigint, total double, squares double, low double, high double"
+)
 USER_SUPPORT = Table("user_support", "user_id string, n bigint", key=(USER,))
 ITEM_SUPPORT = Table("item_support", "item_id string, n bigint", key=(ITEM,))
 APPLIED_EVENTS = Table("applied_events", "event_id bigint")
@@ -55,7 +62,8 @@ def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOU
         )
         for table in (USER_SUPPORT, ITEM_SUPPORT):
             kept = lookup(kept, commit.written(table).where(F.col("n") > threshold), table.key, "left_semi")
-        commit.replace(SIMILARITY, co_rating_pairs(materialize(kept)).withColumn("weight", pearson_weight()))
+        kept = materialize(kept)
+        commit.replace(SIMILARITY, as_items(with_weights(co_rating_pairs(kept), kept, USER, ITEM, *_PAIR_STATE)))
 
 
 def refresh_similarity(events: DataFrame, store: Store) -> DataFrame:
@@ -68,18 +76,20 @@ def refresh_similarity(events: DataFrame, store: Store) -> DataFrame:
     users, items = materialize_all(
         _support_change(store.read(USER_SUPPORT), added, USER), _support_change(store.read(ITEM_SUPPORT), added, ITEM)
     )
-    cells = _changing_cells(store.read(CELLS), added, users, items, store.read(SETTINGS).first()["threshold"])
-    gains = co_rating_sums(cells, USER, ITEM, _gained_terms, diagonal=True, keep=_either_changed)
-    gains = materialize(gains.withColumnsRenamed({"first": "item_i", "second": "item_j"}))
-
-    stored = store.read_keys(SIMILARITY, gains.select(*_ITEM_PAIR))
-    updated = materialize(
-        gains.join(stored.select(*_ITEM_PAIR, F.struct(*PAIRING_SUMS).alias("old")), _ITEM_PAIR, "left").select(
-            *_ITEM_PAIR,
-            or_zero("old.pairings").cast("bigint").alias("n_before"),
-            *((F.col(name) + or_zero(f"old.{name}")).alias(name) for name in PAIRING_SUMS),
-        )
-    ).withColumn("weight", pearson_weight())
+    cells = _kept_cells(store.read(CELLS), added, users, items, store.read(SETTINGS).first()["threshold"])
+    changing = materialize(seen_rows(cells, cells.where("changed"), USER))
+    gains = co_rating_sums(changing, USER, ITEM, _gained_terms, diagonal=True, keep=_either_changed)
+    gains = materialize(gains.withColumn("n_shared", F.col("new_users")))
+
+    stored = store.read_keys(SIMILARITY, as_items(gains.select(*MEMBERS)))
+    sums = gains.join(stored.select(*_ITEM_PAIR, F.struct(*_PAIR_STATE)).toDF(*MEMBERS, "old"), MEMBERS, "left")
+    wider = {name: F.least if name.startswith("low") else F.greatest for name in PAIRING_RANGES}
+    sums = sums.withColumns(
+        {name: F.col(name) + or_zero(f"old.{name}") for name in _ADDED_UP}
+        | {name: widen(name, f"old.{name}") for name, widen in wider.items()}
+    )
+    n_before = or_zero("old.pairings").cast("bigint").alias("n_before")
+    updated = as_items(with_weights(sums, cells.select(*PAIR, "after.*"), USER, ITEM, n_before, *_PAIR_STATE))
 
     grew = F.col("n") > F.col("n_before")
     with store.commit("refresh") as commit:
@@ -104,18 +114,17 @@ def _support_change(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
     return both.select(key, or_zero("old").alias("n_before"), (or_zero("old") + or_zero("new")).alias("n"))
 
 
-def _changing_cells(old: DataFrame, added: DataFrame, users: DataFrame, items: DataFrame, threshold: int) -> DataFrame:
-    """The kept cells, as they were ``before`` and are ``after``, of each user for whom any cell has changed."""
+def _kept_cells(old: DataFrame, added: DataFrame, users: DataFrame, items: DataFrame, threshold: int) -> DataFrame:
+    """The cells that pruning now keeps, as they were ``before`` and are ``after``, and whether each ``changed``."""
     rows = old.withColumn("was_kept", F.lit(True)).unionByName(added.withColumn("was_kept", F.lit(False)))
     for support, key in ((users, USER), (items, ITEM)):
         kept_ids = support.where(F.col("n") > threshold).select(key, (F.col("n_before") > threshold).alias("was_in"))
         rows = lookup(rows, kept_ids, key).withColumn("was_kept", F.col("was_kept") & F.col("was_in")).drop("was_in")
     before = (or_zero(F.sum(F.when(F.col("was_kept"), F.col(name)))).alias(name) for name in _CELL_SUMS)
-    after = (F.sum(name).alias(name) for name in _CELL_SUMS)
+    after = *(F.sum(name).alias(name) for name in _CELL_SUMS), F.min("low").alias("low"), F.max("high").alias("high")
     changed = (~F.bool_and("was_kept")).alias("changed")
     sums = F.struct(*before).alias("before"), F.struct(*after).alias("after")
-    cells = materialize(rows.groupBy(*PAIR).agg(*sums, changed))
-    return materialize(seen_rows(cells, cells.where("changed"), USER))
+    return materialize(rows.groupBy(*PAIR).agg(*sums, changed))
 
 
 def _either_changed(left: Column, right: Column) -> Column:
@@ -124,4 +133,6 @@ def _either_changed(left: Column, right: Column) -> Column:
 
 def _gained_terms(left: Column, right: Column) -> dict[str, Column]:
     before = pairing_terms(left["before"], right["before"])
-    return {name: term - before[name] for name, term in pairing_terms(left["after"], right["after"]).items()}
+    gains = {name: term - before[name] for name, term in pairing_terms(left["after"], right["after"]).items()}
+    gains["new_users"] = (before["pairings"] == 0).cast("int")
+    return gains | pairing_ranges(left["after"], right["after"])

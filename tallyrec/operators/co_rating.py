@@ -5,14 +5,14 @@ to themselves would put the square of the largest group into one task. ``co_rati
 
 * A large group is cut into slices, and each two slices form a tile of bounded size that any task can take.
   The task adds a tile's products straight into partial sums, so only sums are shuffled or stored.
-* If only pairs with ``min_shared`` common groups matter, the few groups that dwarf the rest are not multiplied
-  out. Their terms are looked up for the pairs that the other groups find. Those can only miss a pair whose
-  members are both in ``min_shared`` dominant groups, so only such members, if there are any, are tiled for it.
+* If only pairs with ``min_shared`` common groups matter, the groups that dwarf the rest are not multiplied out.
+  Their terms are looked up for the pairs that the other groups find. Those can only miss a pair whose members
+  are both in ``min_shared`` dominant groups. The caller may say which of those pairs it needs; else they are tiled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
 from tallyrec.execution import materialize, materialize_all, task_count
 from tallyrec.functions.numeric import or_zero
-from tallyrec.operators.relational import computed_once, lookup, seen_rows
+from tallyrec.operators.relational import count_by, lookup
 
 SLICE_SIZE = 1024
 PRODUCTS_PER_TASK = 8_000_000
 
-# A group is dominant if it needs slicing and has this share of the products of all ordinary groups.
+# A group is dominant if it needs slicing and has this share of the products of all groups that do not.
 DOMINANT_SHARE = 0.1
-MAX_DOMINANT_GROUPS = 8
+
+MEMBERS = ["first", "second"]
 
 Terms = Callable[[Column, Column], Mapping[str, Column]]
 PairFilter = Callable[[Column, Column], Column]
+Needed = Callable[[DataFrame], DataFrame]
 
 
 def co_rating_sums(
@@ -42,67 +44,118 @@ def co_rating_sums(
     min_shared: int = 1,
     diagonal: bool = False,
     keep: PairFilter | None = None,
-    slice_size: int = SLICE_SIZE,
+    needed: Needed | None = None,
+    slice_size: int | None = None,
 ) -> DataFrame:
     """One row per two members with at least ``min_shared`` common groups, with sums over those groups.
 
     ``cells`` has one row per group and member and is read several times. ``terms`` and ``keep`` receive two
-    cells of one group as structs of the columns other than ``group``: ``terms`` names the values to sum, and
-    ``keep`` says whether the two count at all. The result has ``first`` and ``second`` in ascending order,
-    their number of common groups ``n_shared``, and the sums. ``diagonal`` also pairs members with themselves.
+    cells of one group as structs of the columns other than ``group``: ``terms`` names the values to combine as
+    ``sum_terms`` does, and ``keep`` says whether the two count at all. The result has ``first`` and ``second`` in
+    ascending order, their number of common groups ``n_shared``, and the sums. ``diagonal`` also pairs members
+    with themselves.
+
+    ``needed`` receives the dominant groups' cells of the members that those groups alone could pair, and returns
+    two columns of members. Of the pairs that only dominant groups share, just these are then in the result.
     """
+    slice_size = slice_size or SLICE_SIZE
 
-    def all_terms(left: Column, right: Column) -> dict[str, Column]:
-        return {"n_shared": F.lit(1), **(terms(left, right) if terms else {})}
+    def summed(products: DataFrame) -> DataFrame:
+        return sum_terms(products.where(keep(F.col("left"), F.col("right")) if keep else F.lit(True)), terms)
 
-    packed = cells.select(group, member, F.struct(member, *cells.drop(group, member).columns).alias("cell"))
-    products, large = _group_sizes(packed, group, slice_size)
-    dominant = _dominant_groups(large, products) if large is not None and min_shared > 1 else []
-    is_ordinary = ~F.col(group).isin(dominant)
-    if dominant:
-        held = _dominant_cells(packed, group, member, dominant)
-        in_enough = held.where(F.size(F.array_compact("cells")) >= min_shared)
-        packed = packed.where(is_ordinary).union(seen_rows(packed.where(~is_ordinary), in_enough, member))
-        products, large = _group_sizes(packed, group, slice_size)
+    products, small_products, large = _group_sizes(cells, group, slice_size)
+    dominant = large and large.where(F.pow("size", 2) / 2 > DOMINANT_SHARE * small_products)
+    if min_shared == 1 or products <= 2 * small_products or dominant.isEmpty():
+        tiled = _products(cells, group, member, products, large, slice_size, diagonal)
+        return summed(tiled).where(F.col("n_shared") >= min_shared)
 
-    tile = [group, "low", "high"]
-    placed = _place_in_tiles(packed, large, group, member, slice_size)
-    spread = placed.repartition(task_count(cells.sparkSession, products, PRODUCTS_PER_TASK), *tile)
-    tiles = spread.groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    left, right = F.col("left"), F.col("right")
-    sums = (
-        _tile_products(tiles, diagonal)
-        .where(keep(left, right) if keep else F.lit(True))
-        .groupBy(left[member].alias("first"), right[member].alias("second"))
-        .agg(*(F.sum(_only_if(is_ordinary, term)).alias(name) for name, term in all_terms(left, right).items()))
-    )
-    if dominant:
-        sums = _add_dominant_terms(sums, held, len(dominant), all_terms, keep)
-    return sums.where(F.col("n_shared") >= min_shared)
+    held = materialize(lookup(cells, dominant, group, "left_semi"))
+    in_enough = materialize(count_by(held, member).where(F.col("n") >= min_shared).drop("n"))
+    linked, ordinary = lookup(held, in_enough, member, "left_semi"), lookup(cells, dominant, group, "left_anti")
+    multiplied = materialize(ordinary if needed else ordinary.union(linked))
+    products, _, large = _group_sizes(multiplied, group, slice_size)
+    sums = materialize(summed(_products(multiplied, group, member, products, large, slice_size, diagonal)))
 
+    if needed:
+        pairs = sums.select(*MEMBERS).union(needed(materialize(linked)))
+        pairs = pairs.where(F.lit(diagonal) | (F.col("first") != F.col("second")))
+    else:
+        one_end, other_end = (lookup(sums, in_enough.toDF(end), end, "left_anti") for end in MEMBERS)
+        pairs = one_end.union(other_end).select(*MEMBERS)
+    both = sums.unionByName(summed(shared_cells(pairs, held, group, member)))
+    totals = both.groupBy(*MEMBERS).agg(*(_combined(name, F.col(name)) for name in both.drop(*MEMBERS).columns))
+    return totals.where(F.col("n_shared") >= min_shared)
 
-def _only_if(condition: Column, term: Column) -> Column:
-    return F.when(condition, term).otherwise(0)
 
+def _combined(name: str, term: Column) -> Column:
+    return {"low": F.min, "high": F.max}.get(name.partition("_")[0], F.sum)(term).alias(name)
 
-def _group_sizes(cells: DataFrame, group: str, slice_size: int) -> tuple[float, DataFrame | None]:
-    """The number of products in all groups, and the ``size`` of those that need slicing, if there are any."""
-    sizes = cells.groupBy(group).agg(F.count("*").alias("size"))
-    products, largest = sizes.agg(or_zero(F.sum(F.pow("size", 2) / 2)), or_zero(F.max("size"))).first()
-    return products, materialize(sizes.where(F.col("size") > slice_size)) if largest > slice_size else None
 
+def sum_terms(products: DataFrame, terms: Terms | None) -> DataFrame:
+    """Per ``first`` and ``second``: the number ``n_shared`` of products, and their ``terms`` summed.
 
-def _dominant_groups(large: DataFrame, products: float) -> list:
-    """The largest groups, as far as they are worth setting aside."""
-    largest = {key: size**2 / 2 for key, size in large.orderBy(F.desc("size")).take(MAX_DOMINANT_GROUPS)}
-    ordinary = products - sum(largest.values())
-    return [key for key, own in largest.items() if own > DOMINANT_SHARE * ordinary]
+    Of the terms whose names start with ``low_`` or ``high_``, the least or the greatest is taken instead.
+    """
+    values = {"n_shared": F.lit(1), **(terms(F.col("left"), F.col("right")) if terms else {})}
+    return products.groupBy(*MEMBERS).agg(*(_combined(name, term) for name, term in values.items()))
+
+
+def _packed(cells: DataFrame, group: str, member: str) -> DataFrame:
+    return cells.select(group, member, F.struct(member, *cells.drop(group, member).columns).alias("cell"))
 
 
-def _dominant_cells(packed: DataFrame, group: str, member: str, dominant: Sequence) -> DataFrame:
-    """Each member of a dominant group with its ``cells``: one per such group, null where it has none."""
-    cell_in = (F.first(F.when(F.col(group) == key, F.col("cell")), ignorenulls=True) for key in dominant)
-    return materialize(packed.where(F.col(group).isin(dominant)).groupBy(member).agg(F.array(*cell_in).alias("cells")))
+def shared_cells(pairs: DataFrame, cells: DataFrame, group: str, member: str) -> DataFrame:
+    """For each distinct one of the two-column ``pairs``, its ``left`` and ``right`` cell in every common group.
+
+    The pair is ``first <= second``. It walks the groups of the member that has fewer and looks the other one up,
+    so the work does not depend on the size of any group.
+    """
+    pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
+    degrees, packed = materialize(count_by(cells, member)), _packed(cells, group, member)
+    sized = lookup(pairs.distinct(), degrees.toDF("first", "n_first"), "first")
+    sized = lookup(sized, degrees.toDF("second", "n_second"), "second")
+    sized = sized.select(*MEMBERS, (F.col("n_second") < F.col("n_first")).alias("swapped"))
+
+    def in_turn(one: str, other: str) -> Column:
+        return F.when(F.col("swapped"), F.col(other)).otherwise(F.col(one))
+
+    ends = sized.withColumns({"near": in_turn("first", "second"), "far": in_turn("second", "first")})
+    # The pairs are few beside the rows that they fan out to, so their size would earn them too few tasks.
+    ends = ends.repartition(cells.sparkSession.sparkContext.defaultParallelism, *MEMBERS)
+    walked = lookup(ends, packed.toDF(group, "near", "near_cell"), "near")
+    found = lookup(walked, packed.toDF(group, "far", "far_cell"), [group, "far"])
+    left, right = in_turn("near_cell", "far_cell"), in_turn("far_cell", "near_cell")
+    return found.select(*MEMBERS, left.alias("left"), right.alias("right"))
+
+
+def pairs_within_groups(chosen: DataFrame, cells: DataFrame, group: str, member: str) -> DataFrame:
+    """Each ``chosen`` member beside every member that ``cells`` has in the same group, which is cut into slices."""
+    slices = cells.groupBy(group).agg(F.ceil(F.count("*") / SLICE_SIZE).alias("slices"))
+    own, every = F.pmod(F.xxhash64(member), "slices"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    left = lookup(chosen, slices, group).select(group, member, every).toDF(group, "first", "slice")
+    right = lookup(cells, slices, group).select(group, member, own).toDF(group, "second", "slice")
+    return left.join(right, [group, "slice"]).select(*MEMBERS)
+
+
+def _group_sizes(cells: DataFrame, group: str, slice_size: int) -> tuple[float, float, DataFrame | None]:
+    """The products in all groups and in those of one slice, and the ``size`` of the others, if there are any."""
+    sizes = cells.groupBy(group).agg(F.count("*").alias("size"))
+    own, is_large = F.pow("size", 2) / 2, F.col("size") > slice_size
+    totals = or_zero(F.sum(own)), or_zero(F.sum(F.when(~is_large, own))), F.count_if(is_large)
+    products, small_products, n_large = sizes.agg(*totals).first()
+    return products, small_products, materialize(sizes.where(is_large)) if n_large else None
+
+
+def _products(
+    cells: DataFrame, group: str, member: str, count: float, large: DataFrame | None, slice_size: int, diagonal: bool
+) -> DataFrame:
+    """All ``count`` products of two cells of one group, from tiles that are spread evenly over the tasks."""
+    tile = [group, "low", "high"]
+    placed = _place_in_tiles(_packed(cells, group, member), large, group, member, slice_size)
+    spread = placed.repartition(task_count(cells.sparkSession, count, PRODUCTS_PER_TASK), *tile)
+    tiles = spread.groupBy(*tile).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    members = {"first": F.col("left")[member], "second": F.col("right")[member]}
+    return _tile_products(tiles, diagonal).withColumns(members)
 
 
 def _place_in_tiles(packed: DataFrame, large: DataFrame | None, group: str, member: str, slice_size: int) -> DataFrame:
@@ -131,21 +184,6 @@ def _tile_products(tiles: DataFrame, diagonal: bool) -> DataFrame:
     )
 
 
-def _add_dominant_terms(
-    sums: DataFrame, held: DataFrame, groups: int, terms: Terms, keep: PairFilter | None
-) -> DataFrame:
-    """Add to each pair's sums the terms of the dominant groups that hold both of its members."""
-    joined = lookup(sums, held.toDF("first", "lefts"), "first", "left")
-    joined = lookup(joined, held.toDF("second", "rights"), "second", "left")
-    for index in range(groups):
-        left, right = F.col("lefts")[index], F.col("rights")[index]
-        counts = left.isNotNull() & right.isNotNull() & (keep(left, right) if keep else True)
-        joined = joined.withColumns(
-            {name: F.col(name) + _only_if(counts, term) for name, term in terms(left, right).items()}
-        )
-    return computed_once(joined.select(*sums.columns))
-
-
 def neighbour_ratings(
     targets: DataFrame, by_user: DataFrame, by_item: DataFrame, long_list: int = SLICE_SIZE
 ) -> DataFrame:

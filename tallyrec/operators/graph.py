@@ -7,7 +7,7 @@ from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
@@ -15,7 +15,7 @@ from tallyrec.execution import materialize, materialize_all, release
 from tallyrec.functions.numeric import or_zero
 from tallyrec.operators.ratings import stack_kinds
 from tallyrec.operators.relational import count_by, lookup
-from tallyrec.operators.similarity import item_weights, similar_items
+from tallyrec.operators.similarity import similar_items
 
 REMAINDER_EDGES = 50_000
 
@@ -26,20 +26,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def prune_to_core(ratings: DataFrame, threshold: int) -> DataFrame:
     """The largest subset of the ratings in which every id has more than ``threshold`` rows.
 
-    Adds ``user_rows`` and ``item_rows``, counted within that subset. Each step drops the ids that have run
-    low and takes their rows off their partners' counts, so only the counts are rewritten, never the ratings.
+    Adds ``user_rows`` and ``item_rows``, counted within that subset. Each step drops the ids that have run low and
+    takes their rows off their partners' counts. It reads stored cells rather than the ratings, and these are cut
+    down to the surviving ids whenever a quarter of their rows has fallen.
     """
     low = F.col("n") <= threshold
 
+    def rows_by(cells: DataFrame, key: str, name: str = "n") -> DataFrame:
+        return cells.groupBy(key).agg(F.sum("rows").alias(name))
+
     def after_losses(counts: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        lost = count_by(lookup(ratings, partners.where(low), partner_key, "left_semi"), key).toDF(key, "lost")
+        lost = rows_by(lookup(cells, partners.where(low), partner_key, "left_semi"), key, "lost")
         return counts.where(~low).join(lost, key, "left").select(key, (F.col("n") - or_zero("lost")).alias("n"))
 
-    users, items = materialize_all(count_by(ratings, USER), count_by(ratings, ITEM))
-    while not users.union(items).where(low).isEmpty():
+    def progress() -> Row:
+        """The number of ids that have run low, and of rows left, counted once for either side."""
+        return users.union(items).agg(F.count_if(low), or_zero(F.sum("n"))).first()
+
+    cells = materialize(count_by(ratings, *PAIR).withColumnRenamed("n", "rows"))
+    users, items = materialize_all(rows_by(cells, USER), rows_by(cells, ITEM))
+    falling, stored_rows = progress()
+    while falling:
         earlier = users, items
         users, items = materialize_all(after_losses(users, USER, items, ITEM), after_losses(items, ITEM, users, USER))
         release(*earlier)
+        falling, rows_left = progress()
+        if falling and rows_left <= 0.75 * stored_rows:
+            outgrown, stored_rows = cells, rows_left
+            cells = materialize(lookup(lookup(cells, users, USER, "left_semi"), items, ITEM, "left_semi"))
+            release(outgrown)
+    release(cells)
     return lookup(lookup(ratings, users.toDF(USER, "user_rows"), USER), items.toDF(ITEM, "item_rows"), ITEM)
 
 
@@ -137,6 +153,6 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 
 def similar_item_groups(cells: DataFrame, min_weight: float = 0.8, min_pairings: int = 10) -> DataFrame:
     """Each item with the group that strong, well-supported Pearson weights chain it to."""
-    links = similar_items(item_weights(cells), min_pairings).where(F.col("weight") >= min_weight)
+    links = similar_items(cells, min_pairings).where(F.col("weight") >= min_weight)
     groups = connected_components(cells.select(ITEM).distinct(), links.select(ITEM, NEIGHBOUR))
     return groups.toDF(ITEM, "group_id", "group_size")

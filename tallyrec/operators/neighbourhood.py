@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
 from tallyrec.execution import concurrently, materialize
 from tallyrec.functions.numeric import MIN_STARS, clamp, or_zero, safe_ratio
-from tallyrec.operators.co_rating import neighbour_ratings
+from tallyrec.operators.co_rating import neighbour_ratings, pairs_within_groups
 from tallyrec.operators.cold_start import WARM, cold_start_fallback, warm_rows
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import NEIGHBOUR_SUPPORT, RatingMeans, prune_by_support, rating_cells
 from tallyrec.operators.relational import lookup, seen_rows
-from tallyrec.operators.similarity import item_weights, rounded_weight, similar_items, user_peers
+from tallyrec.operators.similarity import item_weights, positive_neighbours, rounded_weight, user_peers
 
 History = Literal["train", "test"]
 
@@ -65,13 +65,29 @@ class ItemModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, threshold: int = NEIGHBOUR_SUPPORT, means: RatingMeans | None = None
+        cls,
+        ratings: DataFrame,
+        threshold: int = NEIGHBOUR_SUPPORT,
+        means: RatingMeans | None = None,
+        targets: DataFrame | None = None,
     ) -> ItemModel:
-        """Learn from the ratings whose user and item each have more than ``threshold`` rows."""
+        """Learn from the ratings whose user and item each have more than ``threshold`` rows.
+
+        A model for given ``targets`` is good for those rows alone. It spares the weights that they do not read
+        among the items of dominant users, of which there can be the square of such a user's ratings.
+        """
         means = means or RatingMeans.of(ratings)
         cells = supported_cells(ratings, threshold, means)
+
+        def read_by_targets(dominant: DataFrame) -> DataFrame:
+            asked = seen_rows(targets.select(*PAIR).distinct(), dominant, ITEM)
+            rated = seen_rows(cells.select(*PAIR), dominant, ITEM).union(asked)
+            return pairs_within_groups(asked, rated, USER, ITEM)
+
         weights, known = concurrently(
-            ratings.sparkSession, lambda: materialize(item_weights(cells)), lambda: means.restricted_to(cells)
+            ratings.sparkSession,
+            lambda: item_weights(cells, None if targets is None else read_by_targets),
+            lambda: means.restricted_to(cells),
         )
         return cls(cells, weights, known)
 
@@ -109,7 +125,7 @@ class ItemModel:
         """Predict the warm ``rows`` from the user's ``k`` other rated items of highest positive weight."""
         warm = warm_rows(rows, self.known)
         once_each = rated_items(self.cells).withColumns({"total": F.col("total") / F.col("n"), "n": F.lit(1)})
-        candidates = neighbour_ratings(warm, once_each, similar_items(self.weights, min_pairings=0))
+        candidates = neighbour_ratings(warm, once_each, positive_neighbours(self.weights))
         predicted = _weighted_average(warm, top_k(candidates, PAIR, [F.desc("weight"), NEIGHBOUR], k))
         return predicted.withColumn("n_neighbours", F.col("n_neighbours").cast("int"))
 
@@ -140,7 +156,7 @@ def item_based_cf(
     train: DataFrame, test: DataFrame, threshold: int = NEIGHBOUR_SUPPORT, history: History = "train"
 ) -> DataFrame:
     """Fit an ``ItemModel`` and score every test row with it."""
-    return ItemModel.fit(train, threshold).score(test, history)
+    return ItemModel.fit(train, threshold, targets=test).score(test, history)
 
 
 def user_based_cf(train: DataFrame, test: DataFrame, threshold: int = NEIGHBOUR_SUPPORT) -> DataFrame:

@@ -55,13 +55,17 @@ def stack_kinds(users: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
-    """One row per user and item: the number ``n`` of its ratings, their ``total`` and their ``squares``.
+    """Per user and item: the number ``n`` of ratings, their ``total`` and ``squares``, and their ``low`` and ``high``.
 
     Models work on these cells, so any number of repeats of a pair costs them one row.
     """
     rating = F.col(RATING)
     return ratings.groupBy(*PAIR).agg(
-        F.count("*").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
+        F.count("*").alias("n"),
+        F.sum(rating).alias("total"),
+        F.sum(rating * rating).alias("squares"),
+        F.min(rating).alias("low"),
+        F.max(rating).alias("high"),
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, USER
 from tallyrec.execution import materialize
-from tallyrec.functions.numeric import clamp, clean_difference, round_to, safe_ratio
-from tallyrec.operators.co_rating import co_rating_sums
+from tallyrec.functions.numeric import clean_difference, round_to, safe_ratio
+from tallyrec.operators.co_rating import MEMBERS, Needed, co_rating_sums, pairs_within_groups, shared_cells, sum_terms
 from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import rating_cells
 from tallyrec.operators.relational import computed_once, count_by, lookup
@@ -26,8 +26,10 @@ WEIGHT_PLACES = 9
 USERS_FOR_A_WEIGHT = 2
 
 PAIRING_SUMS = ("pairings", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
+PAIRING_RANGES = ("low_x", "high_x", "low_y", "high_y")
 
-_AS_ITEMS = {"first": "item_i", "second": "item_j"}
+# Where a spread is a smaller share of its sum of squares, subtracting the squared sum leaves too few good digits.
+_WELL_CONDITIONED = 1e-5
 
 
 def pairing_terms(left: Column, right: Column) -> dict[str, Column]:
@@ -42,22 +44,54 @@ def pairing_terms(left: Column, right: Column) -> dict[str, Column]:
     }
 
 
+def pairing_ranges(left: Column, right: Column) -> dict[str, Column]:
+    """The ``PAIRING_RANGES`` of two cells, which tell exactly whether either side has any variance."""
+    return dict(zip(PAIRING_RANGES, (left["low"], left["high"], right["low"], right["high"])))
+
+
+def pearson_terms(left: Column, right: Column) -> dict[str, Column]:
+    """All that ``with_weights`` needs of two cells."""
+    return pairing_terms(left, right) | pairing_ranges(left, right)
+
+
 def pairing_count(name: str = "n_common") -> Column:
     """The number of pairings as an integer. It is summed as a double, which a hot cell cannot overflow."""
     return F.col("pairings").cast("bigint").alias(name)
 
 
-def _comoment(products: str, left: str, right: str) -> Column:
-    """The number of pairings times their centred sum of products."""
-    return clean_difference(F.col("pairings") * F.col(products), F.col(left) * F.col(right))
+def _weight_from_sums() -> Column:
+    """The correlation that summed ``pearson_terms`` describe: 0 without variance, null if they are too coarse."""
+    pairings, x, y = F.col("pairings"), F.col("sum_x"), F.col("sum_y")
+    squares_x, squares_y = pairings * F.col("sum_xx"), pairings * F.col("sum_yy")
+    spread_x, spread_y = squares_x - x * x, squares_y - y * y
+    covariance = clean_difference(pairings * F.col("sum_xy"), x * y, F.col("n_shared"))
+    is_flat = (F.col("low_x") == F.col("high_x")) | (F.col("low_y") == F.col("high_y"))
+    is_precise = (spread_x > _WELL_CONDITIONED * squares_x) & (spread_y > _WELL_CONDITIONED * squares_y)
+    weight = F.when(is_flat | (F.col("n_shared") < USERS_FOR_A_WEIGHT), 0.0)
+    return weight.when(is_precise, _correlation(covariance, spread_x, spread_y))
 
 
-def pearson_weight() -> Column:
-    """The correlation that ``PAIRING_SUMS`` describe, and 0 where either side has no variance."""
-    spread_x, spread_y = _comoment("sum_xx", "sum_x", "sum_x"), _comoment("sum_yy", "sum_y", "sum_y")
-    correlation = safe_ratio(_comoment("sum_xy", "sum_x", "sum_y"), F.sqrt(spread_x * spread_y), 0.0)
-    bounded = F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))
-    return F.when((spread_x > 0) & (spread_y > 0), bounded).otherwise(0.0)
+def _correlation(covariance: Column, spread_x: Column, spread_y: Column) -> Column:
+    return F.least(F.greatest(safe_ratio(covariance, F.sqrt(spread_x * spread_y), 0.0), F.lit(-1.0)), F.lit(1.0))
+
+
+def with_weights(
+    sums: DataFrame, cells: DataFrame, group: str, member: str, *carried: Column | str, zeros: bool = True
+) -> DataFrame:
+    """``first``, ``second``, the ``carried`` columns and the Pearson ``weight`` of summed ``pearson_terms``.
+
+    A much-repeated row can drown a pair's variance in its sums. Such a pair, if there is any, is worked out again
+    from the ``cells``, centred before they are squared. ``zeros`` says whether weights of 0 stay.
+    """
+    wanted = F.lit(zeros) | ~F.col("weight").eqNullSafe(0)
+    weighted = computed_once(sums.select(*MEMBERS, *carried, _weight_from_sums().alias("weight")))
+    table = materialize(weighted.where(wanted))
+    doubtful = table.where(F.col("weight").isNull())
+    if doubtful.isEmpty():
+        return table
+    moments = pair_moments(materialize(shared_cells(doubtful.select(*MEMBERS), cells, group, member)))
+    settled = doubtful.join(moments, MEMBERS).withColumn("weight", _correlation(*map(F.col, ("s_ij", "s_ii", "s_jj"))))
+    return table.where(F.col("weight").isNotNull()).union(materialize(settled.select(*table.columns).where(wanted)))
 
 
 def rounded_weight() -> Column:
@@ -70,44 +104,68 @@ def _positive_weights(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("weight") >= 0.5 / 10**WEIGHT_PLACES).withColumn("weight", rounded_weight())
 
 
-def co_rating_pairs(cells: DataFrame, min_users: int = 1, diagonal: bool = True) -> DataFrame:
-    """``PAIRING_SUMS`` for the items ``item_i <= item_j`` that share ``n_shared >= min_users`` users."""
-    sums = co_rating_sums(cells, USER, ITEM, pairing_terms, min_shared=min_users, diagonal=diagonal)
-    return sums.withColumnsRenamed(_AS_ITEMS)
+def co_rating_pairs(
+    cells: DataFrame, min_users: int = 1, diagonal: bool = True, needed: Needed | None = None
+) -> DataFrame:
+    """Summed ``pearson_terms`` for the items ``first <= second`` that share ``n_shared >= min_users`` users."""
+    return co_rating_sums(cells, USER, ITEM, pearson_terms, min_shared=min_users, diagonal=diagonal, needed=needed)
+
+
+def as_items(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``item_i`` and ``item_j`` for ``first`` and ``second``."""
+    return pairs.withColumnsRenamed({"first": "item_i", "second": "item_j"})
+
+
+def _mean(total: Column, n: Column, low: Column, high: Column) -> Column:
+    """A mean that is exact where all values are the same."""
+    return F.when(low == high, low).otherwise(total / n)
+
+
+def _cell_mean(cell: Column) -> Column:
+    return _mean(cell["total"], cell["n"], cell["low"], cell["high"])
+
+
+def _cell_spread(cell: Column) -> Column:
+    """The sum of the squared distances of a cell's ratings from their own mean."""
+    spread = F.greatest(cell["squares"] - cell["total"] * cell["total"] / cell["n"], F.lit(0.0))
+    return F.when(cell["low"] == cell["high"], 0.0).otherwise(spread)
 
 
 def pair_means(sums: DataFrame) -> DataFrame:
-    """Adds ``mean_i`` and ``mean_j``, the two items' mean ratings over their pairings."""
-    pairings = F.col("pairings")
-    return sums.withColumns({"mean_i": F.col("sum_x") / pairings, "mean_j": F.col("sum_y") / pairings})
+    """Adds ``mean_i`` and ``mean_j``, the two sides' mean ratings over their pairings."""
+    means = (_mean(*map(F.col, (f"sum_{side}", "pairings", f"low_{side}", f"high_{side}"))) for side in "xy")
+    return sums.withColumns(dict(zip(("mean_i", "mean_j"), means)))
 
 
-def pair_moments(sums: DataFrame) -> DataFrame:
-    """Adds ``s_ij``, ``s_ii`` and ``s_jj``: sums of products and squares of ratings centred on ``pair_means``."""
-    moments = {
-        "s_ij": _comoment("sum_xy", "sum_x", "sum_y"),
-        "s_ii": _comoment("sum_xx", "sum_x", "sum_x"),
-        "s_jj": _comoment("sum_yy", "sum_y", "sum_y"),
-    }
-    return sums.withColumns({name: moment / F.col("pairings") for name, moment in moments.items()})
+def _beside_means(shared: DataFrame) -> DataFrame:
+    return lookup(shared, pair_means(sum_terms(shared, pearson_terms)).select(*MEMBERS, "mean_i", "mean_j"), MEMBERS)
+
+
+def pair_moments(shared: DataFrame) -> DataFrame:
+    """Per pair of ``shared_cells``, the sums of centred products ``s_ij`` and squares ``s_ii`` and ``s_jj``."""
+    left, right = F.col("left"), F.col("right")
+    d_i, d_j = _cell_mean(left) - F.col("mean_i"), _cell_mean(right) - F.col("mean_j")
+    pairings = left["n"].cast("double") * right["n"]
+    agreeing, opposed = (F.sum(F.greatest(sign * pairings * d_i * d_j, F.lit(0.0))) for sign in (1, -1))
+    return _beside_means(shared).groupBy(*MEMBERS).agg(
+        clean_difference(agreeing, opposed, F.count("*")).alias("s_ij"),
+        F.sum(pairings * d_i * d_i + right["n"] * _cell_spread(left)).alias("s_ii"),
+        F.sum(pairings * d_j * d_j + left["n"] * _cell_spread(right)).alias("s_jj"),
+    )
 
 
-def center_pairs(ratings: DataFrame) -> DataFrame:
-    """The scatter behind the weight of items ``item_i < item_j``, with equal pairings counted rather than listed.
+def center_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The scatter behind the weight of each of the item ``pairs``, with equal pairings counted rather than listed.
 
-    ``n_pairings`` of their pairings have ratings that lie ``d_i`` and ``d_j`` from the ``pair_means``.
+    ``n_pairings`` of a pair's pairings have ratings that lie ``d_i`` and ``d_j`` from its ``pair_means``.
     """
-    stars = materialize(count_by(ratings.select(USER, F.struct(ITEM, RATING).alias("stars")), USER, "stars"))
-    counted = co_rating_sums(stars, USER, "stars", lambda left, right: {"n_pairings": left["n"] * right["n"]})
-    combinations = counted.withColumns({"item_i": F.col("first")[ITEM], "item_j": F.col("second")[ITEM]})
-    means = pair_means(co_rating_pairs(materialize(rating_cells(ratings)), diagonal=False))
-    return combinations.join(means, ["item_i", "item_j"]).select(
-        "item_i",
-        "item_j",
-        (F.col("first")[RATING] - F.col("mean_i")).alias("d_i"),
-        (F.col("second")[RATING] - F.col("mean_j")).alias("d_j"),
-        "n_pairings",
-    )
+    stars = count_by(ratings, *PAIR, RATING)
+    rating, n = F.col(RATING), F.col("n")
+    stars = stars.withColumns({"total": n * rating, "squares": n * rating * rating, "low": rating, "high": rating})
+    shared = _beside_means(materialize(shared_cells(pairs, materialize(stars), USER, ITEM)))
+    d_i, d_j = F.col("left")[RATING] - F.col("mean_i"), F.col("right")[RATING] - F.col("mean_j")
+    scatter = shared.groupBy(*MEMBERS, d_i.alias("d_i"), d_j.alias("d_j"))
+    return as_items(scatter.agg(F.sum(F.col("left.n") * F.col("right.n")).alias("n_pairings")))
 
 
 def both_ways(pairs: DataFrame, ids: tuple[str, str], *values: tuple[str, str]) -> DataFrame:
@@ -125,9 +183,8 @@ def both_ways(pairs: DataFrame, ids: tuple[str, str], *values: tuple[str, str])
 
 def item_similarity(cells: DataFrame) -> DataFrame:
     """The whole Pearson matrix: every ordered pair of items with a pairing, zero weights and diagonal too."""
-    upper = pair_means(co_rating_pairs(cells)).select(
-        "item_i", "item_j", pairing_count(), "mean_i", "mean_j", pearson_weight().alias("weight")
-    )
+    sums = pair_means(co_rating_pairs(cells))
+    upper = as_items(with_weights(sums, cells, USER, ITEM, pairing_count(), "mean_i", "mean_j"))
     return both_ways(upper, ("item_i", "item_j"), ("mean_i", "mean_j"))
 
 
@@ -136,51 +193,62 @@ def sampled_similarity(ratings: DataFrame, per_user: int = 50) -> DataFrame:
 
     The pairings then grow only in step with the number of users; ``n_sampled`` counts those behind a weight.
     """
-    sums = co_rating_pairs(materialize(rating_cells(sample_per_user(ratings, per_user))), diagonal=False)
-    return sums.select("item_i", "item_j", pairing_count("n_sampled"), pearson_weight().alias("weight"))
+    cells = materialize(rating_cells(sample_per_user(ratings, per_user)))
+    return as_items(with_weights(co_rating_pairs(cells, diagonal=False), cells, USER, ITEM, pairing_count("n_sampled")))
 
 
-def item_weights(cells: DataFrame) -> DataFrame:
-    """The part of the Pearson matrix that is not 0: ``item_id``, ``neighbour_id``, ``weight``, ``pairings``."""
-    upper = co_rating_pairs(cells, USERS_FOR_A_WEIGHT).select(
-        F.col("item_i").alias(ITEM), F.col("item_j").alias(NEIGHBOUR), pearson_weight().alias("weight"), "pairings"
-    )
-    return both_ways(computed_once(upper).where(F.col("weight") != 0), (ITEM, NEIGHBOUR))
+def item_weights(cells: DataFrame, needed: Needed | None = None) -> DataFrame:
+    """The part of the Pearson matrix that is not 0: ``item_id``, ``neighbour_id``, ``weight``, ``pairings``.
+
+    Of the pairs that only dominant users share, ``needed`` picks those to work out; see ``co_rating_sums``.
+    """
+    sums = co_rating_pairs(cells, USERS_FOR_A_WEIGHT, needed=needed)
+    upper = with_weights(sums, cells, USER, ITEM, "pairings", zeros=False).toDF(ITEM, NEIGHBOUR, "pairings", "weight")
+    return both_ways(upper.select(ITEM, NEIGHBOUR, "weight", "pairings"), (ITEM, NEIGHBOUR))
+
+
+def positive_neighbours(weights: DataFrame) -> DataFrame:
+    """The ``item_weights`` between different items that are positive once rounded."""
+    return _positive_weights(weights.where(F.col(ITEM) != F.col(NEIGHBOUR)))
 
 
-def similar_items(weights: DataFrame, min_pairings: int) -> DataFrame:
-    """The ``item_weights`` between different items that are well supported and, once rounded, positive."""
-    return _positive_weights(weights.where((F.col(ITEM) != F.col(NEIGHBOUR)) & (F.col("pairings") >= min_pairings)))
+def similar_items(cells: DataFrame, min_pairings: int) -> DataFrame:
+    """The ``positive_neighbours`` that have at least ``min_pairings`` pairings."""
 
+    def within_reach(dominant: DataFrame) -> DataFrame:
+        # Two items have no more pairings than the stronger one has with itself.
+        strong = dominant.groupBy(ITEM).agg(F.sum(F.pow("n", 2)).alias("own")).where(F.col("own") >= min_pairings)
+        return pairs_within_groups(lookup(dominant, strong, ITEM, "left_semi"), dominant, USER, ITEM)
 
-def top_item_neighbours(weights: DataFrame, k: int = 10, min_pairings: int = 5) -> DataFrame:
+    return positive_neighbours(item_weights(cells, within_reach).where(F.col("pairings") >= min_pairings))
+
+
+def top_item_neighbours(cells: DataFrame, k: int = 10, min_pairings: int = 5) -> DataFrame:
     """Each item's ``k`` most similar items; ties go to more pairings and then to the smaller id."""
     order = [F.desc("weight"), F.desc("pairings"), NEIGHBOUR]
-    best = top_k(similar_items(weights, min_pairings), [ITEM], order, k)
+    best = top_k(similar_items(cells, min_pairings), [ITEM], order, k)
     return best.select(ITEM, "place", NEIGHBOUR, "weight", pairing_count())
 
 
 def adjusted_cosine(cells: DataFrame) -> DataFrame:
     """The cosine between items ``item_i < item_j`` over their pairings, with ratings centred per user."""
-    user_means = materialize(cells.groupBy(USER).agg((F.sum("total") / F.sum("n")).alias("user_mean")))
-    n, total = F.col("n"), F.col("total")
-    offset = clean_difference(total / n, F.col("user_mean"))
-    own_spread = clean_difference(F.col("squares"), total * total / n)
+    n, cell = F.col("n"), F.struct("n", "total", "squares", "low", "high")
+    user_mean = _mean(F.sum("total"), F.sum(n), F.min("low"), F.max("high"))
+    user_means = materialize(cells.groupBy(USER).agg(user_mean.alias("user_mean"), F.count("*").alias("user_cells")))
+    offset = clean_difference(_cell_mean(cell), F.col("user_mean"), F.col("user_cells"))
     centred = lookup(cells, user_means, USER).select(
-        *PAIR, n, (n * offset).alias("total"), (own_spread + n * offset * offset).alias("squares")
+        *PAIR, n, (n * offset).alias("total"), (_cell_spread(cell) + n * offset * offset).alias("squares")
     )
-    cosine = safe_ratio(F.col("sum_xy"), F.sqrt(F.col("sum_xx") * F.col("sum_yy")), 0.0)
-    sums = co_rating_pairs(materialize(centred), diagonal=False).withColumn("weight", clamp(cosine, -1.0, 1.0))
-    return sums.select("item_i", "item_j", pairing_count(), rounded_weight().alias("weight"))
+    sums = co_rating_sums(materialize(centred), USER, ITEM, pairing_terms)
+    sums = sums.withColumn("weight", _correlation(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy")))
+    return as_items(sums.select(*MEMBERS, pairing_count(), rounded_weight().alias("weight")))
 
 
 def user_peers(cells: DataFrame, min_items: int = 5) -> DataFrame:
     """Users whose ratings correlate positively over ``n_shared >= min_items`` items, listed both ways."""
-    sums = co_rating_sums(cells, ITEM, USER, pairing_terms, min_shared=min_items)
-    weighted = sums.select(
-        F.col("first").alias(USER), F.col("second").alias(NEIGHBOUR), pearson_weight().alias("weight"), "n_shared"
-    )
-    return both_ways(_positive_weights(computed_once(weighted)), (USER, NEIGHBOUR))
+    sums = co_rating_sums(cells, ITEM, USER, pearson_terms, min_shared=min_items)
+    peers = with_weights(sums, cells, ITEM, USER, "n_shared", zeros=False).toDF(USER, NEIGHBOUR, "n_shared", "weight")
+    return both_ways(_positive_weights(peers.select(USER, NEIGHBOUR, "weight", "n_shared")), (USER, NEIGHBOUR))
 
 
 def top_user_neighbours(peers: DataFrame, k: int = 10) -> DataFrame:

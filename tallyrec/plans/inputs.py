@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrec.execution import scratch_folder
+from tallyrec.operators.neighbourhood import ItemModel
 from tallyrec.operators.ratings import usable_ratings
 from tallyrec.sources.store import Store
 from tallyrec.sources.tables import read_table
@@ -25,6 +26,11 @@ def test(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(read_table(spark, data_dir, "ratings_test"))
 
 
+def item_model(spark: SparkSession, data_dir: str) -> ItemModel:
+    """The item model of the training ratings, with the weights that the test ratings need."""
+    return ItemModel.fit(train(spark, data_dir), targets=test(spark, data_dir))
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the rating feed."""
     return read_table(spark, data_dir, "rating_events")

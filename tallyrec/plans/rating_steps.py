@@ -1,6 +1,7 @@
 """The single steps of the prediction jobs, each run on its own so that its effect can be inspected.
 
-Steps that need predictions to work on take those of the mean fallback.
+Steps that need predictions to work on take those of the mean fallback. The steps of the Pearson weight show
+how it comes about for the *telling pairs*: each warm test item with the three rated items that weigh most for it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tallyrec.operators import (
     similarity,
 )
 from tallyrec.operators.baselines import predict_means
-from tallyrec.operators.neighbourhood import ItemModel
+from tallyrec.operators.co_rating import MEMBERS, shared_cells, sum_terms
 from tallyrec.operators.ratings import FACTOR_SUPPORT, NEIGHBOUR_SUPPORT, RatingMeans
 from tallyrec.plans import inputs
 from tallyrec.sources import lines, sinks
@@ -41,6 +42,16 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_means(inputs.test(spark, data_dir), _means(spark, data_dir))
 
 
+def _telling_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The telling pairs of items, and the cells that their weights come from."""
+    model = inputs.item_model(spark, data_dir)
+    return model.explain(inputs.test(spark, data_dir)).select(ITEM, NEIGHBOUR), model.cells
+
+
+def _telling_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_cells(*_telling_pairs(spark, data_dir), USER, ITEM)
+
+
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the rating files that are neither blank nor a copy of their file's header."""
     raw = read_table(spark, data_dir, "rating_lines")
@@ -116,35 +127,30 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sums over the pairings of every two co-rated items."""
-    return similarity.co_rating_pairs(neighbourhood.supported_cells(inputs.train(spark, data_dir)))
+    """The sums over the pairings of the item pairs that weigh most in the test predictions."""
+    return similarity.as_items(sum_terms(_telling_cells(spark, data_dir), similarity.pairing_terms))
 
 
 def pair_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean ratings of every two co-rated items over their pairings."""
-    return similarity.pair_means(co_rating_pairs(spark, data_dir)).select("item_i", "item_j", "mean_i", "mean_j")
+    """The mean ratings of those item pairs over their pairings."""
+    means = similarity.pair_means(sum_terms(_telling_cells(spark, data_dir), similarity.pearson_terms))
+    return similarity.as_items(means.select(*MEMBERS, "mean_i", "mean_j"))
 
 
 def center_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the pairings of every two co-rated items scatter around those means."""
-    return similarity.center_pairs(_kept(spark, data_dir, NEIGHBOUR_SUPPORT))
+    """How the pairings of those item pairs scatter around their means."""
+    pairs, _ = _telling_pairs(spark, data_dir)
+    return similarity.center_pairs(pairs, _kept(spark, data_dir, NEIGHBOUR_SUPPORT))
 
 
 def pair_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centred sums of products and squares of every two co-rated items."""
-    moments = similarity.pair_moments(co_rating_pairs(spark, data_dir))
-    return moments.select("item_i", "item_j", "s_ij", "s_ii", "s_jj")
-
-
-def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation that those moments give, and 0 where there is no variance to divide by."""
-    weight = numeric.safe_ratio(F.col("s_ij"), F.sqrt(F.col("s_ii") * F.col("s_jj")), 0.0)
-    return pair_moments(spark, data_dir).select("item_i", "item_j", weight.alias("weight"))
+    """The centred sums of products and squares of those item pairs."""
+    return similarity.as_items(similarity.pair_moments(materialize(_telling_cells(spark, data_dir))))
 
 
 def neighbour_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each warm test pair, the user's rated items that have a weight with its item."""
-    neighbours = ItemModel.fit(inputs.train(spark, data_dir)).neighbours(inputs.test(spark, data_dir))
+    neighbours = inputs.item_model(spark, data_dir).neighbours(inputs.test(spark, data_dir))
     return neighbours.select(*PAIR, NEIGHBOUR, "n", "total", "weight")
 
 
@@ -153,9 +159,18 @@ def weighted_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.weighted_sums(neighbour_ratings(spark, data_dir))
 
 
+def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warm test pair's weighted average before it is held to the scale, and 1 where no weight applies."""
+    model, test = inputs.item_model(spark, data_dir), inputs.test(spark, data_dir)
+    targets = cold_start.warm_rows(test, model.known).select(*PAIR).distinct()
+    sums = targets.join(neighbourhood.weighted_sums(model.neighbours(test)), PAIR, "left")
+    average = numeric.safe_ratio(F.col("numerator"), F.col("denominator"), numeric.MIN_STARS)
+    return sums.select(*PAIR, average.alias("average"))
+
+
 def item_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based prediction of each warm test row."""
-    return ItemModel.fit(inputs.train(spark, data_dir)).predict(inputs.test(spark, data_dir))
+    return inputs.item_model(spark, data_dir).predict(inputs.test(spark, data_dir))
 
 
 def clamp(spark: SparkSession, data_dir: str) -> DataFrame:

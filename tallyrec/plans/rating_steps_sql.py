@@ -35,25 +35,33 @@ ENCODE_IDS = f"{_ITEM_NUMBERS} SELECT user_id, idx AS item_idx, rating FROM test
 
 DECODE_IDS = f"{_ITEM_NUMBERS} SELECT item_id, user_id, idx AS item_idx, rating FROM test JOIN numbers USING (item_id)"
 
-CO_RATING_PAIRS = f"""{NEIGHBOURS}
+_TELLING = f"""{NEIGHBOURS},
+telling AS (
+    SELECT DISTINCT least(item_id, neighbour_id) AS item_i, greatest(item_id, neighbour_id) AS item_j
+    FROM neighbours WHERE round(weight, 9) <> 0
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY abs(round(weight, 9)) DESC, neighbour_id) <= 3
+),
+centred AS (
+    SELECT *, x - mean_i AS d_i, y - mean_j AS d_j
+    FROM telling JOIN pairings USING (item_i, item_j) JOIN weights USING (item_i, item_j)
+)"""
+
+CO_RATING_PAIRS = f"""{_TELLING}
 SELECT item_i, item_j, count(DISTINCT user_id) AS n_shared, count(*)::DOUBLE AS pairings, sum(x) AS sum_x,
        sum(y) AS sum_y, sum(x * x) AS sum_xx, sum(y * y) AS sum_yy, sum(x * y) AS sum_xy
-FROM pairings WHERE item_i <= item_j GROUP BY ALL"""
+FROM centred GROUP BY ALL"""
 
-PAIR_MEANS = f"{NEIGHBOURS} SELECT item_i, item_j, mean_i, mean_j FROM weights WHERE item_i <= item_j"
-
-_CENTRED = f"""{NEIGHBOURS},
-centred AS (
-    SELECT item_i, item_j, x - mean_i AS d_i, y - mean_j AS d_j FROM pairings JOIN weights USING (item_i, item_j)
-)"""
+PAIR_MEANS = f"{_TELLING} SELECT DISTINCT item_i, item_j, mean_i, mean_j FROM centred"
 
-CENTER_PAIRS = f"{_CENTRED} SELECT *, count(*) AS n_pairings FROM centred WHERE item_i < item_j GROUP BY ALL"
+CENTER_PAIRS = f"{_TELLING} SELECT item_i, item_j, d_i, d_j, count(*) AS n_pairings FROM centred GROUP BY ALL"
 
-PAIR_MOMENTS = f"""{_CENTRED}
+PAIR_MOMENTS = f"""{_TELLING}
 SELECT item_i, item_j, sum(d_i * d_j) AS s_ij, sum(d_i * d_i) AS s_ii, sum(d_j * d_j) AS s_jj
-FROM centred WHERE item_i <= item_j GROUP BY ALL"""
+FROM centred GROUP BY ALL"""
 
-SAFE_RATIO = f"{NEIGHBOURS} SELECT item_i, item_j, weight FROM weights WHERE item_i <= item_j"
+SAFE_RATIO = f"""{NEIGHBOURS}
+SELECT user_id, item_id, coalesce(sum(total * weight) / sum(n * abs(weight)), 1) AS average
+FROM (SELECT DISTINCT user_id, item_id FROM warm) LEFT JOIN neighbours USING (user_id, item_id) GROUP BY ALL"""
 
 NEIGHBOUR_RATINGS = f"{NEIGHBOURS} SELECT * FROM neighbours"
 

@@ -5,12 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrec.jobs.similarity_table import build_similarity, refresh_similarity
 from tallyrec.operators import co_rating, similarity
+from tallyrec.operators.neighbourhood import item_based_cf
 from tallyrec.operators.ratings import rating_cells
 from tallyrec.operators.sampling import sample_per_user
 from tallyrec.plans import neighbourhood, neighbourhood_sql
 from tests.comparison import assert_rows, run_sql
-from tests.samples import frame, pairings, pearson, random_ratings, ratings
+from tests.samples import event, events, frame, pairings, pearson, random_ratings, ratings
 
 HOT_USERS = [(user, f"i{item}", float(1 + item * len(user) % 5)) for user in ("hot", "hotter") for item in range(24)]
 ROWS = random_ratings(1, users=25, items=20, rows=130) + HOT_USERS + [("hot", "i3", 2.0)] * 3
@@ -18,22 +20,17 @@ ROWS = random_ratings(1, users=25, items=20, rows=130) + HOT_USERS + [("hot", "i
 
 @pytest.mark.parametrize(("min_shared", "diagonal"), [(1, True), (1, False), (2, True), (4, False)])
 def test_tiles_and_set_aside_groups_give_exact_sums(spark, min_shared, diagonal):
+    cells = rating_cells(ratings(spark, ROWS)).checkpoint()
     sums = co_rating.co_rating_sums(
-        rating_cells(ratings(spark, ROWS)),
-        "user_id",
-        "item_id",
-        similarity.pairing_terms,
-        min_shared=min_shared,
-        diagonal=diagonal,
-        slice_size=4,
+        cells, "user_id", "item_id", similarity.pearson_terms, min_shared=min_shared, diagonal=diagonal, slice_size=4
     )
     expected = [
         (i, j, shared, len(paired), sum(x for _, x, _ in paired), sum(y * y for *_, y in paired), pearson(paired))
         for (i, j), paired in pairings(ROWS).items()
         if (i < j or diagonal and i == j) and (shared := len({user for user, *_ in paired})) >= min_shared
     ]
-    columns = ["first", "second", "n_shared", "pairings", "sum_x", "sum_yy", similarity.pearson_weight()]
-    assert_rows(sums.select(*columns), expected)
+    carried = "n_shared", "pairings", "sum_x", "sum_yy"
+    assert_rows(similarity.with_weights(sums, cells, "user_id", "item_id", *carried), expected)
 
 
 def test_users_who_dwarf_the_rest_are_not_multiplied_out(spark):
@@ -53,6 +50,44 @@ def test_ratings_that_doubles_cannot_hold_exactly_still_give_exact_zeros(spark):
     assert_rows(matrix.select("item_i", "item_j", "n_common", "weight", F.col("weight") == 0), expected)
 
 
+def repeated(spark, copies, *rows):
+    """``copies`` of each of the rows."""
+    each = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(copies).select(F.inline(each)).toDF("user_id", "item_id", "rating")
+
+
+@pytest.mark.parametrize("copies", [100_000, 10_000_000])
+def test_much_repeated_row_does_not_drown_the_variance(spark, copies):
+    train = repeated(spark, copies, ("bot", "a", 5.0), ("bot", "b", 5.0))
+    train = train.union(ratings(spark, [("v", "a", 4.0), ("v", "b", 4.0)] + [("v", "c", 3.0)] * 71))
+    assert_rows(item_based_cf(train, ratings(spark, [("v", "a", 1.0)])), [("v", "a", 1.0, "warm", 4.0)])
+
+
+def test_drowned_weights_are_precise_for_items_users_and_a_refresh(spark, store):
+    others = [("v", "a", 1.1), ("v", "b", 2.2), ("w", "a", 4.4), ("w", "b", 1.1), ("x", "a", 2.2)]
+    train = repeated(spark, 1_000_000, ("bot", "a", 3.3), ("bot", "b", 3.3), ("rival", "a", 1.0), ("rival", "c", 1.0))
+    build_similarity(train.union(ratings(spark, others)), store, threshold=0)
+    refreshed = refresh_similarity(events(spark, [event(1, "x", "b", 2.2)]), store)
+    cells = rating_cells(train.union(ratings(spark, [*others, ("x", "b", 2.2)]))).checkpoint()
+    peers = similarity.user_peers(cells.toDF("item_id", "user_id", *cells.columns[2:]), min_items=4)
+    for pairs in (similarity.item_similarity(cells), refreshed, peers):
+        weights = {row[:2]: row["weight"] for row in pairs.collect()}
+        assert weights["a", "b"] == pytest.approx(1 / 6, abs=1e-7)
+
+
+def test_steps_of_a_weight_by_hand(spark):
+    rows = [("u", "a", 5.0), ("u", "a", 3.0), ("u", "b", 4.0), ("v", "a", 1.0), ("v", "b", 1.0), ("w", "a", 2.0)]
+    train = ratings(spark, [*rows, ("u", "c", 1.0)])
+    pairs = frame(spark, [("b", "a"), ("a", "b"), ("a", "unknown")], "one string, other string")
+    shared = co_rating.shared_cells(pairs, rating_cells(train), "user_id", "item_id").checkpoint()
+    sums = co_rating.sum_terms(shared, similarity.pearson_terms)
+    assert_rows(sums, [("a", "b", 2, 3.0, 9.0, 9.0, 35.0, 33.0, 33.0, 1.0, 5.0, 1.0, 4.0)])
+    assert_rows(similarity.pair_means(sums).select("mean_i", "mean_j"), [(3.0, 3.0)])
+    assert_rows(similarity.pair_moments(shared), [("a", "b", 6.0, 8.0, 6.0)])
+    scatter = [("a", "b", 2.0, 1.0, 1), ("a", "b", 0.0, 1.0, 1), ("a", "b", -2.0, -2.0, 1)]
+    assert_rows(similarity.center_pairs(pairs, train), scatter)
+
+
 def test_adjusted_cosine_ignores_a_users_leniency(spark):
     rows = random_ratings(3, users=8, items=6, rows=40) + [("even", item, 3.0) for item in ("x", "y", "z")]
     shifted = [(user, item, stars + 0.1 * len(user)) for user, item, stars in rows]

@@ -7,6 +7,8 @@ import pytest
 
 from tallyrec.operators import sketches
 from tallyrec.operators.events import dated_ratings
+from tallyrec.plans import ratings as rating_plans
+from tallyrec.plans import survey as survey_plans
 from tests.comparison import assert_rows
 from tests.samples import START, event, events, ratings
 
@@ -44,3 +46,20 @@ def test_active_raters_look_back_exactly_thirty_days(spark):
     assert [day["rated_on"] for day in days] == [START.date() + timedelta(offset) for offset in (0, 29, 30)]
     assert [(day["n_events"], day["n_items"]) for day in days] == [(20_000, 1), (20_001, 2), (2, 1)]
     assert [day["n_users"] for day in days] == pytest.approx([20_000, 20_001, 2], rel=0.03)
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (rating_plans.approx_active_raters, "rated_on date, n_events bigint, n_users bigint, n_items bigint"),
+        (rating_plans.approx_hot_keys, "kind string, id string, est_rows bigint, total_rows bigint"),
+        (
+            survey_plans.approx_salary_percentiles,
+            "is_total boolean, country string, n bigint, p50 bigint, p90 bigint, p99 bigint",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_sketch_query_has_rows_and_its_columns(spark, data_dir, query, columns):
+    result = query(spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == columns and not result.isEmpty()
