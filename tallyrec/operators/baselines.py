@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tallyrec.columns import ITEM, RATING, RATING_COLUMNS, USER
 from tallyrec.execution import materialize, materialize_all
 from tallyrec.functions.numeric import clamp, or_zero
 from tallyrec.operators.evaluation import error_report, rmse
-from tallyrec.operators.least_squares import alternate
+from tallyrec.operators.least_squares import CellLayout
 from tallyrec.operators.ratings import RatingMeans, attach_means, by_kind, global_mean, mean_by, rating_cells
 from tallyrec.operators.relational import lookup, union_rows
 
@@ -39,18 +37,16 @@ def bias_baseline(train: DataFrame, test: DataFrame, sweeps: int = 10, damping:
     Each sweep refits the item offsets and then the user offsets to what the other side leaves unexplained.
     ``damping`` counts as that many extra rows with nothing to explain, which pulls rare ids toward 0.
     """
-    cells = materialize(rating_cells(train).drop("squares"))
-    mean = F.lit(global_mean(cells).first()["mean_rating"]).cast("double")
-
-    def refit(key: str, other: str, other_offsets: DataFrame) -> DataFrame:
-        unexplained = F.col("total") - F.col("n") * (mean + or_zero("offset"))
-        offset = F.sum(unexplained) / (F.sum("n") + damping)
-        return lookup(cells, other_offsets, other, "left").groupBy(key).agg(offset.alias("offset"))
-
-    no_offsets = cells.select(USER, F.lit(0.0).alias("offset")).limit(0)
-    users, items = alternate(no_offsets, partial(refit, ITEM, USER), partial(refit, USER, ITEM), sweeps)
-    with_offsets = lookup(test, users.toDF(USER, "user_offset"), USER, "left")
-    with_offsets = lookup(with_offsets, items.toDF(ITEM, "item_offset"), ITEM, "left")
+    with CellLayout(rating_cells(train)) as layout:
+        mean = F.lit(global_mean(layout.cells).first()["mean_rating"]).cast("double")
+
+        def refit(cells: DataFrame, key: str) -> DataFrame:
+            unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("offset")))
+            return cells.groupBy(key).agg(F.sum("n").alias("n"), (unexplained / (F.sum("n") + damping)).alias("offset"))
+
+        users, items = layout.alternate(F.lit(0.0).alias("offset"), refit, sweeps)
+    with_offsets = lookup(test, users.drop("n").toDF(USER, "user_offset"), USER, "left")
+    with_offsets = lookup(with_offsets, items.drop("n").toDF(ITEM, "item_offset"), ITEM, "left")
     prediction = clamp(mean + or_zero("user_offset") + or_zero("item_offset"))
     return with_offsets.select(*test.columns, prediction.alias("prediction"))
 

@@ -2,34 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, USER
-from tallyrec.execution import concurrently, materialize, materialize_all, task_count
+from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, USER
+from tallyrec.execution import concurrently, materialize, release
 from tallyrec.functions.numeric import clamp, hash_fraction
 from tallyrec.functions.vectors import dot, unit_vector
 from tallyrec.operators.cold_start import cold_start_fallback, warm_rows
-from tallyrec.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from tallyrec.operators.evaluation import rmse
-from tallyrec.operators.least_squares import alternate, ridge_by
+from tallyrec.operators.least_squares import SLICE_ROWS, CellLayout, ridge_by
 from tallyrec.operators.ratings import FACTOR_SUPPORT, RatingMeans, hold_out, prune_by_support, rating_cells
 from tallyrec.operators.relational import lookup, seen_rows, union_rows, unseen_rows
 from tallyrec.operators.vector_search import top_inner_products
 
-# MLlib keeps all ratings of an id in one block, which one task holds in memory. Its tasks also hold a buffer
-# for every two blocks, and it numbers ids in 32 bits.
-ROWS_PER_BLOCK = 20_000_000
-MIN_ROWS_PER_BLOCK = 100_000
-MAX_BLOCKS = 1000
-MAX_MLLIB_IDS = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -61,7 +51,8 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Vectors for the users of ``ratings`` whom the model lacks, from their ratings of items it knows."""
-        return _best_vectors(rating_cells(unseen_rows(ratings, self.users, USER)), USER, self.items, self.settings)
+        cells = rating_cells(unseen_rows(ratings, self.users, USER))
+        return _best_vectors(lookup(cells, self.items.select(ITEM, "features"), ITEM), USER, self.settings)
 
     def recommend(self, rated: DataFrame, n: int = 10) -> DataFrame:
         """Each user's ``n`` items of highest ``score``, leaving out the pairs in ``rated``."""
@@ -77,79 +68,31 @@ class FactorModel:
         return nearest.withColumn("score", clamp(F.col("score"), -1.0, 1.0)).toDF(ITEM, "place", NEIGHBOUR, "cosine")
 
 
-def _best_vectors(cells: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Half a sweep: the best vector for each ``key`` while the other side's vectors stay ``fixed``."""
-    other = ITEM if key == USER else USER
-    rows = lookup(cells, fixed.select(other, "features"), other)
-    return ridge_by(rows, [key], settings.rank, settings.reg * F.col("n"))
+def _best_vectors(cells: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
+    """Half a sweep: the best vector for each ``key``, given the other side's ``features`` beside its cells."""
+    return ridge_by(cells, [key], settings.rank, settings.reg, per_observation=True)
 
 
-class AlsTrainer:
-    """Ratings that are prepared once and can then be factorised under several settings.
+def factorise(ratings: DataFrame, *trials: AlsSettings, slice_rows: int = SLICE_ROWS) -> list[FactorModel]:
+    """A model of all ``ratings`` under each of the settings. Without ratings, a model knows no id.
 
-    MLlib does the fitting. If one id has more ratings than a block should hold, or the ratings or ids are too
-    many for MLlib, the same sweeps run as joins and sums instead, which spread a hot id over all tasks.
+    The first vectors are hashes of seed and id, so a model depends on neither the partitioning nor the cluster.
     """
 
-    def __init__(self, ratings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> None:
-        self.ratings = materialize(ratings.hint("rebalance", *PAIR))
-        self.means = RatingMeans.of(self.ratings)
-        support = self.means.users.select("n").union(self.means.items.select("n"))
-        self._ids, hottest, rows = support.agg(F.count("*"), F.max("n"), F.sum("n") / 2).first()
-        self.uses_mllib = 0 < self._ids <= MAX_MLLIB_IDS and max(hottest, rows / MAX_BLOCKS) <= rows_per_block
-        if self.uses_mllib:
-            wanted = task_count(ratings.sparkSession, rows, rows_per_block)
-            self._blocks = min(wanted, math.ceil(rows / MIN_ROWS_PER_BLOCK), MAX_BLOCKS)
-            self._user_ids, self._item_ids = concurrently(
-                ratings.sparkSession,
-                partial(id_dictionary, self.means.users, USER),
-                partial(id_dictionary, self.means.items, ITEM),
-            )
-            by_user_number = encode_ids(self.ratings, self._user_ids, USER, "user")
-            self._encoded = materialize(encode_ids(by_user_number, self._item_ids, ITEM, "item"))
-
-    def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Factorise the ratings. Without any, the model knows no id."""
-        users, items = self._fit_in_blocks(settings) if self.uses_mllib else self._fit_by_sums(settings)
-        return FactorModel(users, items, settings)
-
-    def _fit_in_blocks(self, settings: AlsSettings) -> Sequence[DataFrame]:
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            ratingCol=RATING,
-        ).fit(self._encoded)
-
-        def named(factors: DataFrame, ids: DataFrame, support: DataFrame, key: str) -> DataFrame:
-            vectors = decode_ids(factors, ids, key, "id").join(support, key)
-            return vectors.select(key, "n", F.col("features").cast("array<double>"))
-
-        return materialize_all(
-            named(fitted.userFactors, self._user_ids, self.means.users, USER),
-            named(fitted.itemFactors, self._item_ids, self.means.items, ITEM),
-        )
-
-    def _fit_by_sums(self, settings: AlsSettings) -> Sequence[DataFrame]:
-        def random_vectors(support: DataFrame, key: str) -> DataFrame:
-            draws = (hash_fraction(F.lit(settings.seed), F.lit(axis), key) for axis in range(settings.rank))
-            return support.select(key, "n", F.array(*draws).alias("features"))
+    def fit(layout: CellLayout, settings: AlsSettings) -> FactorModel:
+        draws = F.array(*(hash_fraction(F.lit(settings.seed), F.lit(axis), USER) for axis in range(settings.rank)))
+        refit = partial(_best_vectors, settings=settings)
+        return FactorModel(*layout.alternate(draws.alias("features"), refit, settings.iterations), settings)
 
-        users = random_vectors(self.means.users, USER)
-        if not self._ids:
-            return users, random_vectors(self.means.items, ITEM)
-        refit = partial(_best_vectors, materialize(rating_cells(self.ratings)), settings=settings)
-        return alternate(users, partial(refit, ITEM), partial(refit, USER), settings.iterations)
+    with CellLayout(rating_cells(ratings), slice_rows) as layout:
+        return concurrently(ratings.sparkSession, *(partial(fit, layout, settings) for settings in trials))
 
 
 def als_fit(
     ratings: DataFrame, threshold: int = FACTOR_SUPPORT, settings: AlsSettings = AlsSettings()
 ) -> FactorModel:
     """Factorise the ratings whose user and item each have more than ``threshold`` rows."""
-    return AlsTrainer(prune_by_support(ratings, threshold)).fit(settings)
+    return factorise(prune_by_support(ratings, threshold), settings)[0]
 
 
 @dataclass(frozen=True)
@@ -165,9 +108,14 @@ class FactorPredictor:
     ) -> FactorPredictor:
         """Prune and factorise. If nothing survives pruning, the overall mean is that of all ratings."""
         means = RatingMeans.of(ratings)
-        trainer = AlsTrainer(prune_by_support(ratings, threshold, means))
-        known = means.restricted_to(trainer.ratings) if trainer.ratings.isEmpty() else trainer.means
-        return cls(trainer.fit(settings), known)
+        kept = materialize(prune_by_support(ratings, threshold, means))
+        [model], known = concurrently(
+            ratings.sparkSession,
+            lambda: factorise(kept, settings),
+            lambda: means.restricted_to(kept) if kept.isEmpty() else RatingMeans.of(kept),
+        )
+        release(kept)
+        return cls(model, known)
 
     def restricted_to(self, rows: DataFrame) -> FactorPredictor:
         """The part of the model that ``score`` needs for ``rows``, so that a small batch shuffles little."""
@@ -197,25 +145,21 @@ def tune(
     """The error of each rank and regularisation on held-out pairs, beside that of predicting the mean."""
     kept = materialize(prune_by_support(ratings, threshold))
     fitted_rows, held_rows = hold_out(kept, held_share)
-    trainer = AlsTrainer(fitted_rows)
-    held_warm = materialize(warm_rows(held_rows, trainer.means).withColumn("mean", trainer.means.overall_mean()))
+    means = RatingMeans.of(fitted_rows)
+    held_warm = materialize(warm_rows(held_rows, means).withColumn("mean", means.overall_mean()))
     n_kept = kept.count()
 
-    def trial(rank: int, reg: float) -> DataFrame:
-        return (
-            trainer.fit(AlsSettings(rank=rank, reg=reg))
-            .predict(held_warm)
-            .agg(
-                F.lit(rank).alias("factor_rank"),
-                F.lit(reg).alias("reg"),
-                F.lit(n_kept).cast("bigint").alias("n_kept"),
-                F.count("*").alias("n_scored"),
-                rmse().alias("rmse"),
-                rmse("mean").alias("mean_rmse"),
-            )
+    def errors(model: FactorModel) -> DataFrame:
+        return model.predict(held_warm).agg(
+            F.lit(model.settings.rank).alias("factor_rank"),
+            F.lit(model.settings.reg).alias("reg"),
+            F.lit(n_kept).cast("bigint").alias("n_kept"),
+            F.count("*").alias("n_scored"),
+            rmse().alias("rmse"),
+            rmse("mean").alias("mean_rmse"),
         )
 
-    fits = concurrently(ratings.sparkSession, *(partial(trial, rank, reg) for rank in ranks for reg in regs))
-    trials = materialize(union_rows(*fits))
+    models = factorise(fitted_rows, *(AlsSettings(rank=rank, reg=reg) for rank in ranks for reg in regs))
+    trials = materialize(union_rows(*map(errors, models)))
     merit = F.struct("rmse", "factor_rank", "reg")
     return trials.withColumn("is_best", merit.eqNullSafe(trials.agg(F.min(merit)).scalar()))

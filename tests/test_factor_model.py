@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs import models
 from tallyrec.operators import evaluation
-from tallyrec.operators.factorization import AlsSettings, AlsTrainer, model_based_cf
+from tallyrec.operators.factorization import AlsSettings, factorise, model_based_cf
+from tallyrec.operators.least_squares import CellLayout
+from tallyrec.operators.ratings import rating_cells
 from tallyrec.operators.vector_search import top_inner_products
 from tallyrec.plans import evaluation as evaluation_plans
-from tallyrec.plans import factors, inputs, ratings_sql
+from tallyrec.plans import factors, inputs, rating_steps, ratings_sql
 from tallyrec.plans.common_sql import NEIGHBOURS, RATINGS
 from tests.comparison import assert_rows, run_sql
 from tests.samples import frame, random_ratings, ratings
@@ -71,15 +73,59 @@ def test_saved_vectors_are_near_an_optimum_for_the_kept_rows(model, data_dir):
     assert loss(kept, users, best_vectors([(i, u, r) for u, i, r in kept], users)) > 0.99 * fitted
 
 
-def test_hot_id_is_fitted_by_sums_to_the_same_loss(spark):
+def test_vectors_depend_on_neither_the_partitioning_nor_the_slices_of_a_hot_id(spark, configure):
     rows = random_ratings(5, users=30, items=8, rows=120) + [(f"u{user}", "hot", 4.0) for user in range(30)] * 2
-    by_blocks, by_sums = AlsTrainer(ratings(spark, rows)), AlsTrainer(ratings(spark, rows), rows_per_block=50)
-    assert by_blocks.uses_mllib and not by_sums.uses_mllib
-    fits = [trainer.fit(AlsSettings(rank=1, iterations=9)) for trainer in (by_blocks, by_sums)]
-    block_loss, sum_loss = (loss(rows, vectors(fit.users), vectors(fit.items)) for fit in fits)
-    assert sum_loss == pytest.approx(block_loss, rel=0.05)
-    best = best_vectors(rows, vectors(fits[1].items))
-    assert_rows(fits[1].users.drop("n"), [(user, vector.tolist()) for user, vector in best.items()])
+    [whole] = factorise(ratings(spark, rows), AlsSettings(iterations=4))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    [sliced] = factorise(ratings(spark, rows[::-1]).repartition(5), AlsSettings(iterations=4), slice_rows=4)
+    assert_rows(sliced.users, whole.users.collect())
+    assert_rows(sliced.items, whole.items.collect())
+    best = best_vectors(rows, vectors(sliced.items))
+    assert_rows(sliced.users.drop("n"), [(user, vector.tolist()) for user, vector in best.items()])
+
+
+def test_hot_id_is_spread_over_tasks_and_only_values_are_shuffled(spark):
+    cells = rating_cells(spark.range(4000).selectExpr("string(id) user_id", "'hot' item_id", "4d rating"))
+    with CellLayout(cells, slice_rows=50) as layout:
+        joined = layout.beside(frame(spark, [("hot", 4000)], "item_id string, n bigint"), "item_id")
+        tasks = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+        assert tasks[0] == len(joined.collect()) == 4000 and tasks[1] < 1000
+        plan = joined._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_default_model_fits_its_rows_and_predicts_others(spark, larger_data_dir):
+    table = factors.als_factors(spark, larger_data_dir)
+    assert table.schema.simpleString() == "struct<kind:string,id:string,n:bigint,features:array<double>>"
+    users, items = (vectors(table.where(F.col("kind") == kind).drop("kind")) for kind in ("user", "item"))
+    kept = [row[:3] for row in run_sql(ratings_sql.PRUNE_BY_SUPPORT, larger_data_dir).fetchall()]
+    warm, stars = run_sql(f"{RATINGS} FROM warm", larger_data_dir).fetchall(), [row[2] for row in kept]
+
+    def error(rows, predict=lambda user, item: users[user] @ items[item]):
+        return np.sqrt(np.mean([(rating - predict(user, item)) ** 2 for user, item, rating in rows]))
+
+    assert error(kept) <= 0.8 * np.std(stars) and error(warm) <= 0.9 * error(warm, lambda *_, mean=np.mean(stars): mean)
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (rating_steps.als_fit, "kind string, id string, n bigint, features array<double>"),
+        (factors.als_top_n, "user_id string, place int, item_id string, score double"),
+        (factors.als_similar_items, "item_id string, place int, neighbour_id string, cosine double"),
+        (factors.als_fold_in, "user_id string, n bigint, features array<double>"),
+        (
+            factors.als_predict,
+            "user_id string, item_id string, is_warm boolean, user_vector array<double>, item_vector array<double>, "
+            "prediction double",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_query_on_the_model_has_rows_and_its_columns(spark, data_dir, model, monkeypatch, query, columns):
+    monkeypatch.setattr("tallyrec.operators.factorization.factorise", lambda *_: [model])
+    result = query(spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == columns and not result.isEmpty()
 
 
 def test_recommendations_are_the_true_top_ten(spark, model, data_dir):
