@@ -24,6 +24,7 @@ _SCORED_SCHEMA = f"event_id bigint, {RATINGS_SCHEMA}, segment string, prediction
 
 ITEM_PREDICTIONS = Table("predictions", _SCORED_SCHEMA)
 FACTOR_PREDICTIONS = Table("predictions", f"{_SCORED_SCHEMA}, model_version int")
+SCORED_COUNT = Table("scored_count", "n bigint")
 DAILY_SUMS = Table(
     "daily_error",
     "rated_on date, n_on_time bigint, n_late bigint, squared_error double, absolute_error double",
@@ -115,6 +116,8 @@ class RefreshingFactorScorer:
         current = self.models.snapshot()
         scored = load_factor_predictor(current).restricted_to(batch).score(batch)
         commit.append(FACTOR_PREDICTIONS, scored.withColumn("model_version", F.lit(len(current.labels()))))
+        counts = self.store.read(SCORED_COUNT).union(batch.agg(F.count("*")))
+        commit.replace(SCORED_COUNT, counts.agg(F.sum("n").alias("n")))
 
     def _nudge_trainer(self) -> None:
         if self._training is None or self._training.done():
@@ -122,10 +125,11 @@ class RefreshingFactorScorer:
             self._training = self._trainer.submit(self._retrain_if_due)
 
     def _retrain_if_due(self) -> None:
-        arrived = self.store.read(FACTOR_PREDICTIONS).select(*RATING_COLUMNS)
-        count, earlier = self._train_rows + arrived.count(), self.models.labels()
+        scored, earlier = self.store.snapshot(), self.models.labels()
+        count = self._train_rows + (scored.read(SCORED_COUNT).first() or [0])[0]
         if earlier and count <= int(earlier[-1]) * (1 + self.growth):
             return
+        arrived = scored.read(FACTOR_PREDICTIONS).select(*RATING_COLUMNS)
         with scratch_scope(self.store.spark):
             predictor = FactorPredictor.fit(self.train.unionByName(arrived), self.threshold, self.settings)
             save_factor_predictor(predictor, self.models, label=str(count))
