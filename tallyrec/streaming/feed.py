@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrec.columns import ITEM, RATING
-from tallyrec.execution import materialize
 from tallyrec.functions.numeric import or_zero
-from tallyrec.jobs.rating_table import FAULTY_EVENTS, PAIRS, apply_events
+from tallyrec.jobs.rating_table import FAULTY_EVENTS, PAIRS
 from tallyrec.operators import events as feed
-from tallyrec.operators.ordering import top_k
 from tallyrec.operators.ratings import FACTOR_SUPPORT, NEIGHBOUR_SUPPORT, RatingMeans, by_kind, stack_kinds
 from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.sources.store import Commit, Store, Table
 from tallyrec.sources.tables import RATINGS_SCHEMA
 from tallyrec.streaming.runner import commit_batches
+from tallyrec.streaming.state import smallest_event_ids, superseding_events
 
 EVENT_LOG = Table(
     "events",
@@ -29,7 +28,6 @@ EVENT_LOG = Table(
     partition_by=("rated_on",),
 )
 ITEM_MEANS = Table("item_means", "item_id string, n bigint, mean_rating double, total double", key=(ITEM,))
-FIRST_EVENTS = Table("first_events", "kind string, id string, event_ids array<bigint>", key=("kind", "id"))
 CROSSINGS = Table(
     "crossings",
     "threshold int, kind string, id string, train_rows bigint, event_id bigint",
@@ -54,15 +52,20 @@ def keep_event_log(events: DataFrame, store: Store, every: str | None = None) ->
 def keep_item_means(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``ITEM_MEANS`` up to date as ratings are set, changed and removed.
 
-    The store also holds each pair's current rating. A batch adjusts an item's count and total by what its
-    changed pairs gain and lose, so a hot item is not summed afresh for every batch that touches it.
+    The stream's state says what each changed pair held before, and the store keeps a table of the pairs too.
+    A batch adjusts an item's count and total by what its changed pairs gain and lose, so a hot item is not summed
+    afresh for every batch that touches it.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        sums = _item_sums_after(apply_events(batch, commit), store)
+        rating = F.when(F.col("event_kind") == feed.SET, F.col(RATING))
+        changes = feed.usable_events(batch).withColumns({RATING: rating, "last_event_id": F.col("event_id")})
+        sums = _item_sums_after(changes, store)
+        commit.upsert(PAIRS, changes)
+        commit.upsert(FAULTY_EVENTS, feed.faulty_events(batch))
         commit.upsert(ITEM_MEANS, sums.withColumn("mean_rating", F.try_divide("total", "n")), F.col("n") == 0)
 
-    return commit_batches(events, store, apply, every)
+    return commit_batches(superseding_events(events), store, apply, every)
 
 
 def _item_sums_after(changes: DataFrame, store: Store) -> DataFrame:
@@ -91,7 +94,7 @@ def keep_support_crossings(
     """Keep in ``CROSSINGS`` the ids that new ratings lift over a support threshold, and the event that does it.
 
     Each id starts from its row count in ``trained``. Events count in id order, so a late one can move a
-    crossing. An id therefore keeps the set of its smallest event ids, no more than it takes to pass the
+    crossing. An id's state is therefore the set of its smallest event ids, no more than it takes to pass the
     highest threshold; copies vanish in that set.
     """
     key = ["kind", "id"]
@@ -99,19 +102,12 @@ def keep_support_crossings(
     support = stack_kinds(trained.users, trained.items).select(*key, F.col("n").alias("train_rows"))
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        stored = store.read_keys(FIRST_EVENTS, batch.select(*key).distinct())
-        seen = batch.union(stored.select(*key, F.explode("event_ids"))).distinct()
-        smallest = top_k(seen, key, ["event_id"], enough).groupBy(*key)
-        firsts = materialize(
-            smallest.agg(F.sort_array(F.collect_list("event_id")).alias("event_ids"))
-            .join(seen_rows(support, batch, *key), key, "left")
-            .withColumn("train_rows", or_zero("train_rows"))
-            .where(F.col("train_rows") < enough)
-        )
+        firsts = batch.join(seen_rows(support, batch, *key), key, "left").fillna({"train_rows": 0})
+        firsts = firsts.where(F.col("train_rows") < enough)
         position = (F.col("threshold") - F.col("train_rows")).cast("int")
         crossings = firsts.withColumn("threshold", F.explode(F.lit(list(thresholds))))
         crossings = crossings.withColumn("event_id", F.get("event_ids", position))
-        commit.upsert(FIRST_EVENTS, firsts)
         commit.upsert(CROSSINGS, crossings.where(F.col("event_id").isNotNull()))
 
-    return commit_batches(by_kind(events.where(feed.is_new_rating()), "event_id"), store, apply, every)
+    arrivals = by_kind(events.where(feed.is_new_rating()), "event_id")
+    return commit_batches(smallest_event_ids(arrivals, enough), store, apply, every)

@@ -98,6 +98,20 @@ def test_late_event_moves_a_crossing(spark, deliver, store):
     assert_rows(store.read(feed.CROSSINGS), expected)
 
 
+def test_batches_read_no_history_of_pairs_or_events(spark, deliver, store, tmp_path, monkeypatch):
+    scanned, scan = set(), Store._scan
+    monkeypatch.setattr(Store, "_scan", lambda own, table, *more: scanned.add(table) or scan(own, table, *more))
+    crossings, trained = Store(spark, str(tmp_path / "crossings")), RatingMeans.of(ratings(spark, TRAIN))
+    faulty = event(9, "u", "a", math.inf, hour=5e6), event(10, None, "a", None)
+    for number in (1, 2):
+        deliver(partial(feed.keep_item_means, store=store), [event(number, "u", "a", number / 3), *faulty] * 2)
+        deliver(partial(feed.keep_support_crossings, trained=trained, store=crossings), [])
+    assert scanned == {feed.ITEM_MEANS}
+    assert_rows(store.read(feed.ITEM_MEANS).drop("total"), [("a", 1, 2 / 3)])
+    assert_rows(store.read(FAULTY_EVENTS), [(*faulty[0], "bad_rating"), (*faulty[1], "missing_id")])
+    assert_rows(crossings.read(feed.CROSSINGS), [(3, "user", "u", 2, 2), (3, "item", "a", 2, 2)])
+
+
 def test_daily_error_counts_late_events_apart(spark, deliver, store):
     start = partial(scoring.keep_daily_error, means=RatingMeans.of(ratings(spark, TRAIN)), store=store)
     first = [event(1, "x", "a", 4.5), event(2, "u", "a", 1.0, hour=24, delay_hours=25)]
