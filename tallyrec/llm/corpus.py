@@ -28,7 +28,7 @@ SCHEMAS = {
 IDENTITY = ["doc", "version"]
 NO_ID = 2**63 - 1
 
-_FILTER_WORDS = 2**18
+_SIEVE_BITS = 2**24
 _BATCH_OCCURRENCES = 2**19
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,19 +63,38 @@ def unpacked(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """The ``rows`` that may be ``wanted`` (semi) or certainly are not (anti), by a broadcast bit set of fixed size."""
+    spot = F.pmod(F.xxhash64(*IDENTITY), _SIEVE_BITS)
+    word, bit = F.shiftright(spot, 6), F.pmod(spot, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bit_set = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    return rows.join(F.broadcast(bit_set), (word == F.col("word")) & (F.getbit("bits", bit) == 1), how)
+
+
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted``, which holds distinct identities, with one ``row`` of ``docs`` for each.
 
-    A bit set of fixed size turns most other texts away before the shuffle, and repeats collapse before it too.
+    Unless the wanted are so many that they fill the sieve, most other texts stay out of the shuffle. Repeats
+    collapse before it in any case.
     """
-    spot = F.xxhash64(*IDENTITY)
-    word, bit = F.pmod(F.shiftright(spot, 6), _FILTER_WORDS), F.pmod(spot, 64).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bit_set = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    likely = identified(docs).join(F.broadcast(bit_set), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "semi")
+    likely = _sieved(identified(docs), wanted, "semi")
     return top_k(likely, IDENTITY, [F.to_json(F.col("row").dropFields("text"))], 1).drop("place").join(wanted, IDENTITY)
 
 
+def with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every row of ``identified(docs)``, with its document's row of the table ``changes`` or else with nulls.
+
+    While the changes leave most of the sieve empty, the untouched texts go round the shuffle by a second scan.
+    The changes are lists, which can be far larger in memory than on disk, so they are never broadcast.
+    """
+    rows, table = identified(docs), changes.hint("merge")
+    if changes.count() > _SIEVE_BITS // 2:
+        return lookup(rows, table, IDENTITY, "left")
+    touched = lookup(_sieved(rows, changes, "semi"), table, IDENTITY, "left")
+    return touched.unionByName(_sieved(rows, changes, "anti"), allowMissingColumns=True)
+
+
 def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``_BATCH_OCCURRENCES``."""
     held: list[pa.RecordBatch] = []

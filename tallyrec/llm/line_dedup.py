@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.execution import release
-from tallyrec.llm.corpus import IDENTITY, identified, stored, unpacked, with_first_occurrence
-from tallyrec.operators.relational import computed_once, lookup
+from tallyrec.llm.corpus import IDENTITY, identified, stored, unpacked, with_changes, with_first_occurrence
+from tallyrec.operators.relational import computed_once
 
 _BLANKS = " \t\v\f\r"
 
@@ -45,15 +45,14 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     whole, a null one stays null, and one with fewer lines than a window is unchanged. Repeated rows are one
     document and get the same result, a null id comes last, and no rows give no rows.
     """
-    rows = identified(docs)
-    windows = stored(_windows(rows, width))
+    windows = stored(_windows(identified(docs), width))
     later = with_first_occurrence(windows, "key", "check").where(F.struct(*IDENTITY, "at") != F.col("first"))
     covered = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", "last")))))
     removals = stored(later.groupBy(*IDENTITY).agg(covered.alias("covered")))
     release(windows)
 
     changed = F.col("covered").isNotNull()
-    rows = lookup(rows, removals, IDENTITY, "left")
+    rows = with_changes(docs, removals)
     rows = computed_once(rows.select("row", "covered", F.when(changed, F.split("row.text", "\n")).alias("lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     text = F.when(changed, F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n"))

@@ -30,6 +30,7 @@ from tallyrec.llm.corpus import (
     repeated_keys,
     stored,
     unpacked,
+    with_changes,
     with_first_occurrence,
 )
 from tallyrec.llm.passages import FINDS, LEADS, OCCURRENCES, WORD, PassageFinder
@@ -157,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, finder: PassageFinder = PassageFin
     last, and no rows give no rows.
     """
     passages = F.col("passages")
-    rows = lookup(identified(docs), find_passages(docs, finder), IDENTITY, "left")
+    rows = with_changes(docs, find_passages(docs, finder))
     rows = rows.withColumn("left", _without(F.when(passages.isNotNull(), F.col("row.text")), passages))
     changes = {
         "text": F.coalesce("left.text", "row.text"),

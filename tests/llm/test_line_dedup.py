@@ -22,8 +22,9 @@ def without_repeats(rows, width):
         yield doc_id, "\n".join(line for at, line in enumerate(lines) if at not in removed), sorted(removed)
 
 
-@pytest.mark.parametrize("width", [1, 3])
-def test_random_lines_match_plain_python(spark, width):
+@pytest.mark.parametrize(("width", "sieve_bits"), [(1, 2**24), (3, 256), (3, 1)])
+def test_random_lines_match_plain_python_however_full_the_sieve(spark, monkeypatch, width, sieve_bits):
+    monkeypatch.setattr("tallyrec.llm.corpus._SIEVE_BITS", sieve_bits)
     draw, lines = random.Random(0), ["a", " a\r", "A", "b", "c", "d", "e e", "é", "", "\t"]
     rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randrange(15)))) for doc_id in draw.sample(range(999), 90)]
     cleaned = remove_repeated_lines(documents(spark, rows).repartition(3), width)
