@@ -122,9 +122,9 @@ def _leaders_across_blocks(members: DataFrame, rule: Jaccard) -> DataFrame:
     """
     draw = F.xxhash64("node")
     pivots = top_k(members, ["cluster"], ["node"], _PIVOTS).drop("place")
-    pivots = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocks = members.withColumn("block", F.pmod(draw, "blocks")).unionByName(pivots)
-    edges = stored(_compare(blocks, rule, "cluster", "block"))
+    blocks = members.withColumn("block", F.pmod(draw, "blocks"))
+    visiting = lookup(blocks.select("cluster", "block").distinct(), pivots, "cluster")
+    edges = stored(_compare(blocks.unionByName(visiting), rule, "cluster", "block"))
 
     led = members.join(edges.groupBy("node").agg(F.min("leader").alias("leader")), "node")
     commonest = count_by(led, "cluster", "leader").groupBy("cluster").agg(F.max(F.struct("n", "leader")).alias("top"))

@@ -79,7 +79,7 @@ def _inclusion(units: DataFrame, targets: DataFrame) -> DataFrame:
     rate = _per_word("target")
     share = rate - F.floor(rate)
     lean = F.col("preference") - _per_word("liked_words")
-    return lookup(units, lookup(targets, totals, "source"), "source").withColumns({
+    return lookup(units, stored(lookup(targets, totals, "source")), "source").withColumns({
         "certain": F.floor(rate),
         "wanted": share * F.col("source_size"),
         "inclusion": share + F.least(share, 1 - share) * lean,
