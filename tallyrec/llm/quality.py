@@ -7,7 +7,7 @@ stochastic gradient descent learns vectors and layer from labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,13 +58,25 @@ def features(texts: pa.Array) -> Iterator[Hashes]:
     yield from _character_features(texts)
 
 
-def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets with their shares of its mean."""
+class _Bag:
+    """A text's distinct buckets with their shares of its mean, held in about three bytes each."""
+
+    def __init__(self, kinds: Sequence[np.ndarray]) -> None:
+        sizes = np.array(list(map(len, kinds)))
+        buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
+        shares = np.bincount(places, 1 / (_KINDS * sizes.repeat(sizes))).astype(np.float32)
+        self.squared_length = float(shares @ shares)
+        self._shares, choices = np.unique(shares, return_inverse=True)
+        gaps = np.diff(buckets, prepend=0)
+        self._gaps, self._choices = (values.astype(np.min_scalar_type(values.max())) for values in (gaps, choices))
+
+    def unpack(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.cumsum(self._gaps, dtype=np.int64), self._shares.take(self._choices)
+
+
+def _bags(texts: pa.Array) -> Iterator[_Bag]:
     for part in slices(texts):
-        for kinds in zip(*(np.split(buckets, offsets[1:-1]) for buckets, offsets in features(texts[part]))):
-            sizes = np.array(list(map(len, kinds)))
-            buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
-            yield buckets, np.bincount(places, 1 / (_KINDS * sizes.repeat(sizes))).astype(np.float32)
+        yield from map(_Bag, zip(*(np.split(buckets, offsets[1:-1]) for buckets, offsets in features(texts[part]))))
 
 
 @dataclass(frozen=True)
@@ -72,7 +84,7 @@ class Training:
     """How the classifier learns.
 
     It sees a fixed random sample of at most ``max_examples`` whole labelled texts and ``max_bytes`` in all, which
-    bounds the work and memory of the fit. It takes ``steps`` examples from them, reshuffled in each pass, while
+    bounds the one task that fits it. It takes ``steps`` examples from them, reshuffled in each pass, while
     the ``learning_rate`` falls to 0.
     """
 
@@ -83,8 +95,8 @@ class Training:
     learning_rate: float = 0.02
     seed: int = 0
 
-    def sample(self, docs: DataFrame, labels: DataFrame) -> pa.Table:
-        """The ``text`` and ``label`` of the examples, in an order that depends only on their content."""
+    def sample(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The ``text`` and ``label`` of the examples, in one partition and in an order that their content decides."""
         draw = F.xxhash64(F.lit(self.seed), "doc_id")
         known = labels.select("doc_id", "label").where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         present = known.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
@@ -94,7 +106,31 @@ class Training:
         order = draw, F.col("label"), F.xxhash64("text")
         examples = texts.distinct().orderBy(*order).limit(self.max_examples)
         examples = examples.withColumn("through", F.sum(size).over(Window.orderBy(*order)))
-        return examples.where(F.col("through") <= self.max_bytes).toArrow().sort_by("through")
+        return examples.where(F.col("through") <= self.max_bytes).coalesce(1).sortWithinPartitions("through")
+
+    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the bytes of the ``embeddings`` and the ``output`` layer, if there are examples."""
+        examples = [pair for batch in batches for pair in zip(_bags(batch["text"]), batch["label"].to_pylist())]
+        if not examples:
+            return
+        random = np.random.default_rng(self.seed)
+        embeddings = np.zeros((2**_BUCKET_BITS, self.dimensions), np.float32)
+        output = random.normal(0, self.dimensions**-0.5, (self.dimensions, 2)).astype(np.float32)
+        # A mean of many vectors moves little when each of them does, so their steps are scaled up to match.
+        boost = 1 / float(np.median([bag.squared_length for bag, _ in examples]))
+        for step in range(self.steps):
+            if step % len(examples) == 0:
+                random.shuffle(examples)
+            bag, label = examples[step % len(examples)]
+            (buckets, shares), rate = bag.unpack(), self.learning_rate * (1 - step / self.steps)
+            vectors = embeddings.take(buckets, axis=0)
+            hidden = shares @ vectors
+            logits = hidden @ output
+            error = np.exp(logits - np.logaddexp(*logits))
+            error[int(label)] -= 1
+            embeddings[buckets] = vectors - np.outer(shares, rate * boost * (output @ error))
+            output -= rate * np.outer(hidden, error)
+        yield pa.record_batch({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
 
 
 @dataclass(frozen=True)
@@ -111,29 +147,11 @@ class QualityClassifier:
         Other labels, null ids and empty texts teach nothing, a repeated example counts once, and a text with
         both labels counts for both. Without examples, every score is 0.5.
         """
-        sample = training.sample(docs, labels)
-        examples = list(zip(_bags(sample["text"].combine_chunks()), sample["label"].to_pylist()))
-        random = np.random.default_rng(training.seed)
-        embeddings = np.zeros((2**_BUCKET_BITS, training.dimensions), np.float32)
-        output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
-        if not examples:
-            return cls(embeddings, output)
-
-        # A mean of many vectors moves little when each of them does, so their steps are scaled up to match.
-        boost = 1 / float(np.median([shares @ shares for (_, shares), _ in examples]))
-        for step in range(training.steps):
-            if step % len(examples) == 0:
-                random.shuffle(examples)
-            (buckets, shares), label = examples[step % len(examples)]
-            rate = training.learning_rate * (1 - step / training.steps)
-            vectors = embeddings.take(buckets, axis=0)
-            hidden = shares @ vectors
-            logits = hidden @ output
-            error = np.exp(logits - np.logaddexp(*logits))
-            error[int(label)] -= 1
-            embeddings[buckets] = vectors - np.outer(shares, rate * boost * (output @ error))
-            output -= rate * np.outer(hidden, error)
-        return cls(embeddings, output)
+        examples = training.sample(docs, labels).select("text", "label")
+        for row in examples.mapInArrow(training.descend, "embeddings binary, output binary").collect():
+            embeddings, output = (np.frombuffer(weights, np.float32) for weights in row)
+            return cls(embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2))
+        return cls(np.zeros((2**_BUCKET_BITS, 1)), np.zeros((1, 2)))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Adds ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` up.

@@ -60,12 +60,12 @@ def test_odd_rows_and_the_end_of_a_long_text_count(spark, model):
 def test_sample_is_bounded_and_independent_of_partitioning_and_repeats(spark):
     docs = documents(spark, [*examples(range(200)), (200, None), (201, ""), (None, "no id")])
     known = labels(spark, [*enumerate([0, 1] * 101), (None, 1), (1, None), (2, 7), (999, 1)])
-    assert len(Training().sample(docs, known)) == 200
-    assert len(Training(max_examples=30).sample(docs.where("doc_id < 200"), known)) == 30
-    sample = Training(max_bytes=5000).sample(docs, known)
-    assert 4000 < sum(len(content.encode()) for content in sample["text"].to_pylist()) <= 5000
+    assert Training().sample(docs, known).count() == 200
+    assert Training(max_examples=30).sample(docs.where("doc_id < 200"), known).count() == 30
+    sample = Training(max_bytes=5000).sample(docs, known).collect()
+    assert 4000 < sum(len(row["text"].encode()) for row in sample) <= 5000
     shuffled = with_clashing_columns(docs.union(docs).repartition(5), "label", "through")
-    assert Training(max_bytes=5000).sample(shuffled, known.union(known)).equals(sample)
+    assert Training(max_bytes=5000).sample(shuffled, known.union(known)).collect() == sample
 
 
 def test_without_examples_nothing_is_accepted(spark):
