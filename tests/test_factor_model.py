@@ -91,7 +91,7 @@ def test_hot_id_is_spread_over_tasks_and_only_values_are_shuffled(spark):
         tasks = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
         assert tasks[0] == len(joined.collect()) == 4000 and tasks[1] < 1000
         plan = joined._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
-        assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
 def test_default_model_fits_its_rows_and_predicts_others(spark, larger_data_dir):
