@@ -6,7 +6,7 @@ close signatures in a bucket chain nodes into clusters, and only then are texts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import Protocol
 
@@ -65,6 +65,20 @@ def _within_radius(signatures: np.ndarray, radius: int) -> np.ndarray:
     return np.concatenate([block.sum(axis=0, dtype=np.uint16) <= radius for block in differing])
 
 
+def _chain_up(signatures: np.ndarray, buckets: Iterable[np.ndarray], radius: int) -> np.ndarray:
+    """For each signature, the first one that steps within the radius and within one of the ``buckets`` lead to."""
+    roots = np.arange(len(signatures))
+    for places in buckets:
+        if (roots[places] == roots[places[0]]).all():
+            continue
+        partners = places[component_roots(_within_radius(signatures[places], radius))]
+        while ((own := roots[places]) != (theirs := roots[partners])).any():
+            np.minimum.at(roots, np.maximum(own, theirs), np.minimum(own, theirs))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    return roots
+
+
 def _sign(docs: DataFrame, index: SignatureIndex, shingle_words: int) -> DataFrame:
     """Each row's identity with the ``size``, the 128-bit ``digest`` and the ``signature`` of its shingle set."""
 
@@ -96,9 +110,12 @@ def candidate_clusters(nodes: DataFrame, index: SignatureIndex, crowd: int) -> D
         for batch in filter(len, batches):
             rows, offsets = list_parts(batch["members"])
             ids, signatures = rows.field("node").to_numpy(), _matrix(rows.field("signature"), index)
-            leaders = ids.copy()
-            for start, end in pairwise(offsets.tolist()):
-                leaders[start:end] = ids[start + component_roots(_within_radius(signatures[start:end], index.radius))]
+            buckets, bucket_offsets = list_parts(batch["buckets"])
+            held, held_offsets = list_parts(buckets)
+            buckets, leaders = np.split(held.to_numpy(), held_offsets[1:-1]), ids.copy()
+            for (start, end), (first, last) in zip(pairwise(offsets.tolist()), pairwise(bucket_offsets.tolist())):
+                places = (np.searchsorted(ids[start:end], bucket) for bucket in buckets[first:last])
+                leaders[start:end] = ids[start + _chain_up(signatures[start:end], places, index.radius)]
             yield pa.record_batch({"node": ids, "leader": leaders}).filter(ids != leaders)
 
     nodes = nodes.select("node", "signature")
@@ -106,15 +123,17 @@ def candidate_clusters(nodes: DataFrame, index: SignatureIndex, crowd: int) -> D
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
     crowds = stored(sizes.where(F.col("n") > crowd))
 
-    # Similar nodes share many keys, so buckets with the same members are compared once.
-    buckets = lookup(members, crowds, "key", "left_anti").groupBy("key").agg(F.collect_list("node").alias("nodes"))
-    buckets = buckets.select(F.sort_array("nodes").alias("nodes")).distinct()
-    buckets = buckets.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
+    # Similar nodes meet in many buckets. Those with the same smallest node, at most one for each of its keys, go to
+    # one task together, so that a node's signature travels there once and it comes back with one edge.
+    bucket = F.sort_array(F.collect_list("node")).alias("bucket")
+    buckets = lookup(members, crowds, "key", "left_anti").groupBy("key").agg(bucket)
+    bundles = stored(buckets.groupBy(F.col("bucket")[0].alias("head")).agg(F.collect_set("bucket").alias("buckets")))
+    visitors = bundles.select("head", F.explode(F.array_distinct(F.flatten("buckets"))).alias("node"))
     signed = F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members")
-    gathered = lookup(buckets, nodes, "node").groupBy("bucket").agg(signed)
-    edges = gathered.select("members").mapInArrow(connect, "node bigint, leader bigint")
+    gathered = lookup(visitors, nodes, "node").groupBy("head").agg(signed).join(bundles, "head")
+    edges = gathered.mapInArrow(connect, "node bigint, leader bigint")
     clusters = component_leaders(edges.unionByName(lookup(members, crowds, "key").select("node", "leader")))
-    release(members, crowds)
+    release(members, crowds, bundles)
     return clusters.withColumnRenamed("leader", "cluster")
 
 
