@@ -30,11 +30,19 @@ NO_ID = 2**63 - 1
 
 _SIEVE_BITS = 2**24
 _BATCH_OCCURRENCES = 2**19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 12 MB at a time, unless the session names a size. Both sides hold copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "12m")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder, under its declared schema."""
+    """One table of the folder, under its declared schema, in a session that is made to ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,8 +1,8 @@
 """Exact token counts and ids under a byte-level BPE vocabulary, with as little merging as possible.
 
 Before any text is read, each vocabulary string is encoded alone. Those that come out as one token are proven
-whole: a pre-token that equals one is counted by a lookup, and only the other pre-tokens are merged. A batch of
-texts is first cut at certain pre-token boundaries, so that all this is done once per distinct chunk.
+whole: a pre-token that equals one is counted by a lookup, and only the other pre-tokens are merged. Some megabytes
+of text are first cut at certain pre-token boundaries, so that all this is done once per distinct chunk.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# Text of about this size shares one table of chunks. More would merge less often, but take more memory.
+_TABLE_BYTES = 12 * 2**20
+
 # Latin and Cyrillic letters that normalise one by one, whatever their neighbours.
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
 
@@ -152,7 +155,14 @@ class Vocabulary:
         return self._encode_pre_tokens(pre_tokens.dictionary.to_pylist()).joined(in_chunk_order, offsets_of(counts))
 
     def _look_up(self, texts: pa.Array) -> Iterator[tuple[slice, _Table, np.ndarray, np.ndarray]]:
-        """Runs of texts, each with the table of the batch's distinct chunks and its own chunks' positions there."""
+        """Runs of texts, each with a table of distinct chunks, its own chunks' positions there and their offsets."""
+        for group in slices(texts, _TABLE_BYTES):
+            for part, *found in self._look_up_together(texts[group]):
+                yield slice(group.start + part.start, group.start + part.stop), *found
+            # The worker outlives the task, and Arrow would otherwise keep the freed memory from the next one.
+            pa.default_memory_pool().release_unused()
+
+    def _look_up_together(self, texts: pa.Array) -> Iterator[tuple[slice, _Table, np.ndarray, np.ndarray]]:
         parts = list(slices(texts))
         cuts = [self._cut(texts[part]) for part in parts]
         chunks = pa.chunked_array([chunks for chunks, _ in cuts], pa.binary()).dictionary_encode().combine_chunks()

@@ -47,6 +47,12 @@ def test_ids_and_counts_are_the_librarys(vocabulary, library_ids, texts):
     assert found == expected and vocabulary.count(batch).tolist() == list(map(len, expected))
 
 
+def test_texts_that_need_several_tables_keep_their_places(vocabulary, library_ids, monkeypatch):
+    monkeypatch.setattr("tallyrec.llm.tokens._TABLE_BYTES", 500)
+    texts = [text(number, number) for number in range(40)]
+    assert vocabulary.count(pa.array(texts)).tolist() == [len(library_ids(own)) for own in texts]
+
+
 def test_vocabulary_string_that_merging_never_reaches_is_not_whole(path, tmp_path):
     definition = json.loads(Tokenizer.from_file(path).to_str())
     vocab = definition["model"]["vocab"]
