@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyrec.execution import release
+from tallyrec.functions.numeric import hash_fraction
 from tallyrec.llm.arrays import binary_array, offsets_of, ranges, text_bytes
 from tallyrec.llm.corpus import stored
 from tallyrec.operators.ordering import top_k
@@ -63,28 +64,40 @@ class SubstringTables:
         self.codes, self.tables = codes, codes.shape[1]
         self._prefixes = np.arange(self.tables) << _SUBSTRING_BITS
         keys = (codes + self._prefixes).ravel()
-        self._rows = (np.argsort(keys) // self.tables).astype(np.int32)
+        self._rows = np.argsort(keys) // self.tables
         self._counts = np.bincount(keys, minlength=self.tables << _SUBSTRING_BITS).astype(np.int32)
         self._starts = offsets_of(self._counts).astype(np.int32)
         flips = np.arange(2**_SUBSTRING_BITS)
         self._flips = [flips[np.bitwise_count(flips) == errors] for errors in range(_SUBSTRING_BITS + 1)]
 
-    def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Growing radii, each with all rows beyond the last radius and within this one, and their distances."""
-        retrieved, measured = np.zeros((2, len(self.codes)), bool)
-        rows = distances = np.empty(0, np.int64)
-        for errors, flips in enumerate(self._flips):
-            probes = ((code + self._prefixes)[:, None] ^ flips).ravel()
-            probes = probes[self._counts[probes] > 0]
-            retrieved[self._rows[ranges(self._starts[probes], self._counts[probes])]] = True
-            fresh = np.flatnonzero(retrieved ^ measured)
-            measured[fresh] = True
-            differing = np.bitwise_count(self.codes.take(fresh, axis=0).view(np.uint64) ^ code.view(np.uint64))
-            rows, distances = np.append(rows, fresh), np.append(distances, sum(differing.T.astype(np.int64)))
-            radius = self.tables * (errors + 1) - 1
-            inside = distances <= radius
-            yield radius, rows[inside], distances[inside]
-            rows, distances = rows[~inside], distances[~inside]
+    def probe(self, code: np.ndarray, steps: range) -> np.ndarray:
+        """The rows, some repeatedly, that ``steps`` retrieve. Steps 0 to ``r`` retrieve all codes within ``r`` bits.
+
+        The tables take turns, and each allows one more differing bit than it did in its last turn.
+        """
+        keys = code + self._prefixes
+        probes = np.concatenate([keys[step % self.tables] ^ self._flips[step // self.tables] for step in steps])
+        probes = probes.take(np.flatnonzero(self._counts.take(probes) > 0))
+        return self._rows.take(ranges(self._starts.take(probes), self._counts.take(probes)))
+
+
+class HammingBall:
+    """The codes within a growing ``radius`` of one code."""
+
+    def __init__(self, index: SubstringTables, code: np.ndarray) -> None:
+        self.radius = -1
+        self._index, self._code = index, code
+        self._retrieved = np.zeros(len(index.codes), bool)
+        self._distances = np.full(len(index.codes), -1, np.int16)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """All rows that lie beyond the last radius and within this one."""
+        self._retrieved[self._index.probe(self._code, range(self.radius + 1, radius + 1))] = True
+        fresh = np.flatnonzero(self._retrieved & (self._distances < 0))
+        words = zip(self._index.codes.take(fresh, axis=0).view(np.uint64).T, self._code.view(np.uint64))
+        self._distances[fresh] = sum(np.bitwise_count(theirs ^ own).astype(np.int16) for theirs, own in words)
+        last, self.radius = self.radius, radius
+        return np.flatnonzero((self._distances > last) & (self._distances <= radius))
 
 
 @dataclass(frozen=True)
@@ -109,8 +122,9 @@ class VectorIndex:
         lengths = count_by(usable.select(F.size("embedding").alias("length")), "length")
         length, size = lengths.orderBy(F.desc("n"), "length").first() or (1, 0)
         vectors = usable.where(F.size("embedding") == length)
-        sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(max(1, sample_values // length)).toArrow()
-        sample = _matrix(sample["embedding"].combine_chunks()) if size else np.ones((1, length))
+        draw, wanted = hash_fraction(F.lit(seed), "vec_id"), sample_values // length
+        drawn = vectors.where(draw * size < 2 * wanted).orderBy(draw).limit(wanted).toArrow()
+        sample = _matrix(drawn["embedding"].combine_chunks()) if len(drawn) else np.ones((1, length))
         projection = learn_projection(sample, bits, seed)
         index = cls(stored(vectors.withColumn("code", _code(projection))), size, projection)
         release(usable)
@@ -128,41 +142,23 @@ class VectorIndex:
         """
         length, bits = self.projection.shape
         # Bits beyond the number of dimensions may repeat others, so they do not narrow the spread of a distance.
-        independent_bits = min(bits, length)
-
-        def needed_radius(score: float, largest_possible: float) -> float:
-            differing = math.acos(min(score / largest_possible, 1)) / math.pi if score > 0 else 1
-            return bits * (differing + margin * math.sqrt(differing * (1 - differing) / independent_bits))
-
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-            if len(shard) and len(block):
-                ids, vectors, codes = _unpack(shard)
-                tables, longest = SubstringTables(codes), np.linalg.norm(vectors, axis=1).max()
-                for query_id, query, code in zip(*_unpack(block)):
-                    _, best, scores = found[0]
-                    needed = bits
-                    for radius, rows, distances in tables.rings(code):
-                        rows = rows[(distances <= needed) & (ids[rows] != query_id)]
-                        products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-                        best, scores = _best(np.append(best, ids[rows]), np.append(scores, products), k)
-                        if len(best) == k:
-                            needed = needed_radius(scores[-1], longest * np.linalg.norm(query))
-                        if radius + 1 > needed:
-                            break
-                    found.append((np.full(len(best), query_id), best, scores))
+        spread = margin / math.sqrt(min(bits, length))
+
+        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+            nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+            found = [nothing, *(_search_shard(shard, block, k, spread) if len(shard) and len(block) else ())]
             return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
         coded = stored(_usable(queries).where(F.size("embedding") == length).withColumn("code", _code(self.projection)))
         counts = {"shard": self.size * length / shard_values, "block": coded.count() / block_queries}
 
-        def tiled(frame: DataFrame, own: str, other: str):
+        def tiled(frame: DataFrame, own: str, other: str) -> GroupedData:
             every_other = F.explode(F.sequence(F.lit(0), F.lit(int(counts[other])).cast("bigint")))
             frame = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), int(counts[own]) + 1))
             return frame.withColumn(other, every_other).groupBy("shard", "block")
 
         tiles = tiled(self.rows, "shard", "block").cogroup(tiled(coded, "block", "shard"))
-        found = tiles.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
         ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -183,6 +179,25 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks()), codes
 
 
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, spread: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each query of the block: its id beside the ids and scores of the best rows found in the shard."""
+    ids, vectors, codes = _unpack(shard)
+    index, longest = SubstringTables(codes), np.linalg.norm(vectors, axis=1).max()
+    bits = index.tables * _SUBSTRING_BITS
+    for query_id, query, code in zip(*_unpack(block)):
+        ball, needed, best, scores = HammingBall(index, code), bits, ids[:0], np.empty(0)
+        while ball.radius < needed:
+            rows = ball.widen(min(ball.radius + index.tables, needed))
+            rows = rows[ids[rows] != query_id]
+            products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+            best, scores = _best(np.append(best, ids[rows]), np.append(scores, products), k)
+            if len(best) == k and scores[-1] > 0:
+                # Two signs differ with a probability of the vectors' angle over pi.
+                differing = math.acos(min(scores[-1] / longest / np.linalg.norm(query), 1)) / math.pi
+                needed = min(bits, int(bits * (differing + spread * math.sqrt(differing * (1 - differing)))))
+        yield np.full(len(best), query_id), best, scores
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores in order, with ties to the smaller id."""
     if len(scores) > k:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyrec.llm.corpus import SCHEMAS
-from tallyrec.llm.neighbours import SubstringTables, VectorIndex, learn_projection
+from tallyrec.llm.neighbours import HammingBall, SubstringTables, VectorIndex, learn_projection
 from tests.comparison import assert_rows
 from tests.llm.samples import with_clashing_columns
 from tests.samples import frame
@@ -21,9 +21,10 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
     flipped = draw.random((3000, 128)) < draw.random((3000, 1))
     codes = np.packbits(flipped ^ (draw.random(128) < 0.5), axis=1).view(np.uint16)
     distances, found = (flipped != flipped[0]).sum(axis=1), []
-    for radius, rows, measured in SubstringTables(codes).rings(codes[0]):
-        found += rows.tolist()
-        assert sorted(found) == np.flatnonzero(distances <= radius).tolist() and (measured == distances[rows]).all()
+    ball = HammingBall(SubstringTables(codes), codes[0])
+    for radius in (*range(70), 95, 128):
+        found += ball.widen(radius).tolist()
+        assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
     assert len(found) == len(codes)
 
 
