@@ -32,6 +32,7 @@ _CANDIDATE = "|".join([
 ])
 _CANDIDATES_SCHEMA = "doc_id bigint, path string, start int, rule string, value string, before string, after string"
 
+_COUNTED_BYTES = 2**22
 _CONTEXT_CHARACTERS = 60
 _NEIGHBOURS = 3
 _MIN_CUE_FINDINGS = 5
@@ -72,9 +73,9 @@ def common_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
     plain = f"^[a-z]{{{_DICTIONARY_WORD[0]},{_DICTIONARY_WORD[-1]}}}$"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            words = [pc.ascii_split_whitespace(pc.ascii_lower(texts[part])).flatten() for part in slices(texts)]
-            counts = pa.record_batch(pa.chunked_array(words, texts.type).value_counts().flatten(), ["word", "n"])
+        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], _COUNTED_BYTES)):
+            words = pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten()
+            counts = pa.record_batch(words.value_counts().flatten(), ["word", "n"])
             yield counts.filter(pc.match_substring_regex(counts["word"], plain))
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
