@@ -11,7 +11,7 @@ from tallyrec.operators import evaluation
 from tallyrec.operators.factorization import AlsSettings, factorise, model_based_cf
 from tallyrec.operators.least_squares import CellLayout
 from tallyrec.operators.ratings import rating_cells
-from tallyrec.operators.vector_search import top_inner_products
+from tallyrec.operators.vector_search import _Boxes, _Tree, top_inner_products
 from tallyrec.plans import evaluation as evaluation_plans
 from tallyrec.plans import factors, inputs, rating_steps, ratings_sql
 from tallyrec.plans.common_sql import NEIGHBOURS, RATINGS
@@ -156,6 +156,26 @@ def test_search_over_many_regions_with_equal_zero_and_excluded_vectors(spark, mo
     assert_exact_search(found, queries, candidates, set(excluded), 4)
 
 
+def test_descent_finds_the_regions_of_a_full_scan_and_bounds_few_of_them(monkeypatch):
+    draw, depth = np.random.default_rng(1), 11
+    points, queries = draw.normal(size=(2**16, 3)), draw.normal(size=(50, 3))
+    located = _Tree.grow(points, depth).regions(points)
+    regions = np.unique(located)
+    members = [points[located == region] for region in regions]
+    extents = zip(*((own.min(axis=0), own.max(axis=0), (own**2).sum(axis=1).max()) for own in members))
+    boxes = _Boxes.around(depth, regions, *map(np.array, extents))
+    scanned = np.column_stack([boxes.ceilings(queries, np.full(len(queries), region)) for region in regions])
+    floors = np.sort(scanned)[:, -6:-4].mean(axis=1)
+
+    bounded, ceilings = [], _Boxes.ceilings
+    monkeypatch.setattr(_Boxes, "ceilings", lambda *given: bounded.append(len(given[2])) or ceilings(*given))
+    monkeypatch.setattr("tallyrec.operators.vector_search._MATRIX_ENTRIES", 100)
+    assert boxes.most_promising(queries).tolist() == regions[scanned.argmax(axis=1)].tolist()
+    found = sorted(visit for rows, own, _ in boxes.above(queries, floors) for visit in zip(rows, own))
+    assert found == [(row, regions[column]) for row, column in np.argwhere(scanned > floors[:, None])]
+    assert sum(bounded) < scanned.size / 10
+
+
 def test_pairs_are_scored_from_the_saved_model_alone(spark, saved, model, tmp_path):
     (user, user_vector), (item, item_vector) = min(vectors(model.users).items()), min(vectors(model.items).items())
     (tmp_path / "pairs.csv").write_text(f"who,what\n{user},{item}\n{user},{item}\n{user},new\n,{item}\n")
