@@ -5,7 +5,9 @@ It is split into substrings of 16 bits with a table each. A code within Hamming
 in at most ``r // tables`` bits of some substring, so probing all those variants retrieves every such code. The
 vectors behind them are then ranked by their true inner products.
 
-The index is cut into shards of bounded size, and a task searches one shard for one block of queries.
+The index is sorted from the longest vector to the shortest and cut into shards of bounded size, and a task searches
+one shard for one block of queries. Shards are searched in growing waves. A query takes its k-th best score so far
+into the next wave as a floor, which narrows its radius there, and it stops once the vectors are too short to reach it.
 """
 
 from __future__ import annotations
@@ -16,18 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrec.execution import release
 from tallyrec.functions.numeric import hash_fraction
-from tallyrec.llm.arrays import binary_array, offsets_of, ranges, text_bytes
+from tallyrec.functions.vectors import dot
+from tallyrec.llm.arrays import binary_array, offsets_of, ranges, run_offsets, text_bytes
 from tallyrec.llm.corpus import stored
-from tallyrec.operators.ordering import top_k
+from tallyrec.operators.ordering import number_rows, top_k
 from tallyrec.operators.relational import count_by
 
 _SUBSTRING_BITS = 16
 _ROTATION_STEPS = 20
+_WAVE_GROWTH = 4
+_HITS = "query_id bigint, vec_id bigint, score double"
+
+# Rounding can lift an inner product a little above the product of the two norms.
+_ROUNDING = 1 + 1e-9
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -102,7 +110,11 @@ class HammingBall:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table of ``vec_id``, ``embedding`` and ``code`` with ``size`` rows, and the ``projection`` that makes codes."""
+    """A table of ``size`` vectors, and the ``projection`` that makes their codes.
+
+    A row has ``vec_id``, ``embedding``, ``norm``, ``code`` and its ``position`` by falling norm. Equal vectors lie
+    side by side in the order of their ids.
+    """
 
     rows: DataFrame
     size: int
@@ -126,7 +138,8 @@ class VectorIndex:
         drawn = vectors.where(draw * size < 2 * wanted).orderBy(draw).limit(wanted).toArrow()
         sample = _matrix(drawn["embedding"].combine_chunks()) if len(drawn) else np.ones((1, length))
         projection = learn_projection(sample, bits, seed)
-        index = cls(stored(vectors.withColumn("code", _code(projection))), size, projection)
+        order = [F.desc("norm"), F.xxhash64("embedding"), "vec_id"]
+        index = cls(number_rows(_coded(vectors, projection), order, "position"), size, projection)
         release(usable)
         return index
 
@@ -143,34 +156,67 @@ class VectorIndex:
         length, bits = self.projection.shape
         # Bits beyond the number of dimensions may repeat others, so they do not narrow the spread of a distance.
         spread = margin / math.sqrt(min(bits, length))
+        shard_rows = max(1, shard_values // length)
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
             found = [nothing, *(_search_shard(shard, block, k, spread) if len(shard) and len(block) else ())]
             return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-        coded = stored(_usable(queries).where(F.size("embedding") == length).withColumn("code", _code(self.projection)))
-        counts = {"shard": self.size * length / shard_values, "block": coded.count() / block_queries}
-
-        def tiled(frame: DataFrame, own: str, other: str) -> GroupedData:
-            every_other = F.explode(F.sequence(F.lit(0), F.lit(int(counts[other])).cast("bigint")))
-            frame = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), int(counts[own]) + 1))
-            return frame.withColumn(other, every_other).groupBy("shard", "block")
-
-        tiles = tiled(self.rows, "shard", "block").cogroup(tiled(coded, "block", "shard"))
-        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-        ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-
-def _code(projection: np.ndarray) -> Column:
-    """The packed signs of ``embedding`` under ``projection``."""
+        def search_wave(shards: range, asking: DataFrame) -> DataFrame:
+            blocks = range(max(1, math.ceil(asking.count() / block_queries)))
+            hosts = self.rows.where(F.col("position").between(shards.start * shard_rows, shards.stop * shard_rows - 1))
+            hosts = hosts.withColumn("shard", F.floor(F.col("position") / shard_rows))
+            guests = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), len(blocks)))
+            hosts, guests = hosts.withColumn("block", _each_of(blocks)), guests.withColumn("shard", _each_of(shards))
+            tiles = hosts.groupBy("shard", "block").cogroup(guests.groupBy("shard", "block"))
+            return tiles.applyInArrow(search_tile, _HITS)
+
+        coded = _coded(_usable(queries).where(F.size("embedding") == length), self.projection)
+        asking = stored(coded.withColumn("floor", F.lit(-math.inf)))
+        best = queries.sparkSession.createDataFrame([], f"{_HITS}, place int").limit(0)
+        for shards in _waves(math.ceil(self.size / shard_rows)):
+            if shards.start:
+                longest = self.rows.where(F.col("position") == shards.start * shard_rows).first()["norm"]
+                outgrown, asking = asking, stored(_still_asking(asking, best.where(F.col("place") == k), longest))
+                release(outgrown)
+            if asking.isEmpty():
+                break
+            hits = search_wave(shards, asking).union(best.drop("place"))
+            outgrown, best = best, stored(top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k))
+            release(outgrown)
+        release(asking)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """Runs of shards, of which each multiplies the number searched by ``_WAVE_GROWTH``."""
+    wave = range(min(1, shards))
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, shards))
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers.start).cast("bigint"), F.lit(numbers.stop - 1)))
+
+
+def _still_asking(asking: DataFrame, last_placed: DataFrame, longest: float) -> DataFrame:
+    """The queries whose last placed score, their new ``floor``, a vector of norm ``longest`` could still reach."""
+    floors = last_placed.select(F.col("query_id").alias("vec_id"), "score")
+    raised = asking.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
+    return raised.where(F.col("floor") <= F.col("norm") * longest * _ROUNDING)
+
+
+def _coded(vectors: DataFrame, projection: np.ndarray) -> DataFrame:
+    """Adds the ``norm`` of ``embedding``, and as ``code`` its packed signs under ``projection``."""
 
     @F.arrow_udf("binary")
     def binary_code(embeddings: pa.Array) -> pa.Array:
         return binary_array(np.packbits(_matrix(embeddings) @ projection > 0, axis=1))
 
-    return binary_code("embedding")
+    exact = F.col("embedding").cast("array<double>")
+    return vectors.withColumns({"norm": F.sqrt(dot(exact, exact)), "code": binary_code("embedding")})
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,22 +225,33 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks()), codes
 
 
+def _radius(cosine: float, bits: int, spread: float) -> int:
+    """The Hamming distance to search for vectors that have at least this cosine with the query."""
+    if cosine <= 0:
+        return bits
+    # Two signs differ with a probability of the vectors' angle over pi.
+    differing = math.acos(min(cosine, 1)) / math.pi
+    return min(bits, int(bits * (differing + spread * math.sqrt(differing * (1 - differing)))))
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, spread: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each query of the block: its id beside the ids and scores of the best rows found in the shard."""
-    ids, vectors, codes = _unpack(shard)
-    index, longest = SubstringTables(codes), np.linalg.norm(vectors, axis=1).max()
+    """For each query of the block: its id beside the ids and scores of the best rows found that reach its floor."""
+    ids, vectors, codes = _unpack(shard.sort_by("position"))
+    # Ties go to the smaller id, so of equal vectors only the first k besides the query's own can ever place.
+    placing = ranges(0, np.diff(run_offsets(*vectors.T))) <= k
+    ids, vectors, codes = ids[placing], vectors[placing], codes[placing]
+    index, longest = SubstringTables(codes), shard["norm"].to_numpy().max()
     bits = index.tables * _SUBSTRING_BITS
-    for query_id, query, code in zip(*_unpack(block)):
-        ball, needed, best, scores = HammingBall(index, code), bits, ids[:0], np.empty(0)
-        while ball.radius < needed:
+    floors, ceilings = block["floor"].to_numpy(), block["norm"].to_numpy() * longest
+    for query_id, query, code, floor, ceiling in zip(*_unpack(block), floors, ceilings):
+        ball, best, scores = HammingBall(index, code), ids[:0], np.empty(0)
+        while ball.radius < (needed := _radius(floor / ceiling, bits, spread)):
             rows = ball.widen(min(ball.radius + index.tables, needed))
-            rows = rows[ids[rows] != query_id]
             products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-            best, scores = _best(np.append(best, ids[rows]), np.append(scores, products), k)
-            if len(best) == k and scores[-1] > 0:
-                # Two signs differ with a probability of the vectors' angle over pi.
-                differing = math.acos(min(scores[-1] / longest / np.linalg.norm(query), 1)) / math.pi
-                needed = min(bits, int(bits * (differing + spread * math.sqrt(differing * (1 - differing)))))
+            hit = (products >= floor) & (ids[rows] != query_id)
+            best, scores = _best(np.append(best, ids[rows[hit]]), np.append(scores, products[hit]), k)
+            if len(best) == k:
+                floor = scores[-1]
         yield np.full(len(best), query_id), best, scores
 
 

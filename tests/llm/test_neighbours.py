@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyrec.llm import neighbours
 from tallyrec.llm.corpus import SCHEMAS
 from tallyrec.llm.neighbours import HammingBall, SubstringTables, VectorIndex, learn_projection
 from tests.comparison import assert_rows
@@ -71,3 +72,20 @@ def test_copies_of_one_vector_go_to_the_smallest_ids(spark):
     table = embeddings(spark, [(n, [0.1, 0.7, 0.3]) for n in range(900)])
     found = VectorIndex.build(table).search(table.where("vec_id = 1"), 3, shard_values=600)
     assert_rows(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
+
+
+@pytest.mark.parametrize(("unevenness", "waves"), [(0, 4), (2, 2)], ids=["unit", "uneven"])
+def test_floors_keep_later_waves_small_and_end_the_search_at_short_vectors(spark, monkeypatch, unevenness, waves):
+    draw, k, shards = np.random.default_rng(3), 5, 40
+    vectors = draw.normal(size=(4000, 16))
+    vectors *= draw.lognormal(sigma=unevenness, size=(4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ranked, top_k = [], neighbours.top_k
+    monkeypatch.setattr(neighbours, "top_k", lambda hits, *more: ranked.append(hits.count()) or top_k(hits, *more))
+    table = embeddings(spark, enumerate(vectors.astype(np.float32)))
+    found = VectorIndex.build(table).search(table.where("vec_id < 50"), k, shard_values=vectors.size // shards)
+
+    products = vectors[:50] @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    nearest = {(query, other) for query, row in enumerate(products) for other in np.argsort(-row)[:k]}
+    assert len(nearest & set(found.select("query_id", "vec_id").collect())) >= 0.95 * len(nearest)
+    assert len(ranked) <= waves and sum(ranked) < len(nearest) * shards / 3
