@@ -117,16 +117,16 @@ def _thin_out(crowded: DataFrame, rule: Jaccard) -> DataFrame:
 def _leaders_across_blocks(members: DataFrame, rule: Jaccard) -> DataFrame:
     """The leaders in clusters of several ``blocks``.
 
-    Each block is first compared together with the cluster's pivots. The members that this gives the commonest
-    leader are settled among themselves, so only the loose ones still have to meet every other member.
+    Each block is first compared together with the cluster's pivots. The largest component that the links of all
+    blocks make up is settled, so only the loose members outside it still have to meet every other member.
     """
     draw = F.xxhash64("node")
     pivots = top_k(members, ["cluster"], ["node"], _PIVOTS).drop("place")
     blocks = members.withColumn("block", F.pmod(draw, "blocks"))
     visiting = lookup(blocks.select("cluster", "block").distinct(), pivots, "cluster")
-    edges = stored(_compare(blocks.unionByName(visiting), rule, "cluster", "block"))
+    connected = component_leaders(_compare(blocks.unionByName(visiting), rule, "cluster", "block"))
 
-    led = members.join(edges.groupBy("node").agg(F.min("leader").alias("leader")), "node")
+    led = members.join(connected, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
     commonest = count_by(led, "cluster", "leader").groupBy("cluster").agg(F.max(F.struct("n", "leader")).alias("top"))
     is_loose = (F.col("leader") != F.col("top.leader")).alias("loose")
     sided = stored(lookup(led, commonest, "cluster").select("cluster", "node", "size", "text", is_loose))
@@ -138,8 +138,8 @@ def _leaders_across_blocks(members: DataFrame, rule: Jaccard) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(loose, n_loose + n_settled).otherwise(n_loose) - 1)
     tiles = tiles.withColumn("other", F.explode(others))
     tiles = tiles.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
-    leaders = component_leaders(edges.unionByName(_compare(tiles, rule, "cluster", "low", "high")))
-    release(edges, sided)
+    leaders = component_leaders(connected.unionByName(_compare(tiles, rule, "cluster", "low", "high")))
+    release(connected, sided)
     return leaders
 
 

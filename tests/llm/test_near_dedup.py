@@ -59,9 +59,24 @@ def test_groups_are_those_of_brute_force(spark, rule):
     assert_rows(near_duplicates(documents(spark, rows).repartition(3), rule), expected)
 
 
-def test_near_copies_and_a_shared_passage_are_compared_in_linear_work(spark, monkeypatch):
-    compared, compare = [], jaccard._compare
-    monkeypatch.setattr(jaccard, "_compare", lambda rows, *more: compared.append(rows.count()) or compare(rows, *more))
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of texts that each exact comparison is handed."""
+    counts, compare = [], jaccard._compare
+    monkeypatch.setattr(jaccard, "_compare", lambda rows, *more: counts.append(rows.count()) or compare(rows, *more))
+    return counts
+
+
+def test_two_large_variants_that_one_text_bridges_are_compared_in_linear_work(spark, compared):
+    road = prose("road", 100)
+    variants = [(number, " ".join([*road[16 * (number % 2) :][:84], f"end{number}"])) for number in range(2000)]
+    docs = documents(spark, [*variants, (2000, " ".join(road[8:92]))])
+    groups = near_duplicates(docs, Jaccard(block_shingles=30_000))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 2001)])
+    assert sum(compared) < 1.2 * len(variants)
+
+
+def test_near_copies_and_a_shared_passage_are_compared_in_linear_work(spark, compared):
     copies = [(number, f"{text('copy', 60)} end{number}") for number in range(3000)]
     quoting = [(3000 + number, f"{text('passage', 60)} {text(number, 25)}") for number in range(3000)]
     groups = near_duplicates(documents(spark, copies + quoting), Jaccard(block_shingles=30_000, crowd=200))
