@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,14 @@ class Passage(NamedTuple):
     edits: int
 
 
+class _Point(NamedTuple):
+    """A place in both texts that an alignment passes, with its running count of edits."""
+
+    at: int
+    source_at: int
+    edits: int
+
+
 class _FenwickMaxima:
     """The best of the scored entries at slots 1 to any given one, in logarithmic time."""
 
@@ -113,36 +121,63 @@ def edit_distance(text: list[int], source: list[int], most: int) -> int | None:
     return None
 
 
-def _extend(text: list[int], source: list[int], words_per_edit: int) -> tuple[int, int, int]:
-    """The words of each that are worth aligning from the start on, and the edits among them."""
-    best, best_score = (0, 0, 0), 0
-    for edits, front in enumerate(_wavefronts(text, source)):
-        diagonal = max(front, key=lambda diagonal: (front[diagonal], -abs(diagonal)))
-        at = front[diagonal]
-        if at - words_per_edit * edits > best_score:
-            best, best_score = (at, at + diagonal, edits), at - words_per_edit * edits
-        if edits >= best[2] + _PATIENCE or len(text) - words_per_edit * (edits + 1) <= best_score:
-            return best
-
-
-def align(text: np.ndarray, source: np.ndarray, chain: Sequence[Match], words_per_edit: int) -> Iterator[Passage]:
-    """The passages along ``chain`` that have at least ``words_per_edit`` words for each edit.
+def _extend(text: list[int], source: list[int]) -> list[tuple[int, int, int, bool]]:
+    """Where an alignment from the start on may end: the words of each, the edits, and whether the last ones paid off.
 
-    Matches are compared word by word, the gaps between them are closed by edit distance, and both ends of a
-    passage are extended for as long as that pays.
+    Edits pay off if more equal words follow them. With just as many they break even, and with fewer there is no end.
     """
-    parts: list[Passage] = []
+    ends, best_score, best_edits = [], -1, 0
+    for edits, front in enumerate(_wavefronts(text, source)):
+        at = max(front.values())
+        score = at - 2 * edits
+        if score >= best_score:
+            diagonal = min((diagonal for diagonal in front if front[diagonal] == at), key=abs)
+            ends.append((at, at + diagonal, edits, score > best_score))
+            best_score, best_edits = score, edits
+        if edits >= best_edits + _PATIENCE or len(text) - 2 * (edits + 1) < best_score:
+            return ends
+
+
+def _paths(text: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> Iterator[tuple[list[_Point], list[_Point]]]:
+    """The starts and the ends of the equal runs in each part of ``chain`` whose gaps can be closed."""
+    starts, ends = [], []
     for at, source_at, length in chain:
         for first, last in true_spans(text[at : at + length] == source[source_at : source_at + length]):
-            block = Passage(at + first, at + last, source_at + first, source_at + last, 0)
-            if parts:
-                start, end, source_start, source_end, edits = parts[-1]
-                gap = text[end : block.start].tolist(), source[source_end : block.source_start].tolist()
-                more = edit_distance(*gap, min(_MAX_GAP_EDITS, (block.end - start) // words_per_edit - edits))
-                if more is not None:
-                    parts[-1] = Passage(start, block.end, source_start, block.source_end, edits + more)
-                    continue
-            parts.append(block)
+            edits = 0
+            if ends:
+                gap = text[ends[-1].at : at + first].tolist(), source[ends[-1].source_at : source_at + first].tolist()
+                if (more := edit_distance(*gap, _MAX_GAP_EDITS)) is None:
+                    yield starts, ends
+                    starts, ends = [], []
+                else:
+                    edits = ends[-1].edits + more
+            starts.append(_Point(at + first, source_at + first, edits))
+            ends.append(_Point(at + last, source_at + last, edits))
+    if ends:
+        yield starts, ends
+
+
+def _longest(starts: list[_Point], ends: list[_Point], words_per_edit: int, min_words: int) -> Iterator[Passage]:
+    """The passages from a start to an end that have enough words for their edits and lie within no other."""
+    ends, reached = sorted(ends), 0
+    least_debts = list(accumulate((words_per_edit * end.edits - end.at for end in reversed(ends)), min))[::-1]
+    for start in sorted(starts):
+        if affordable := bisect_right(least_debts, words_per_edit * start.edits - start.at):
+            end = ends[affordable - 1]
+            if end.at > reached and end.at - start.at >= min_words:
+                reached = end.at
+                yield Passage(start.at, end.at, start.source_at, end.source_at, end.edits - start.edits)
+
+
+def align(
+    text: np.ndarray, source: np.ndarray, chain: Sequence[Match], words_per_edit: int, min_words: int = 1
+) -> Iterator[Passage]:
+    """The passages along ``chain`` that have at least ``min_words`` words, and ``words_per_edit`` for each edit.
+
+    Matches are compared word by word, the gaps between them are closed by edit distance, and both ends are
+    extended for as long as that pays, or breaks even if there is no passage otherwise. The edits are counted
+    against a passage as a whole, so it does not matter where in it they crowd.
+    """
 
     def before(words: np.ndarray, at: int) -> list[int]:
         return words[max(at - REACH, 0) : at][::-1].tolist()
@@ -150,10 +185,22 @@ def align(text: np.ndarray, source: np.ndarray, chain: Sequence[Match], words_pe
     def after(words: np.ndarray, at: int) -> list[int]:
         return words[at : at + REACH].tolist()
 
+    def moved(point: _Point, steps: list[tuple[int, int, int, bool]], sign: int, must_pay: bool) -> list[_Point]:
+        return [
+            _Point(point.at + sign * words, point.source_at + sign * source_words, point.edits + sign * edits)
+            for words, source_words, edits, paid in steps
+            if paid or not must_pay
+        ]
+
     reached = 0
-    for start, end, source_start, source_end, edits in parts:
-        if end > reached:
-            left = _extend(before(text, start), before(source, source_start), words_per_edit)
-            right = _extend(after(text, end), after(source, source_end), words_per_edit)
-            reached, edits = end + right[0], edits + left[2] + right[2]
-            yield Passage(start - left[0], reached, source_start - left[1], source_end + right[1], edits)
+    for starts, ends in _paths(text, source, chain):
+        head, tail = starts[0], ends[-1]
+        if tail.at > reached:
+            left = _extend(before(text, head.at), before(source, head.source_at))
+            right = _extend(after(text, tail.at), after(source, tail.source_at))
+            for must_pay in (True, False):
+                points = starts + moved(head, left, -1, must_pay), ends + moved(tail, right, 1, must_pay)
+                if passages := list(_longest(*points, words_per_edit, min_words)):
+                    reached = passages[-1].end
+                    yield from passages
+                    break

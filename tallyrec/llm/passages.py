@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyrec.llm.arrays import list_parts, owners, run_offsets, slices, text_bytes, true_spans
+from tallyrec.llm.arrays import GOLDEN, list_parts, owners, run_offsets, slices, text_bytes, true_spans
 from tallyrec.llm.chaining import REACH, Match, Passage, align, chains
 from tallyrec.llm.corpus import IDENTITY
+from tallyrec.llm.seeding import SAMPLED
 from tallyrec.llm.words import Hashes, ngram_hashes, word_hashes
 
 # Between the steps, a text's words travel as hashes of this type in one binary value.
@@ -45,13 +46,15 @@ def _occurrences(rows: pa.RecordBatch, grams: Hashes, chosen: np.ndarray, starts
 class PassageFinder:
     """Finds passages of at least ``min_words`` words with at most one edited word in ``words_per_edit``.
 
-    Words are compared with A to Z lower-cased. A seed has ``seed_words`` words, and every ``seed_window``
-    positions hold one. ``gap_cost`` is what a chain loses, in matched words, for each word that it skips.
+    Words are compared with A to Z lower-cased. A seed has ``seed_words`` words. A shared run has one at each end
+    and one in every ``seed_window`` positions. By default every passage holds such a run: ten edits cut the other
+    40 of 50 words into at most eleven runs, so one has four. ``gap_cost`` is what a chain loses, in matched words,
+    for each word that it skips.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 5
+    seed_words: int = 4
     seed_window: int = 12
     gap_cost: float = 0.05
 
@@ -59,15 +62,23 @@ class PassageFinder:
         if self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("The shortest passage must be long enough to hold a window of seeds.")
 
-    def seeds(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The occurrences of the k-mers of each ``text`` that have the least hash in some window."""
+    def kmers(self, batch: pa.RecordBatch, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+        """The k-mers of each ``text`` whose keys fall into one of so many ``shares``, each with its ``context``.
+
+        Those at a text's ends and those with the least hash in some window are ``SAMPLED``.
+        """
         for rows in (batch[part] for part in slices(batch["text"])):
             grams = ngram_hashes(word_hashes(rows["text"]), self.seed_words)
             padded = np.append(grams.values, np.zeros(self.seed_window, np.uint64))
             starts = np.arange(len(grams.values))
             least = starts + sliding_window_view(padded, self.seed_window)[:-1].argmin(axis=1)
             least = least[starts + self.seed_window <= grams.offsets[1:].repeat(grams.sizes)]
-            yield _occurrences(rows, grams, least[run_offsets(least)[:-1]], np.zeros(len(rows), int))
+            context = ((np.roll(grams.values, 1) + np.roll(grams.values, -1) * GOLDEN) >> 33).astype(np.int32)
+            heads = grams.offsets[:-1][grams.sizes > 0]
+            context[least] = context[heads] = context[heads - 1] = SAMPLED
+            chosen = np.flatnonzero(grams.values % shares == share)
+            found = _occurrences(rows, grams, chosen, np.zeros(len(rows), int))
+            yield found.append_column("context", pa.array(context[chosen]))
 
     def leads(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """The leads from each document's shared ``seeds``, which come in order, each with its first occurrence."""
@@ -93,30 +104,34 @@ class PassageFinder:
     def _shared_stretches(self, row: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, Match]]:
         """The stretches whose shared seeds lie close enough for an exact repeat, each with its first seed."""
         first, last = self._runs(at, row)
-        starts = np.maximum(at[first] - self.seed_window + 1, 0)
-        lengths = at[last] + self.seed_words + self.seed_window - 1 - starts
+        starts, lengths = at[first], at[last] + self.seed_words - at[first]
         return ((first[run], Match(starts[run], 0, lengths[run])) for run in np.flatnonzero(lengths >= self.min_words))
 
     def _chains(self, pairs: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> Iterator[tuple[int, list[Match]]]:
-        """The chains that span a third of the shortest passage, each with a seed of its pair of documents.
+        """All chains, down to those of one seed, each with a seed of its pair of documents.
 
         Neighbouring seeds on one diagonal merge into one match first, which leaves few matches to chain.
         """
         first, last = self._runs(at, pairs, source_at - at)
         matches = np.column_stack([at[first], source_at[first], at[last] - at[first] + self.seed_words])
-        shortest = self.min_words // 3
         for start, end in pairwise(run_offsets(pairs[first]).tolist()):
-            if end - start > 1 or matches[start, 2] >= shortest:
-                for chain in chains([Match(*match) for match in matches[start:end].tolist()], self.gap_cost):
-                    if chain[-1].at + chain[-1].length - chain[0].at >= shortest:
-                        yield first[start], chain
+            own = [Match(*match) for match in matches[start:end].tolist()]
+            for chain in chains(own, self.gap_cost) if len(own) > 1 else [own]:
+                yield first[start], chain
+
+    def _may_share_passage(self, words: np.ndarray, source: np.ndarray) -> bool:
+        """Whether ``source`` has as many of the word pairs of ``words`` as a passage keeps. An edit breaks two."""
+        own, other = (((side[:-1].astype(np.uint64) << 32) | side[1:]).tolist() for side in (words, source))
+        fewest = self.min_words - 1 - 2 * self.min_words // self.words_per_edit
+        return sum(map(set(other).__contains__, own)) >= fewest
 
     def _aligned(self, words: np.ndarray, lead: dict) -> Iterator[Passage]:
         """The passages along a lead's chain that are long enough."""
-        shift = lead["source_start"]
+        shift, source = lead["source_start"], np.frombuffer(lead["words"], WORD)
         chain = [Match(at, source_at - shift, length) for at, source_at, length in lead["matches"]]
-        for found in align(words, np.frombuffer(lead["words"], WORD), chain, self.words_per_edit):
-            if found.end - found.start >= self.min_words:
+        start, end = chain[0].at, chain[-1].at + chain[-1].length
+        if end - start >= self.min_words or self._may_share_passage(words[max(start - REACH, 0) : end + REACH], source):
+            for found in align(words, source, chain, self.words_per_edit, self.min_words):
                 yield found._replace(source_start=found.source_start + shift, source_end=found.source_end + shift)
 
     def finds(self, batch: pa.RecordBatch) -> Iterator[tuple]:

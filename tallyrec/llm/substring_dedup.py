@@ -1,8 +1,9 @@
 """Removal of passages that repeat an earlier document, exactly or nearly, by seeding, chaining and aligning.
 
-Seeds are the minimizers among a text's word k-mers (Roberts et al., 2004). Each shared seed is joined to its first
-occurrence alone, so a passage in a million documents makes a million matches rather than all their pairs. A
-document's matches with one source are chained, and each chain is aligned against that stretch of the source.
+Seeds are the word k-mers at both ends of every shared run, and the minimizers between them (Roberts et al., 2004).
+Each is joined to its first occurrence alone, so a passage in a million documents makes a million matches rather than
+all their pairs. A document's matches with one source are chained, and each chain, however short, is aligned against
+that stretch of the source.
 
 A passage can hide from this if each of its seeds came still earlier in some other fragment. But all seeds of an
 exact repeat are shared, so the stretches in which that holds and that no alignment removed are also compared
@@ -12,6 +13,7 @@ exactly, window by window.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyrec.execution import release
+from tallyrec.execution import release, task_count
 from tallyrec.llm.arrays import binary_array, slices, text_bytes, true_spans
 from tallyrec.llm.corpus import (
     IDENTITY,
@@ -34,12 +36,20 @@ from tallyrec.llm.corpus import (
     with_first_occurrence,
 )
 from tallyrec.llm.passages import FINDS, LEADS, OCCURRENCES, WORD, PassageFinder
+from tallyrec.llm.seeding import seed_candidates, seeds_with_first
 from tallyrec.llm.words import word_bounds, word_hashes
 from tallyrec.operators.relational import lookup
 
 _SOURCE = ["source_doc", "source_version"]
 _PASSAGES = "array<struct<start:int, end:int, source_id:bigint, source_start:int, source_end:int, edits:int>>"
 
+# The k-mers, and the stretches that chains are aligned against, outweigh the texts. Each is shuffled in so many
+# shares, one after the other, to save disk space.
+_SHARES = 3
+
+# The bytes of text whose k-mers fill one bucket.
+_BUCKET_BYTES = 2**21
+
 
 def _map_rows(frame: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``rows_of`` makes from each batch of ``frame``."""
@@ -85,32 +95,49 @@ def _without(text: Column, passages: Column) -> Column:
     return cut_passages(text, passages["start"], passages["end"])
 
 
-def _leads(docs: DataFrame, finder: PassageFinder) -> DataFrame:
-    """A table of the chains and shared stretches of all documents."""
+def _seeds(docs: DataFrame, finder: PassageFinder) -> DataFrame:
+    """A table of each document's ``seeds`` in order, with their first occurrences."""
     texts = identified(docs).select(*IDENTITY, "row.text").sortWithinPartitions(*IDENTITY)
-    seeds = stored(repeated_keys(texts, finder.seeds, OCCURRENCES))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = task_count(docs.sparkSession, size / _SHARES, _BUCKET_BYTES)
+    shares = [
+        stored(seed_candidates(texts, partial(finder.kmers, share=share, shares=_SHARES), buckets))
+        for share in range(_SHARES)
+    ]
     seed = F.struct("at", "first.doc", "first.version", F.col("first.at").alias("source_at"))
     in_order = F.sort_array(F.collect_set(seed)).alias("seeds")
-    leads = stored(_map_rows(with_first_occurrence(seeds, "key").groupBy(*IDENTITY).agg(in_order), finder.leads, LEADS))
-    release(seeds)
-    return leads
+    seeds = stored(seeds_with_first(reduce(DataFrame.union, shares)).groupBy(*IDENTITY).agg(in_order))
+    release(*shares)
+    return seeds
 
 
-def _finds(docs: DataFrame, leads: DataFrame, finder: PassageFinder) -> DataFrame:
-    """A table of what following the leads gives. A document meets only the stretches of its sources that it needs."""
+def _followed(leads: DataFrame, words: DataFrame, sources: DataFrame, finder: PassageFinder) -> DataFrame:
+    """What following the leads gives. A document's ``words`` meet only the stretches of ``sources`` that it needs."""
     chained = F.col("source_doc").isNotNull()
-    involved = leads.select(*IDENTITY).union(leads.where(chained).select(*_SOURCE)).distinct()
-    words = stored(fetch(docs, involved).select(*IDENTITY, _packed_words("row.text").alias("words")))
     start, end = F.col("source_start") * WORD.itemsize, F.col("source_end") * WORD.itemsize
-    sourced = lookup(leads.where(chained), words.toDF(*_SOURCE, "words"), _SOURCE)
+    sourced = lookup(leads.where(chained), sources.toDF(*_SOURCE, "words"), _SOURCE)
     sourced = sourced.withColumn("words", F.substring("words", start + 1, end - start))
 
     matched = F.aggregate("matches", F.lit(0), lambda total, match: total + match[2]).alias("matched")
     lead = F.struct(matched, "source_doc", "source_start", "matches", "words")
     gathered = sourced.unionByName(leads.where(~chained), allowMissingColumns=True).groupBy(*IDENTITY)
     best_first = gathered.agg(F.sort_array(F.collect_list(lead), asc=False).alias("leads"))
-    finds = stored(_map_rows(best_first.join(words, IDENTITY), finder.finds, FINDS))
-    release(words)
+    return _map_rows(best_first.join(words, IDENTITY), finder.finds, FINDS)
+
+
+def _words(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """A table of the ``words`` of the documents and the sources that ``leads`` name."""
+    involved = leads.select(*IDENTITY).union(leads.select(*_SOURCE).dropna()).distinct()
+    return stored(fetch(docs, involved).select(*IDENTITY, _packed_words("row.text").alias("words")))
+
+
+def _finds(docs: DataFrame, seeds: DataFrame, finder: PassageFinder) -> list[DataFrame]:
+    """Tables of what the chains and shared stretches of all documents give."""
+    leads = stored(_map_rows(seeds, finder.leads, LEADS))
+    words = _words(docs, leads)
+    shares = (F.pmod(F.xxhash64(*IDENTITY), _SHARES) == share for share in range(_SHARES))
+    finds = [stored(_followed(leads.where(share), words.where(share), words, finder)) for share in shares]
+    release(leads, words)
     return finds
 
 
@@ -131,8 +158,9 @@ def _exact_repeats(windows: DataFrame) -> DataFrame:
 def find_passages(docs: DataFrame, finder: PassageFinder = PassageFinder()) -> DataFrame:
     """A table of the identity and the ordered ``passages`` of each document that repeats an earlier one."""
     docs = docs.select("doc_id", "text")
-    leads = _leads(docs, finder)
-    finds = _finds(docs, leads, finder)
+    seeds = _seeds(docs, finder)
+    shares = _finds(docs, seeds, finder)
+    finds = reduce(DataFrame.union, shares)
     aligned = F.col("source_doc").isNotNull()
     windows = stored(repeated_keys(finds.where(~aligned), finder.windows, OCCURRENCES))
     end, diagonal = F.col("last") + finder.min_words, F.col("diagonal")
@@ -143,7 +171,7 @@ def find_passages(docs: DataFrame, finder: PassageFinder = PassageFinder()) -> D
     source_id = F.nullif("source_doc", F.lit(NO_ID)).alias("source_id")
     passage = F.struct("start", "end", source_id, "source_start", "source_end", "edits")
     passages = stored(found.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(passage)).alias("passages")))
-    release(leads, finds, windows)
+    release(seeds, *shares, windows)
     return passages
 
 

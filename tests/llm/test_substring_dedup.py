@@ -66,6 +66,13 @@ def test_alignment_crosses_small_edits_and_stops_at_foreign_text():
     assert list(align(words, source, chain, words_per_edit=5)) == [(9, 86, 20, 100, 4), (116, 176, 100, 160, 0)]
 
 
+def test_one_equal_word_after_an_edit_counts_only_if_it_completes_a_passage():
+    source = np.arange(100)
+    words = np.where(source % 5 == 3, -1, source)
+    assert list(align(words, source, [Match(4, 4, 4)], 5, min_words=50)) == [(0, 98, 0, 98, 19)]
+    assert list(align(words[:50], source, [Match(4, 4, 4)], 5, min_words=50)) == [(0, 50, 0, 50, 10)]
+
+
 def test_exact_and_fuzzy_passages_go_from_later_documents_only(spark):
     passage = prose("passage", 120)
     fuzzy = edited(passage, [20, 45, 100])
@@ -87,6 +94,23 @@ def test_exact_and_fuzzy_passages_go_from_later_documents_only(spark):
         assert (row["text"], row["removed_words"]) == (" ".join(left), len(words) - len(left))
 
 
+def test_short_passages_go_whole_up_to_one_edit_in_five_words(spark):
+    draw = random.Random(2)
+    cases = [(50, range(2, 50, 5)), (60, range(2, 60, 5)), (100, range(2, 100, 5)), (60, range(4, 28, 2))]
+    cases += [(words, draw.sample(range(4, words - 4), words // 5)) for words in (50, 60, 80, 100) * 8]
+    cases.append((60, range(2, 60, 4)))
+    sources = [prose(f"source {n}", words) for n, (words, _) in enumerate(cases)]
+    copies = [edited(source, places) for source, (_, places) in zip(sources, cases)]
+    rows = cleaned(spark, [prose(f"a{n}", 20) + part + prose(f"z{n}", 20) for n, part in enumerate(sources + copies)])
+    assert [row["removed_words"] for row in rows] == [0] * len(cases) + [words for words, _ in cases[:-1]] + [0]
+
+
+def test_passage_with_one_short_chain_is_extended(spark):
+    passage = prose("passage", 50)
+    rows = cleaned(spark, [passage, edited(passage, [3, 7, 11, 15, 19, 30, 34, 38, 42, 46])])
+    assert [list(map(tuple, row["passages"])) for row in rows] == [[], [(0, 50, 0, 0, 50, 10)]]
+
+
 def test_passage_whose_every_seed_came_earlier_in_a_fragment_is_still_found(spark):
     passage = prose("passage", 60)
     fragments = [passage[:45], passage[15:]]
