@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyrec.llm.arrays import GOLDEN, list_parts, owners, run_offsets, slices, text_bytes, true_spans
+from tallyrec.llm.arrays import GOLDEN, list_parts, mix, owners, run_offsets, slices, text_bytes, true_spans
 from tallyrec.llm.chaining import REACH, Match, Passage, align, chains
 from tallyrec.llm.corpus import IDENTITY
 from tallyrec.llm.seeding import SAMPLED
@@ -21,6 +21,13 @@ WORD = np.dtype("<u4")
 
 OCCURRENCES = "key bigint, doc bigint, version bigint, at int"
 
+# A seed is standing while one of its words has not been removed.
+STANDING = f"{OCCURRENCES}, standing boolean"
+
+# A link is a pair of seeds, at ``at`` and at ``last``. It is ``whole`` if it spans a passage within one shared stretch,
+# and ``tried`` if its seeds first came as just this pair, which the document has thus been aligned against.
+LINKS = f"{OCCURRENCES}, last int, whole boolean, tried boolean"
+
 # A lead is a chain of matches with the stretch of source that it needs or, without a source, a shared stretch.
 LEADS = (
     "doc bigint, version bigint, source_doc bigint, source_version bigint, "
@@ -42,6 +49,11 @@ def _occurrences(rows: pa.RecordBatch, grams: Hashes, chosen: np.ndarray, starts
     return pa.record_batch({"key": grams.values[chosen].view(np.int64), **identity, "at": at})
 
 
+def _places(offsets: np.ndarray, at: pa.Array) -> np.ndarray:
+    """Positions in many documents as numbers that ascend throughout, and lie far apart between documents."""
+    return (owners(offsets) << 32) + at.to_numpy()
+
+
 @dataclass(frozen=True)
 class PassageFinder:
     """Finds passages of at least ``min_words`` words with at most one edited word in ``words_per_edit``.
@@ -135,19 +147,22 @@ class PassageFinder:
                 yield found._replace(source_start=found.source_start + shift, source_end=found.source_end + shift)
 
     def finds(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """The finds from each document's ``words`` and ``leads``. A chain that earlier ones cover is skipped."""
+        """The finds from each document's ``words`` and ``leads``, but none that is ``removed`` or found already."""
         data, offsets = text_bytes(batch["words"])
         for row, identity in enumerate(zip(*(batch[name].to_pylist() for name in IDENTITY))):
             words = data[offsets[row] : offsets[row + 1]].view(WORD)
             removed, shared = np.zeros((2, len(words)), bool)
+            for span in batch["removed"][row].as_py() or []:
+                removed[span["start"] : span["end"]] = True
             for lead in batch["leads"][row].as_py():
                 head, tail = Match(*lead["matches"][0]), Match(*lead["matches"][-1])
                 if lead["source_doc"] is None:
                     shared[head.at : head.at + head.length] = True
                 elif not removed[head.at : tail.at + tail.length].all():
                     for passage in self._aligned(words, lead):
-                        removed[passage.start : passage.end] = True
-                        yield *identity, lead["source_doc"], *passage, None
+                        if not removed[passage.start : passage.end].all():
+                            removed[passage.start : passage.end] = True
+                            yield *identity, lead["source_doc"], *passage, None
             for start, end in self._standing(shared, removed):
                 yield *identity, None, start, end, None, None, None, words[start:end].tobytes()
 
@@ -165,3 +180,45 @@ class PassageFinder:
             data, offsets = text_bytes(rows["words"])
             grams = ngram_hashes(Hashes(data.view(WORD).astype(np.uint64), offsets // WORD.itemsize), self.min_words)
             yield _occurrences(rows, grams, np.arange(len(grams.values)), rows["start"].to_numpy())
+
+    def standing_seeds(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The ``seeds`` that are not ``removed``, and those near them. A seed's first occurrence makes its key."""
+        (seeds, offsets), (spans, span_offsets) = list_parts(batch["seeds"]), list_parts(batch["removed"])
+        places, starts = _places(offsets, seeds.field("at")), _places(span_offsets, spans.field("start"))
+        ends = np.maximum.accumulate(np.append(0, _places(span_offsets, spans.field("end"))))
+        outer_words = np.stack([places, places + self.seed_words - 1])
+        standing = (outer_words >= ends[np.searchsorted(starts, outer_words, side="right")]).any(axis=0)
+        low, high = np.searchsorted(places[standing], [places - 2 * self.min_words, places + 2 * self.min_words])
+        doc, version = (seeds.field(name).to_numpy().view(np.uint64) for name in IDENTITY)
+        key = mix(mix(doc) + version).view(np.int64) + seeds.field("source_at").to_numpy()
+        identity = {name: batch[name].take(owners(offsets)) for name in IDENTITY}
+        rows = pa.record_batch({"key": key, **identity, "at": seeds.field("at"), "standing": standing})
+        yield rows.filter(pa.array(low < high))
+
+    def links(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The pairs of ``seeds`` with a standing one that span half to twice ``min_words``, without a gap that long.
+
+        A pair that has been tried is needed only if it is long enough to be the source of a whole one.
+        """
+        seeds, offsets = list_parts(batch["seeds"])
+        at, key, standing = (field.to_numpy(zero_copy_only=False) for field in seeds.flatten())
+        places, row, half = _places(offsets, seeds.field("at")), owners(offsets), self.min_words // 2
+        stretch, cluster = (np.cumsum(np.diff(places, prepend=0) > gap) for gap in (self.seed_window, half))
+        places = (cluster << 32) + at
+        low = np.searchsorted(places, places + half - self.seed_words)
+        counts = np.searchsorted(places, places + 2 * self.min_words) - low
+        for step in range(counts.max(initial=0)):
+            heads = np.flatnonzero(counts > step)
+            heads = heads[standing[heads] | standing[low[heads] + step]]
+            tails = low[heads] + step
+            distance = at[tails] - at[heads]
+            tried, span = key[tails] - key[heads] == distance, distance + self.seed_words
+            links = pa.record_batch({
+                "key": mix(key[heads].view(np.uint64)).view(np.int64) + key[tails],
+                **{name: batch[name].take(row[heads]) for name in IDENTITY},
+                "at": at[heads],
+                "last": at[tails],
+                "whole": (stretch[heads] == stretch[tails]) & (span >= self.min_words),
+                "tried": tried,
+            })
+            yield links.filter(pa.array(~tried | (span >= self.min_words - self.min_words // self.words_per_edit)))

@@ -7,7 +7,9 @@ that stretch of the source.
 
 A passage can hide from this if each of its seeds came still earlier in some other fragment. But all seeds of an
 exact repeat are shared, so the stretches in which that holds and that no alignment removed are also compared
-exactly, window by window.
+exactly, window by window. For edited repeats, the seeds that are still standing are linked in distant pairs, which a
+short fragment does not hold, and each link is joined to its earliest holder. Links that span a whole passage go on to
+all their other earlier holders, in growing waves, until they are removed.
 """
 
 from __future__ import annotations
@@ -35,10 +37,11 @@ from tallyrec.llm.corpus import (
     with_changes,
     with_first_occurrence,
 )
-from tallyrec.llm.passages import FINDS, LEADS, OCCURRENCES, WORD, PassageFinder
+from tallyrec.llm.passages import FINDS, LEADS, LINKS, OCCURRENCES, STANDING, WORD, PassageFinder
 from tallyrec.llm.seeding import seed_candidates, seeds_with_first
 from tallyrec.llm.words import word_bounds, word_hashes
-from tallyrec.operators.relational import lookup
+from tallyrec.operators.ordering import top_k
+from tallyrec.operators.relational import lookup, seen_rows
 
 _SOURCE = ["source_doc", "source_version"]
 _PASSAGES = "array<struct<start:int, end:int, source_id:bigint, source_start:int, source_end:int, edits:int>>"
@@ -50,6 +53,9 @@ _SHARES = 3
 # The bytes of text whose k-mers fill one bucket.
 _BUCKET_BYTES = 2**21
 
+# Each wave takes a link to so many times as many of its holders as it has met.
+_WAVE_GROWTH = 30
+
 
 def _map_rows(frame: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``rows_of`` makes from each batch of ``frame``."""
@@ -136,7 +142,8 @@ def _finds(docs: DataFrame, seeds: DataFrame, finder: PassageFinder) -> list[Dat
     leads = stored(_map_rows(seeds, finder.leads, LEADS))
     words = _words(docs, leads)
     shares = (F.pmod(F.xxhash64(*IDENTITY), _SHARES) == share for share in range(_SHARES))
-    finds = [stored(_followed(leads.where(share), words.where(share), words, finder)) for share in shares]
+    whole = words.withColumn("removed", F.array().cast(_PASSAGES))
+    finds = [stored(_followed(leads.where(share), whole.where(share), words, finder)) for share in shares]
     release(leads, words)
     return finds
 
@@ -155,6 +162,55 @@ def _exact_repeats(windows: DataFrame) -> DataFrame:
     return diagonals.select(*IDENTITY, "source_doc", "diagonal", F.inline(F.arrays_zip(first, last)))
 
 
+def _with_removed(rows: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """``rows`` with the spans that the passages ``found`` have ``removed`` from their documents, in order."""
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")
+    removed = reduce(DataFrame.unionByName, found).groupBy(*IDENTITY).agg(spans)
+    return lookup(rows, removed.hint("merge"), IDENTITY, "left")
+
+
+def _links(seeds: DataFrame, found: DataFrame, finder: PassageFinder) -> DataFrame:
+    """A table of the repeated links among the seeds that the passages ``found`` leave standing."""
+    marked = _with_removed(seeds, [found]).sortWithinPartitions(*IDENTITY)
+    in_order = F.sort_array(F.collect_list(F.struct("at", "key", "standing"))).alias("seeds")
+    standing, holder = stored(repeated_keys(marked, finder.standing_seeds, STANDING)), F.xxhash64(*IDENTITY)
+    keys = standing.groupBy("key").agg((F.min(holder) != F.max(holder)).alias("in_several")).where("in_several")
+    shared = lookup(standing, keys, "key").groupBy(*IDENTITY).agg(in_order)
+    links = stored(repeated_keys(shared.sortWithinPartitions(*IDENTITY), finder.links, LINKS))
+    release(standing)
+    return links
+
+
+def _hidden_passages(docs: DataFrame, links: DataFrame, found: DataFrame, finder: PassageFinder) -> list[DataFrame]:
+    """Tables of the further passages that ``links`` lead to. Copies leave as they are found, not after all pairs."""
+    identity, holder = F.struct(*IDENTITY), F.struct(*IDENTITY, "at", "last").alias("holder")
+    ends = [
+        F.struct(F.col(end).alias("at"), "holder.doc", "holder.version", F.col(f"holder.{end}").alias("source_at"))
+        for end in ("at", "last")
+    ]
+    covered = F.exists("removed", lambda span: (span["start"] <= F.col("at")) & (F.col("last") < span["end"]))
+    asking, holders, met, reach, waves, scratch = links.where(F.col("whole") | ~F.col("tried")), links, 0, 1, [], []
+    while True:
+        partners = top_k(holders, ["key"], [*IDENTITY, "at", "last"], reach).where(F.col("place") > met)
+        pairs = lookup(asking, partners.select("key", "place", holder), "key")
+        pairs = stored(pairs.where(F.struct("holder.doc", "holder.version") < identity))
+        release(*scratch)
+        if pairs.isEmpty():
+            release(pairs)
+            return waves
+        seeds = pairs.select(*IDENTITY, F.explode(F.array(*ends)).alias("seed")).groupBy(*IDENTITY)
+        leads = _map_rows(seeds.agg(F.sort_array(F.collect_set("seed")).alias("seeds")), finder.leads, LEADS)
+        leads = stored(leads.dropna(subset="source_doc"))
+        words = _words(docs, leads)
+        finds = _followed(leads, _with_removed(words, [found, *waves]), words, finder)
+        waves.append(stored(finds.drop("words")))
+        release(leads, words)
+        unfinished = pairs.where(F.col("whole") & (F.col("place") == reach))
+        asking = _with_removed(unfinished, [found, *waves]).where(~covered.eqNullSafe(True))
+        asking = stored(asking.select(*links.columns))
+        holders, met, reach, scratch = seen_rows(links, asking, "key"), reach, reach * _WAVE_GROWTH, [pairs, asking]
+
+
 def find_passages(docs: DataFrame, finder: PassageFinder = PassageFinder()) -> DataFrame:
     """A table of the identity and the ordered ``passages`` of each document that repeats an earlier one."""
     docs = docs.select("doc_id", "text")
@@ -167,11 +223,15 @@ def find_passages(docs: DataFrame, finder: PassageFinder = PassageFinder()) -> D
     exact = _exact_repeats(windows).withColumns(
         {"end": end, "source_start": F.col("start") + diagonal, "source_end": end + diagonal, "edits": F.lit(0)}
     )
-    found = finds.where(aligned).drop("words").unionByName(exact.drop("last", "diagonal"))
+    found = stored(finds.where(aligned).drop("words").unionByName(exact.drop("last", "diagonal")))
+    release(*shares, windows)
+    links = _links(seeds, found, finder)
+    tables = [found, *_hidden_passages(docs, links, found, finder)]
     source_id = F.nullif("source_doc", F.lit(NO_ID)).alias("source_id")
     passage = F.struct("start", "end", source_id, "source_start", "source_end", "edits")
-    passages = stored(found.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(passage)).alias("passages")))
-    release(seeds, *shares, windows)
+    in_order = F.sort_array(F.collect_list(passage)).alias("passages")
+    passages = stored(reduce(DataFrame.unionByName, tables).groupBy(*IDENTITY).agg(in_order))
+    release(seeds, links, *tables)
     return passages
 
 

@@ -118,6 +118,17 @@ def test_passage_whose_every_seed_came_earlier_in_a_fragment_is_still_found(spar
     assert [list(map(tuple, row["passages"])) for row in rows] == [[], [], [], [(20, 80, 2, 20, 80, 0)]]
 
 
+def test_edited_passage_is_found_behind_fragments_and_behind_texts_that_share_its_ends(spark):
+    passage, other = prose("passage", 60), prose("other", 60)
+    parts = [passage[:45], passage[15:], passage, edited(passage, [30])]
+    # Two texts hold every seed of the last one in its place, but are too unlike it and each other.
+    parts += [edited(other, [*range(10, 15), *range(25, 30), *range(40, 45)], mark) for mark in "ab"]
+    parts += [other, edited(other, [10, 14, 25, 29, 40, 44])]
+    rows = cleaned(spark, [prose(f"a{n}", 20) + part + prose(f"z{n}", 20) for n, part in enumerate(parts)])
+    found = {row["doc_id"]: list(map(tuple, row["passages"])) for row in rows if row["passages"]}
+    assert found == {3: [(20, 80, 2, 20, 80, 1)], 7: [(20, 80, 6, 20, 80, 6)]}
+
+
 def test_no_exact_run_is_left_twice_and_each_removal_has_a_like_source(spark):
     draw, pool = random.Random(1), prose("pool", 900)
 
