@@ -4,11 +4,13 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyrec.llm.chaining import Match, align, chains, edit_distance
+from tallyrec.llm.passages import WORD, PassageFinder
 from tallyrec.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import documents, edited, keeps_clashing_columns, prose, text, with_clashing_columns, words_of
 
@@ -129,6 +131,37 @@ def test_edited_passage_is_found_behind_fragments_and_behind_texts_that_share_it
     assert found == {3: [(20, 80, 2, 20, 80, 1)], 7: [(20, 80, 6, 20, 80, 6)]}
 
 
+def test_run_of_one_word_has_fewer_links_than_words_and_is_linked_from_end_to_end():
+    seeds = [{"at": at, "key": 7, "standing": True} for at in range(1000)]
+    batch = pa.record_batch({"doc": [1], "version": [1], "seeds": [seeds]})
+    links = pa.concat_batches(PassageFinder().links(batch)).to_pylist()
+    assert len(links) < len(seeds)
+    assert {at for link in links if link["whole"] for at in range(link["at"], link["last"] + 1)} == set(range(1000))
+
+
+def test_edited_runs_of_one_word_are_found_behind_shorter_runs(spark):
+    # Made-up stutter: the first text holds every seed, but no passage.
+    passage = ["la"] * 31 + ["di"] * 33
+    parts = [passage[21:41], passage, edited(passage, [17, 45])]
+    rows = cleaned(spark, [prose(f"a{n}", 20) + part + prose(f"z{n}", 20) for n, part in enumerate(parts)])
+    assert [row["removed_words"] for row in rows] == [0, 0, 64]
+
+
+def test_phrases_shared_by_chance_are_not_aligned_one_by_one(monkeypatch):
+    words, *others = np.random.default_rng(0).integers(2**32, size=(21, 200)).astype(WORD)
+    for other in others:
+        other[100:104] = words[100:104]
+    leads = [
+        {"source_doc": number, "source_start": 0, "matches": [[100, 100, 4]], "words": source.tobytes()}
+        for number, source in enumerate([*others, words])
+    ]
+    tried, aligned = [], PassageFinder._aligned
+    monkeypatch.setattr(PassageFinder, "_aligned", lambda *given: tried.append(given[2]) or aligned(*given))
+    row = {"doc": 99, "version": 1, "words": words.tobytes(), "removed": None, "leads": leads}
+    assert list(PassageFinder().finds(pa.RecordBatch.from_pylist([row]))) == [(99, 1, 20, 0, 200, 0, 200, 0, None)]
+    assert tried == leads[-1:]
+
+
 def test_no_exact_run_is_left_twice_and_each_removal_has_a_like_source(spark):
     draw, pool = random.Random(1), prose("pool", 900)
 
