@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrec.columns import ITEM, RATING, RATING_COLUMNS, USER
 from tallyrec.execution import materialize, materialize_all
 from tallyrec.functions.numeric import clamp, or_zero
+from tallyrec.operators.cell_blocks import Refit
 from tallyrec.operators.evaluation import error_report, rmse
 from tallyrec.operators.least_squares import CellLayout
 from tallyrec.operators.ratings import RatingMeans, attach_means, by_kind, global_mean, mean_by, rating_cells
@@ -38,16 +40,17 @@ def bias_baseline(train: DataFrame, test: DataFrame, sweeps: int = 10, damping:
     ``damping`` counts as that many extra rows with nothing to explain, which pulls rare ids toward 0.
     """
     with CellLayout(rating_cells(train)) as layout:
-        mean = F.lit(global_mean(layout.cells).first()["mean_rating"]).cast("double")
+        mean = global_mean(layout.cells).first()["mean_rating"]
 
-        def refit(cells: DataFrame, key: str) -> DataFrame:
-            unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("offset")))
-            return cells.groupBy(key).agg(F.sum("n").alias("n"), (unexplained / (F.sum("n") + damping)).alias("offset"))
+        def unexplained(offsets: np.ndarray, n: np.ndarray, total: np.ndarray) -> np.ndarray:
+            return total - n * (mean + offsets)
 
-        users, items = layout.alternate(F.lit(0.0).alias("offset"), refit, sweeps)
-    with_offsets = lookup(test, users.drop("n").toDF(USER, "user_offset"), USER, "left")
-    with_offsets = lookup(with_offsets, items.drop("n").toDF(ITEM, "item_offset"), ITEM, "left")
-    prediction = clamp(mean + or_zero("user_offset") + or_zero("item_offset"))
+        refit = Refit(1, unexplained, lambda sums, n: sums / (n + damping))
+        users, items = layout.alternate(F.array(F.lit(0.0)), refit, sweeps)
+    offset = F.col("features")[0]
+    with_offsets = lookup(test, users.select(USER, offset.alias("user_offset")), USER, "left")
+    with_offsets = lookup(with_offsets, items.select(ITEM, offset.alias("item_offset")), ITEM, "left")
+    prediction = clamp(F.lit(mean).cast("double") + or_zero("user_offset") + or_zero("item_offset"))
     return with_offsets.select(*test.columns, prediction.alias("prediction"))
 
 

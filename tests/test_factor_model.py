@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrec.jobs import models
 from tallyrec.operators import evaluation
+from tallyrec.operators.cell_blocks import CellBlocks
 from tallyrec.operators.factorization import AlsSettings, factorise, model_based_cf
 from tallyrec.operators.least_squares import CellLayout
 from tallyrec.operators.ratings import rating_cells
@@ -94,6 +95,35 @@ def test_hot_id_is_spread_over_tasks_and_only_values_are_shuffled(spark):
         assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
+def test_sweep_sends_a_vector_once_to_a_block_and_only_sums_to_a_hot_id(spark, monkeypatch):
+    sent, send = [], CellBlocks.send
+
+    def recording(*given):
+        sent.append((messages := send(*given)).collect())
+        plan = messages._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+        return messages
+
+    monkeypatch.setattr(CellBlocks, "send", recording)
+    rows = [(f"u{user}", f"i{item}", 1.0 + user * item % 5) for user in range(40) for item in range(30)]
+    rows += [(f"fan{user}", "hot", 1.1 + user % 4) for user in range(500)]
+    [fitted] = factorise(ratings(spark, rows), AlsSettings(iterations=1), slice_rows=100)
+    blocks = len({message["block"] for message in sent[0]})
+    numbers = [[sum(len(message[part]) for message in half) // 8 for part in ("features", "sums")] for half in sent]
+    assert blocks > 1 and numbers == [[40 * 3 * blocks, 9 * blocks], [31 * 3 * blocks, 0]]
+    best = best_vectors(rows, vectors(fitted.items))
+    assert_rows(fitted.users.drop("n"), [(user, vector.tolist()) for user, vector in best.items()])
+
+
+def test_each_further_sweep_refits_the_items_once(spark):
+    rows = random_ratings(7, users=30, items=12, rows=150) + [(f"u{user}", "hot", 3.3) for user in range(30)]
+    rows += [("busy", item, 2.0) for item in {row[1] for row in rows}] * 2
+    fits = factorise(ratings(spark, rows), *(AlsSettings(iterations=n) for n in (1, 2, 3, 4)), slice_rows=20)
+    for earlier, later in zip(fits, fits[1:]):
+        best = best_vectors([(item, user, stars) for user, item, stars in rows], vectors(earlier.users))
+        assert_rows(later.items.drop("n"), [(item, vector.tolist()) for item, vector in best.items()])
+
+
 def test_default_model_fits_its_rows_and_predicts_others(spark, larger_data_dir):
     table = factors.als_factors(spark, larger_data_dir)
     assert table.schema.simpleString() == "struct<kind:string,id:string,n:bigint,features:array<double>>"
