@@ -20,7 +20,7 @@ from tallyrec.operators.relational import lookup, seen_rows
 from tallyrec.sources.store import Commit, Store, Table
 from tallyrec.sources.tables import RATINGS_SCHEMA
 from tallyrec.streaming.runner import commit_batches
-from tallyrec.streaming.state import smallest_event_ids, superseding_events
+from tallyrec.streaming.state import ID_BUCKETS, smallest_event_ids, superseding_events
 
 EVENT_LOG = Table(
     "events",
@@ -90,12 +90,14 @@ def keep_support_crossings(
     store: Store,
     thresholds: Sequence[int] = (FACTOR_SUPPORT, NEIGHBOUR_SUPPORT),
     every: str | None = None,
+    buckets: int = ID_BUCKETS,
 ) -> StreamingQuery:
     """Keep in ``CROSSINGS`` the ids that new ratings lift over a support threshold, and the event that does it.
 
     Each id starts from its row count in ``trained``. Events count in id order, so a late one can move a
     crossing. An id's state is therefore the set of its smallest event ids, no more than it takes to pass the
-    highest threshold; copies vanish in that set.
+    highest threshold; copies vanish in that set. The sets are stored in ``buckets``, each of which a task holds
+    whole: allow one for every 10,000 ids or so, and keep the number when the stream is restarted.
     """
     key = ["kind", "id"]
     enough = max(thresholds) + 1
@@ -110,4 +112,4 @@ def keep_support_crossings(
         commit.upsert(CROSSINGS, crossings.where(F.col("event_id").isNotNull()))
 
     arrivals = by_kind(events.where(feed.is_new_rating()), "event_id")
-    return commit_batches(smallest_event_ids(arrivals, enough), store, apply, every)
+    return commit_batches(smallest_event_ids(arrivals, enough, buckets), store, apply, every)

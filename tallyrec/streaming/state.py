@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -15,6 +17,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyrec.columns import PAIR, RATING
 from tallyrec.operators.events import SET, event_fault
 
+# The ids of one kind share so many keys of the state store. A stream must keep the number that it started with.
+ID_BUCKETS = 1024
+
 
 def _with_state(
     stream: DataFrame,
@@ -28,22 +33,46 @@ def _with_state(
     return thinned.groupBy(*keys).applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
 
 
-def smallest_event_ids(stream: DataFrame, size: int) -> DataFrame:
-    """For each ``kind`` and ``id``, its ``size`` smallest distinct ``event_ids`` so far, whenever they change."""
+def smallest_event_ids(stream: DataFrame, size: int, buckets: int = ID_BUCKETS) -> DataFrame:
+    """For each ``kind`` and ``id``, its ``size`` smallest distinct ``event_ids`` so far, whenever they change.
+
+    A call into Python costs far more than an id's few events, so ids are hashed into ``buckets``, and all ids
+    of a bucket are updated together.
+    """
+    fields = pa.schema({"id": pa.string(), "event_id": pa.int64()})
+
+    def as_batch(rows: pd.DataFrame) -> pa.RecordBatch:
+        return pa.record_batch([rows[name].to_numpy() for name in fields.names], schema=fields)
+
+    def smallest(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The rows to keep, by id and event and with the first of any copies, and a number for each one's id."""
+        ids, events = rows["id"].dictionary_encode().indices.to_numpy(), rows["event_id"].to_numpy()
+        order = np.lexsort((events, ids))
+        order = order[(np.diff(ids[order], prepend=-1) != 0) | (np.diff(events[order], prepend=0) != 0)]
+        order = order[np.arange(len(order)) - np.searchsorted(ids[order], ids[order]) < size]
+        return order, ids[order]
 
     def thin_out(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.drop_duplicates().sort_values("event_id").groupby(["kind", "id"]).head(size)
+        return rows.iloc[smallest(as_batch(rows))[0]]
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = ids = list(state.get[0]) if state.exists else []
-        for rows in frames:
-            ids = sorted({*ids, *rows["event_id"].tolist()})[:size]
-        if ids != before:
-            state.update((ids,))
-            yield pd.DataFrame([(*key, ids)], columns=["kind", "id", "event_ids"])
-
-    state = "event_ids array<bigint>"
-    return _with_state(stream, ["kind", "id"], thin_out, update, f"kind string, id string, {state}", state)
+        held = [pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), fields)] if state.exists else []
+        is_new = np.zeros(sum(map(len, held)), bool)
+        for frame in frames:
+            rows = pa.concat_batches([*held, as_batch(frame)])
+            kept, ids = smallest(rows)
+            held, is_new = [rows.take(kept)], np.append(is_new, np.ones(len(frame), bool))[kept]
+        if is_new.any():
+            state.update((held[0].serialize().to_pybytes(),))
+            changed = np.flatnonzero(np.isin(ids, ids[is_new]))
+            rows, starts = held[0].take(changed), np.flatnonzero(np.diff(ids[changed], prepend=-1))
+            lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), rows["event_id"])
+            names, lists = (column.to_numpy(zero_copy_only=False) for column in (rows["id"].take(starts), lists))
+            yield pd.DataFrame({"kind": key[0], "id": names, "event_ids": lists})
+
+    bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64("id"), buckets))
+    output = "kind string, id string, event_ids array<bigint>"
+    return _with_state(bucketed, ["kind", "bucket"], thin_out, update, output, "held binary")
 
 
 def superseding_events(events: DataFrame) -> DataFrame:

@@ -98,6 +98,25 @@ def test_late_event_moves_a_crossing(spark, deliver, store):
     assert_rows(store.read(feed.CROSSINGS), expected)
 
 
+def test_ids_share_the_state_of_their_bucket_and_keep_their_own_crossings(spark, deliver, store):
+    trained, queries = RatingMeans.of(ratings(spark, TRAIN)), []
+
+    def start(events):
+        queries.append(feed.keep_support_crossings(events, trained, store, thresholds=(1,), buckets=3))
+        return queries[-1]
+
+    first = 2**60
+    deliver(start, [event(first + late + n, f"new{n}", f"item{n}", 3.0) for n in range(50) for late in (100, 200, 300)])
+    deliver(start, [event(first + late + n, f"new{n}", f"item{n}", 3.0) for n in range(20) for late in (0, 100)])
+    assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 6
+    expected = [
+        (1, kind, f"{name}{n}", 0, first + n + (100 if n < 20 else 200))
+        for kind, name in (("user", "new"), ("item", "item"))
+        for n in range(50)
+    ]
+    assert sorted(map(tuple, store.read(feed.CROSSINGS).collect())) == sorted(expected)
+
+
 def test_batches_read_no_history_of_pairs_or_events(spark, deliver, store, tmp_path, monkeypatch):
     scanned, scan = set(), Store._scan
     monkeypatch.setattr(Store, "_scan", lambda own, table, *more: scanned.add(table) or scan(own, table, *more))
