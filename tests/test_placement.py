@@ -46,3 +46,12 @@ def test_pruned_rows_are_not_shuffled(spark, configure):
     rows = spark.range(2000).selectExpr("string(if(id < 50, 0, id)) user_id", "string(id % 5) item_id", "3d rating")
     kept = prune_by_support(rows, 3)
     assert len(kept.collect()) == 50 and shuffles(kept)[0] == 50
+
+
+def test_pairs_that_dominant_groups_cannot_complete_are_not_looked_up(spark, monkeypatch):
+    asked, shared_cells = [], co_rating.shared_cells
+    monkeypatch.setattr(co_rating, "shared_cells", lambda *given: asked.append(given[0]) or shared_cells(*given))
+    rows = [(group, member) for member in range(60) for group in (-1, member // 3)] + [(99, 0), (99, 1)]
+    sums = co_rating.co_rating_sums(spark.createDataFrame(rows, "g int, m int"), "g", "m", min_shared=3, slice_size=8)
+    assert_rows(sums, [(0, 1, 3)])
+    assert_rows(asked[0].distinct(), [(0, 1)])
