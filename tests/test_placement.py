@@ -55,3 +55,14 @@ def test_pairs_that_dominant_groups_cannot_complete_are_not_looked_up(spark, mon
     sums = co_rating.co_rating_sums(spark.createDataFrame(rows, "g int, m int"), "g", "m", min_shared=3, slice_size=8)
     assert_rows(sums, [(0, 1, 3)])
     assert_rows(asked[0].distinct(), [(0, 1)])
+
+
+def test_scores_of_like_users_are_not_shuffled(spark, monkeypatch, configure):
+    train = clubs(spark)
+    expected = recommend.items_like_those_rated(train, 3, threshold=0).collect()
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(recommend, "PRODUCTS_PER_TASK", 20_000)
+    monkeypatch.setattr(co_rating, "SLICE_SIZE", 13)
+    lists = recommend.items_like_those_rated(train, 3, threshold=0)
+    assert_rows(lists, expected)
+    assert len(lists.collect()) > 600 and shuffles(lists)[0] < train.count()
