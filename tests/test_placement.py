@@ -57,6 +57,14 @@ def test_pairs_that_dominant_groups_cannot_complete_are_not_looked_up(spark, mon
     assert_rows(asked[0].distinct(), [(0, 1)])
 
 
+def test_groups_that_a_pair_does_not_share_are_not_shuffled(spark, configure):
+    configure(NO_BROADCASTS)
+    cells = spark.range(600).selectExpr("if(id % 20 = 0, -1, id) g", "id div 20 m")
+    pairs = spark.range(900).selectExpr("id div 30 a", "id % 30 b").where("a < b")
+    shared = co_rating.shared_cells(pairs, cells, "g", "m")
+    assert len(shared.collect()) == 435 and shuffles(shared)[0] < 3 * 435
+
+
 def test_scores_of_like_users_are_not_shuffled(spark, monkeypatch, configure):
     train = clubs(spark)
     expected = recommend.items_like_those_rated(train, 3, threshold=0).collect()
