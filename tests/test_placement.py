@@ -65,6 +65,16 @@ def test_groups_that_a_pair_does_not_share_are_not_shuffled(spark, configure):
     assert len(shared.collect()) == 435 and shuffles(shared)[0] < 3 * 435
 
 
+def test_neighbours_of_a_target_are_summed_where_they_are_found(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    grid = spark.range(400).select(F.expr("string(id div 20)"), F.expr("string(id % 20)"))
+    rated = grid.toDF("user_id", "neighbour_id").withColumns({"n": F.lit(1), "total": F.lit(4.0)})
+    weights = grid.toDF("item_id", "neighbour_id").withColumn("weight", F.lit(0.5))
+    sums = weighted_sums(co_rating.neighbour_ratings(grid.toDF("user_id", "item_id"), rated, weights))
+    assert [row[2:] for row in sums.collect()] == [(40.0, 10.0, 20)] * 400
+    assert shuffles(sums)[:2] == [8000, 400]
+
+
 def test_scores_of_like_users_are_not_shuffled(spark, monkeypatch, configure):
     train = clubs(spark)
     expected = recommend.items_like_those_rated(train, 3, threshold=0).collect()
