@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrec.execution import scratch_folder
 from tallyrec.llm.arrays import slices
 from tallyrec.llm.corpus import stored, unpacked
 
@@ -179,7 +180,11 @@ class SecretFilter:
         label = F.col("is_secret").cast("double").alias("label")
         examples = stored(sample.select(features.vector().alias("features"), label))
         forest = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.4", seed=seed)
-        return cls(features, forest.fit(examples))
+        # A fresh model's training summary holds the session, which cannot go to a task once it has observed a
+        # metric. A saved model has no summary.
+        folder = scratch_folder(examples.sparkSession)
+        forest.fit(examples).save(folder)
+        return cls(features, RandomForestClassificationModel.load(folder))
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Adds or replaces each candidate's ``probability``, and ``is_secret``, true from ``threshold`` up."""
