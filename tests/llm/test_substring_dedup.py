@@ -1,6 +1,7 @@
 """Chaining and alignment against quadratic algorithms, and passages that are planted into made-up documents."""
 
 import random
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyrec.llm.chaining import Match, align, chains, edit_distance
+from tallyrec.llm import seeding
+from tallyrec.llm.chaining import Match, _extend, align, chains, edit_distance, extension_bounds
 from tallyrec.llm.passages import WORD, PassageFinder
 from tallyrec.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import documents, edited, keeps_clashing_columns, prose, text, with_clashing_columns, words_of
@@ -162,6 +164,55 @@ def test_phrases_shared_by_chance_are_not_aligned_one_by_one(monkeypatch):
     assert tried == leads[-1:]
 
 
+def test_chance_phrases_among_few_words_are_dismissed_together(monkeypatch):
+    # With so few words, any two texts share the word pairs of a passage.
+    words, *others = np.random.default_rng(0).integers(16, size=(101, 200)).astype(WORD)
+    for other in others:
+        other[100:104] = words[100:104]
+    leads = [
+        {"source_doc": number, "source_start": 0, "matches": [[100, 100, 4]], "words": source.tobytes()}
+        for number, source in enumerate(others)
+    ]
+    tried, aligned = [], PassageFinder._aligned
+    monkeypatch.setattr(PassageFinder, "_aligned", lambda *given: tried.append(given[2]) or aligned(*given))
+    row = {"doc": 999, "version": 1, "words": words.tobytes(), "removed": None, "leads": leads}
+    assert not list(PassageFinder().finds(pa.RecordBatch.from_pylist([row])))
+    assert len(tried) < len(leads) / 2
+
+
+@settings(max_examples=500, deadline=None)
+@given(*[st.lists(st.integers(0, 4), max_size=25)] * 2, st.sampled_from([1, -1]))
+def test_no_extension_exceeds_its_bound(own, source, step):
+    room = np.array([[len(own)], [len(source)]])
+    starts = 0 * room if step == 1 else room - 1
+    [bound] = extension_bounds(np.array(own[::step]), np.array(source[::step]), starts, room, step)
+    assert max(words for words, *_ in _extend(own, source)) <= bound
+
+
+def test_seeds_travel_in_bundles_and_know_their_first_occurrence(spark):
+    rows = [(doc // 2, -doc, f"{text(doc, 9)} {text('all', 30)} {text(doc % 20, 30)}") for doc in range(60)]
+    rows += [(99, 0, text("alone", 40))] * 40
+    kmers = partial(PassageFinder().kmers, share=0, shares=1)
+    by_key = {}
+    for kmer in pa.concat_batches(kmers(pa.record_batch([*zip(*rows)], ["doc", "version", "text"]))).to_pylist():
+        by_key.setdefault(kmer.pop("key"), []).append(tuple(kmer.values()))
+    expected = {
+        (*place, *min(group)[:3])
+        for group in by_key.values()
+        if len(group) > 1 and (group[0][3] == seeding.SAMPLED or len({kmer[3] for kmer in group}) > 1)
+        for *place, _ in group
+    }
+    texts = spark.createDataFrame(rows, "doc bigint, version bigint, text string").repartition(2)
+    candidates = seeding.seed_candidates(texts.sortWithinPartitions("doc", "version"), kmers, 3)
+    found = [
+        (row["doc"], row["version"], *seed.values())
+        for batch in seeding.seeds_with_first(candidates, 3).toArrow().to_batches()
+        for row in seeding.with_listed_seeds(batch).to_pylist()
+        for seed in row["seeds"]
+    ]
+    assert sorted(found) == sorted(expected) and candidates.count() < len(expected) / 3
+
+
 def test_no_exact_run_is_left_twice_and_each_removal_has_a_like_source(spark):
     draw, pool = random.Random(1), prose("pool", 900)
 
