@@ -15,7 +15,7 @@ from tallyrec.functions.numeric import or_zero
 from tallyrec.operators.co_rating import MEMBERS, co_rating_sums
 from tallyrec.operators.events import new_ratings
 from tallyrec.operators.ratings import NEIGHBOUR_SUPPORT, rating_cells
-from tallyrec.operators.relational import lookup, seen_rows
+from tallyrec.operators.relational import lookup, seen_rows, sieved_rows
 from tallyrec.operators.similarity import (
     PAIRING_RANGES,
     PAIRING_SUMS,
@@ -51,7 +51,7 @@ def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOU
     """Store the pairs ``item_i <= item_j`` of ``ratings`` as ``SIMILARITY``, in place of any earlier matrix."""
     with store.commit("build") as commit:
         commit.replace(CELLS, rating_cells(ratings))
-        kept = cells = commit.written(CELLS)
+        cells = commit.written(CELLS)
         one_row = store.spark.range(1, numPartitions=1)
         concurrently(
             store.spark,
@@ -60,9 +60,11 @@ def build_similarity(ratings: DataFrame, store: Store, threshold: int = NEIGHBOU
             lambda: commit.replace(APPLIED_EVENTS, one_row.limit(0).toDF("event_id")),
             lambda: commit.replace(SETTINGS, one_row.select(F.lit(threshold).alias("threshold"))),
         )
-        for table in (USER_SUPPORT, ITEM_SUPPORT):
-            kept = lookup(kept, commit.written(table).where(F.col("n") > threshold), table.key, "left_semi")
-        kept = materialize(kept)
+        supported = {
+            key: commit.written(table).where(F.col("n") > threshold).select(key)
+            for table, key in ((USER_SUPPORT, USER), (ITEM_SUPPORT, ITEM))
+        }
+        kept = materialize(_beside_ids(cells, supported))
         commit.replace(SIMILARITY, as_items(with_weights(co_rating_pairs(kept), kept, USER, ITEM, *_PAIR_STATE)))
 
 
@@ -81,7 +83,9 @@ def refresh_similarity(events: DataFrame, store: Store) -> DataFrame:
     gains = co_rating_sums(changing, USER, ITEM, _gained_terms, diagonal=True, keep=_either_changed)
     gains = materialize(gains.withColumn("n_shared", F.col("new_users")))
 
-    stored = store.read_keys(SIMILARITY, as_items(gains.select(*MEMBERS)))
+    stored = store.read(SIMILARITY)
+    for key in _ITEM_PAIR:
+        stored = sieved_rows(stored, as_items(gains), key)
     sums = gains.join(stored.select(*_ITEM_PAIR, F.struct(*_PAIR_STATE)).toDF(*MEMBERS, "old"), MEMBERS, "left")
     wider = {name: F.least if name.startswith("low") else F.greatest for name in PAIRING_RANGES}
     sums = sums.withColumns(
@@ -114,12 +118,23 @@ def _support_change(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
     return both.select(key, or_zero("old").alias("n_before"), (or_zero("old") + or_zero("new")).alias("n"))
 
 
+def _beside_ids(cells: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """The ``cells`` that each table of ``ids`` has a row for, with its columns. Few others are shuffled."""
+    for step in (sieved_rows, lookup):
+        for key, table in ids.items():
+            cells = step(cells, table, key)
+    return cells
+
+
 def _kept_cells(old: DataFrame, added: DataFrame, users: DataFrame, items: DataFrame, threshold: int) -> DataFrame:
     """The cells that pruning now keeps, as they were ``before`` and are ``after``, and whether each ``changed``."""
     rows = old.withColumn("was_kept", F.lit(True)).unionByName(added.withColumn("was_kept", F.lit(False)))
-    for support, key in ((users, USER), (items, ITEM)):
-        kept_ids = support.where(F.col("n") > threshold).select(key, (F.col("n_before") > threshold).alias("was_in"))
-        rows = lookup(rows, kept_ids, key).withColumn("was_kept", F.col("was_kept") & F.col("was_in")).drop("was_in")
+    kept_ids = {
+        key: support.where(F.col("n") > threshold).select(key, (F.col("n_before") > threshold).alias(f"had_{key}"))
+        for support, key in ((items, ITEM), (users, USER))
+    }
+    was_kept = F.col("was_kept") & F.col(f"had_{USER}") & F.col(f"had_{ITEM}")
+    rows = _beside_ids(rows, kept_ids).withColumn("was_kept", was_kept)
     before = (or_zero(F.sum(F.when(F.col("was_kept"), F.col(name)))).alias(name) for name in _CELL_SUMS)
     after = *(F.sum(name).alias(name) for name in _CELL_SUMS), F.min("low").alias("low"), F.max("high").alias("high")
     changed = (~F.bool_and("was_kept")).alias("changed")

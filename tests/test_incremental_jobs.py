@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 
 from tallyrec.jobs import rating_table, similarity_table, training_data
+from tallyrec.operators import similarity
 from tallyrec.operators.dictionary import id_dictionary
 from tests.comparison import assert_rows
 from tests.samples import event, events, pairings, pearson, random_ratings, ratings
+from tests.test_list_shuffles import stored_shuffles
+from tests.test_placement import NO_BROADCASTS
 
 NEWER = [
     event(5, "u", "removed", None, hour=5, kind="remove"),
@@ -51,6 +54,18 @@ def test_refreshed_similarity_equals_a_rebuild(spark, store):
     assert before.keys() > rebuilt(train, 4).keys()
 
 
+def test_refresh_shuffles_neither_pruned_cells_nor_the_pairs_of_untouched_items(spark, store, monkeypatch, configure):
+    configure(NO_BROADCASTS)
+    train = [(f"{club}.{user}", f"{club}.{item}", 3.0) for club in range(10) for user in range(3) for item in range(12)]
+    rare = [(f"rare{number}", "0.0", 1.0) for number in range(1000)]
+    counts = stored_shuffles(monkeypatch, similarity_table)
+    similarity_table.build_similarity(ratings(spark, train + rare), store, threshold=2)
+    assert max(counts) == len(train)
+    counts = stored_shuffles(monkeypatch, similarity)
+    changed = similarity_table.refresh_similarity(events(spark, [event(1, "0.0", "0.5", 2.0)]), store)
+    assert changed.count() == 12 and max(counts) < store.read(similarity_table.SIMILARITY).count() / 10
+
+
 def test_dictionaries_grow_without_renumbering(spark, store):
     training_data.extend_dictionaries(ratings(spark, [("m", "m", 1.0), ("z", "m", 1.0)]), store)
     expected = [("user", "m", 0, 0), ("user", "z", 1, 0), ("user", "a", 2, 1), ("item", "m", 0, 0), ("item", "", 1, 1)]
