@@ -3,7 +3,7 @@
 import pytest
 
 from tallyrec.execution import materialize
-from tallyrec.operators import communities
+from tallyrec.operators import communities, least_squares
 from tallyrec.operators.cell_blocks import CellBlocks
 from tallyrec.operators.factorization import AlsSettings, FactorPredictor, factorise
 from tallyrec.operators.ratings import RatingMeans, prune_by_support, rating_cells, with_slices
@@ -41,6 +41,25 @@ def test_vectors_stay_in_the_block_of_their_community(spark, monkeypatch):
     assert_rows(fitted.items, expected.items.collect())
 
 
+def test_vectors_that_only_their_own_block_reads_are_not_shuffled(spark, monkeypatch):
+    train, settings = towns(spark, 12), AlsSettings(iterations=5)
+    monkeypatch.setattr(communities, "FEW_ROWS", train.count())
+    [expected] = factorise(train, settings)
+    monkeypatch.setattr(communities, "FEW_ROWS", 0)
+    counts = []
+
+    def counting(frame):
+        if "sender" in frame.columns and frame.collect():
+            counts.append(shuffles(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(least_squares, "materialize", counting)
+    [fitted] = factorise(train, settings, slice_rows=500)
+    assert counts[-1] == [3 * 3, 3 * 2]
+    assert_rows(fitted.users, expected.users.collect())
+    assert_rows(fitted.items, expected.items.collect())
+
+
 def test_one_large_community_is_spread_over_all_blocks(spark):
     cells = rating_cells(communities.with_communities(towns(spark, 1), 1000), *communities.COMMUNITY_COLUMNS)
     cells = materialize(communities.in_user_communities(cells))
