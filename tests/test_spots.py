@@ -35,6 +35,24 @@ def test_spots_change_no_weight_even_beside_a_dominant_user(spark, monkeypatch):
     assert_rows(model.weights, expected)
 
 
+def test_a_list_goes_once_to_the_items_of_like_users(spark, monkeypatch, configure):
+    cells = clubs(spark)
+    rated = cells.withColumnRenamed("item_id", "neighbour_id")
+    columns = "string(id div 20) item_id", "string(id div 400 * 20 + id % 20) neighbour_id"
+    similar = spark.range(2400).selectExpr(*columns)
+    expected = sorted(co_rating.neighbour_ratings(cells, rated, similar).collect())
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(co_rating, "PRODUCTS_PER_TASK", 100)
+    spotted = co_rating.with_spots(rated, "user_id", "neighbour_id")
+    found = co_rating.neighbour_ratings(cells, spotted, similar)
+    assert sorted(found.collect()) == expected
+    assert shuffles(found)[0] < len(expected) / 4
+
+    # Some items now have too many targets for one task, and only ten of the others get a home.
+    monkeypatch.setattr(co_rating, "_MOST_HOMES", 10)
+    assert sorted(co_rating.neighbour_ratings(cells, spotted, similar, long_list=20).collect()) == expected
+
+
 def test_cold_rows_are_not_shuffled(spark, configure):
     rows = materialize(spark.range(2000).selectExpr("string(id) user_id", "string(id % 5) item_id", "3d rating"))
     known = RatingMeans.of(rows.where("length(user_id) = 1"))
