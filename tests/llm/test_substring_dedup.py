@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyrec.llm import seeding
-from tallyrec.llm.chaining import Match, _extend, align, chains, edit_distance, extension_bounds
+from tallyrec.llm import passages as passage_steps
+from tallyrec.llm import seeding, substring_dedup
+from tallyrec.llm.chaining import FLANK, Match, _extend, align, chains, edit_distance, extension_bounds, flank_bounds
 from tallyrec.llm.passages import WORD, PassageFinder
 from tallyrec.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import documents, edited, keeps_clashing_columns, prose, text, with_clashing_columns, words_of
@@ -189,6 +190,37 @@ def test_no_extension_exceeds_its_bound(own, source, step):
     assert max(words for words, *_ in _extend(own, source)) <= bound
 
 
+@settings(max_examples=300, deadline=None)
+@given(*[st.lists(st.integers(0, 11), max_size=30)] * 2, st.integers(0, 99))
+def test_no_extension_exceeds_the_bound_from_its_flanks(own, source, seed):
+    padding = np.random.default_rng(seed).integers(8, size=(2, FLANK)).tolist()
+    flanks = (np.array([(words + rest)[:FLANK]], np.uint8) % 8 for words, rest in zip((own, source), padding))
+    assert max(words for words, *_ in _extend(own, source)) <= flank_bounds(*flanks)[0]
+
+
+def test_no_stretch_is_fetched_for_a_chance_phrase_nor_for_each_word_of_a_run(spark, monkeypatch):
+    texts = [f"{text(doc, 60)} {text('phrase', 6)} {text(-doc, 60)}".split() for doc in range(1, 31)]
+    texts += [["la"] * 60, ["la"] * 200]
+    fetched, followed = [], substring_dedup._followed
+
+    def counting(leads, *rest):
+        fetched.append(leads.dropna().count())
+        return followed(leads, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_followed", counting)
+    assert [row["removed_words"] for row in cleaned(spark, texts)] == [0] * 31 + [200]
+    assert fetched[0] == 1
+
+
+def test_an_unedited_passage_is_found_without_an_alignment(monkeypatch):
+    words, source = np.random.default_rng(0).integers(2**32, size=(2, 200)).astype(WORD)
+    source[30:100] = words[80:150]
+    lead = {"source_doc": 7, "source_start": 0, "matches": [[100, 50, 4]], "words": source.tobytes()}
+    monkeypatch.setattr(passage_steps, "align", lambda *_: pytest.fail("The passage was aligned."))
+    row = {"doc": 9, "version": 1, "words": words.tobytes(), "removed": None, "leads": [lead]}
+    assert list(PassageFinder().finds(pa.RecordBatch.from_pylist([row]))) == [(9, 1, 7, 80, 150, 30, 100, 0, None)]
+
+
 def test_seeds_travel_in_bundles_and_know_their_first_occurrence(spark):
     rows = [(doc // 2, -doc, f"{text(doc, 9)} {text('all', 30)} {text(doc % 20, 30)}") for doc in range(60)]
     rows += [(99, 0, text("alone", 40))] * 40
