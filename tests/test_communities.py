@@ -55,7 +55,8 @@ def test_vectors_that_only_their_own_block_reads_are_not_shuffled(spark, monkeyp
 
     monkeypatch.setattr(least_squares, "materialize", counting)
     [fitted] = factorise(train, settings, slice_rows=500)
-    assert counts[-1] == [3 * 3, 3 * 2]
+    # Items write to their three twins and the hot one to two more blocks. Only those two write back.
+    assert counts[-1] == [3 + 2, 2]
     assert_rows(fitted.users, expected.users.collect())
     assert_rows(fitted.items, expected.items.collect())
 
