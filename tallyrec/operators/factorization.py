@@ -18,7 +18,7 @@ from tallyrec.operators.communities import COMMUNITY_COLUMNS, with_communities
 from tallyrec.operators.evaluation import rmse
 from tallyrec.operators.least_squares import CellLayout, ridge_by, ridge_refit
 from tallyrec.operators.ratings import FACTOR_SUPPORT, SLICE_ROWS, RatingMeans, hold_out, prune_by_support, rating_cells
-from tallyrec.operators.relational import lookup, seen_rows, union_rows, unseen_rows
+from tallyrec.operators.relational import lookup, seen_rows, sieved_rows, union_rows, unseen_rows
 from tallyrec.operators.vector_search import top_inner_products
 
 
@@ -129,8 +129,16 @@ class FactorPredictor:
 
     def restricted_to(self, rows: DataFrame) -> FactorPredictor:
         """The part of the model that ``score`` needs for ``rows``, so that a small batch shuffles little."""
-        users, items = seen_rows(self.model.users, rows, USER), seen_rows(self.model.items, rows, ITEM)
-        return FactorPredictor(FactorModel(users, items, self.model.settings), self.known.restricted_to(rows))
+
+        def sieved(users: DataFrame, items: DataFrame) -> list[DataFrame]:
+            return [
+                sieved_rows(table, rows.select(F.col(key).try_cast(table.schema[key].dataType).alias(key)), key)
+                for table, key in zip((users, items), PAIR)
+            ]
+
+        vectors = (seen_rows(table, rows, key) for table, key in zip(sieved(self.model.users, self.model.items), PAIR))
+        known = RatingMeans(*sieved(self.known.users, self.known.items), self.known.overall)
+        return FactorPredictor(FactorModel(*vectors, self.model.settings), known.restricted_to(rows))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``segment``, the ``fallback`` of the cold ones, and the final ``prediction``."""

@@ -2,6 +2,8 @@
 
 from tallyrec.execution import materialize
 from tallyrec.operators import recommend, vector_search
+from tallyrec.operators.factorization import AlsSettings, FactorModel, FactorPredictor
+from tallyrec.operators.ratings import RatingMeans
 from tests.test_placement import NO_BROADCASTS, shuffles
 
 
@@ -37,3 +39,14 @@ def test_search_shuffles_no_exclusions_of_other_queries(spark, monkeypatch, conf
     vectors = spark.range(40).selectExpr("string(id)", "array(1d + id)")
     best = vector_search.top_inner_products(vectors.where("id = '3'"), vectors, rated(spark).drop("rating"), 2)
     assert sorted(row["candidate"] for row in best.collect()) == ["28", "29"] and max(counts) <= 300
+
+
+def test_a_small_batch_shuffles_no_vectors_of_other_users(spark, configure):
+    train = rated(spark)
+    known, batch = RatingMeans.of(train), train.where("user_id = '7'")
+    vectors = (side.selectExpr(side.columns[0], "n", "array(total) features") for side in (known.users, known.items))
+    predictor = FactorPredictor(FactorModel(*vectors, AlsSettings()), known)
+    configure(NO_BROADCASTS)
+    part = predictor.restricted_to(batch)
+    assert len(part.model.users.collect()) == 1 and shuffles(part.model.users)[0] == 1
+    assert sorted(part.score(batch).collect()) == sorted(predictor.score(batch).collect())
