@@ -146,8 +146,16 @@ class FactorPredictor:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``segment``, the ``fallback`` of the cold ones, and the final ``prediction``."""
-        scored = self.model.predict(cold_start_fallback(rows, self.known))
-        return scored.withColumn("prediction", F.coalesce("prediction", "fallback"))
+        known, vectors = self.known, ("user_vector", "item_vector")
+        # An id's vector is put beside its mean first, so that the rows move once per side.
+        users, items = (
+            means.join(table.select(key, F.col("features").alias(name)), key, "full")
+            for means, table, key, name in zip(
+                (known.users, known.items), (self.model.users, self.model.items), PAIR, vectors
+            )
+        )
+        scored = cold_start_fallback(rows, replace(known, users=users, items=items), carried=vectors)
+        return scored.withColumn("prediction", F.coalesce(dot(*map(F.col, vectors)), "fallback")).drop(*vectors)
 
 
 def model_based_cf(
