@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyrec import filesystem
 from tallyrec.columns import PAIR
+from tallyrec.execution import COMPRESSION
 from tallyrec.operators.ordering import sort_by_key
 
 REPORT = "report"
@@ -37,7 +38,7 @@ def write_table(frame: DataFrame, output: str, name: str, partition_by: Sequence
     """Write ``frame`` as the Parquet table ``output/name`` and return the written table."""
     path = _claim(frame.sparkSession, output, name)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrec import filesystem
+from tallyrec.execution import COMPRESSION
 from tallyrec.operators.relational import lookup
 
 # A keyed table is rewritten whole after this many upserts, which bounds the folders that a read merges.
@@ -173,4 +174,5 @@ class Commit:
         rows = rows.select(*typed, _DELETED)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self.store._folder(table.name, self.version))
+        folder = self.store._folder(table.name, self.version)
+        rows.write.partitionBy(*table.partition_by).parquet(folder, compression=COMPRESSION)
