@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING_COLUMNS, USER
+from tallyrec.columns import ITEM, NEIGHBOUR, PAIR, RATING, RATING_COLUMNS, USER
 from tallyrec.execution import concurrently, materialize
 from tallyrec.functions.numeric import clamp, hash_fraction
 from tallyrec.functions.vectors import dot, unit_vector
@@ -18,7 +18,7 @@ from tallyrec.operators.communities import COMMUNITY_COLUMNS, slice_tasks, with_
 from tallyrec.operators.evaluation import rmse
 from tallyrec.operators.least_squares import CellLayout, ridge_by, ridge_refit
 from tallyrec.operators.ratings import FACTOR_SUPPORT, SLICE_ROWS, RatingMeans, hold_out, prune_by_support, rating_cells
-from tallyrec.operators.relational import lookup, seen_rows, sieved_for, sieved_rows, union_rows, unseen_rows
+from tallyrec.operators.relational import lookup, seen_rows, sieved_for, sieved_rows, union_rows
 from tallyrec.operators.vector_search import top_inner_products
 
 
@@ -56,7 +56,9 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Vectors for the users of ``ratings`` whom the model lacks, from their ratings of items it knows."""
-        cells = rating_cells(unseen_rows(ratings, self.users, USER))
+        new = lookup(ratings, self.users.select(USER), USER, "left_anti")
+        # Repeats of a pair are summed with the rest of their user's equations, so they need no shuffle of their own.
+        cells = new.select(*PAIR, F.lit(1).alias("n"), F.col(RATING).alias("total"))
         return _best_vectors(lookup(cells, self.items.select(ITEM, "features"), ITEM), USER, self.settings)
 
     def recommend(self, rated: DataFrame, n: int = 10) -> DataFrame:
