@@ -59,3 +59,14 @@ def test_cold_rows_are_not_shuffled(spark, configure):
     configure(NO_BROADCASTS)
     warm = warm_rows(rows, known)
     assert len(warm.collect()) == 10 and shuffles(warm)[0] == 10
+
+
+def test_a_weight_moves_once_for_two_items_of_one_home(spark, monkeypatch, configure):
+    train = materialize(clubs(spark).toDF("item_id", "user_id", "rating"))
+    expected = sorted(ItemModel.fit(train, 0).explain(train, 1).collect())
+    monkeypatch.setattr(co_rating, "PRODUCTS_PER_TASK", 9000)
+    model = ItemModel.fit(train, 0)
+    configure(NO_BROADCASTS)
+    explained = model.explain(train, 1)
+    assert sorted(explained.collect()) == expected
+    assert shuffles(explained)[0] < 0.7 * model.weights.count()
